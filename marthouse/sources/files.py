@@ -20,6 +20,12 @@ CSV_DIALECT = {
     "multiLine": "true",
 }
 
+# Reading: an unquoted empty field is NULL and a quoted one ("") is the empty
+# string. The parser reports an unquoted empty field as the null marker and
+# Spark turns fields equal to the marker into NULL, so the marker must differ
+# from "" (else both forms would read as NULL); NUL does not occur in text.
+CSV_READ = {**CSV_DIALECT, "nullValue": "\u0000"}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a folder of tables."""
@@ -38,7 +44,7 @@ def read_csv_text(spark: SparkSession, path: str, schema: T.StructType | None =
     With a schema of string fields the header is checked against nothing
     and columns bind by position, so ``out/in`` can arrive as ``out_in``.
     """
-    reader = spark.read.options(**CSV_DIALECT).option("header", "true")
+    reader = spark.read.options(**CSV_READ).option("header", "true")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "true")
     df = reader.csv(path)
@@ -49,7 +55,7 @@ def read_csv_text(spark: SparkSession, path: str, schema: T.StructType | None =
 
 def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Typed bulk read: skip the header, bind by position, fail on a bad value."""
-    return (spark.read.options(**CSV_DIALECT).schema(schema)
+    return (spark.read.options(**CSV_READ).schema(schema)
             .option("header", "true").option("enforceSchema", "true")
             .option("mode", "FAILFAST").csv(path))
 
@@ -70,7 +76,7 @@ def read_json_documents(spark: SparkSession, path: str, schema: T.StructType,
 def read_headerless_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """Headerless UTF-8 CSV, positions named in order, every field as text."""
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    return (spark.read.options(**CSV_DIALECT).schema(schema).option("header", "false")
+    return (spark.read.options(**CSV_READ).schema(schema).option("header", "false")
             .option("mode", "FAILFAST").csv(path))
 
 
