@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Day-first reading time: one or two digits for day, month, hour and minute,
 # a four-digit year, a single space, nothing else.
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
+DAY_FIRST_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4} [0-9]{1,2}:[0-9]{1,2}$"
 
 # A finite decimal number: optional sign, digits, optional fraction.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -33,17 +33,15 @@ def parse_day_first_timestamp(c: Column | str) -> Column:
     """``d-M-yyyy H:m`` text to ``timestamp_ntz``; NULL when it does not parse.
 
     The text must match exactly (no outer spaces) and name a real calendar
-    time: 31 February, hour 24 or minute 60 give NULL.
+    time: 31 February, hour 24 or minute 60 give NULL. The pattern check
+    bounds the digit counts, ``try_to_timestamp`` rejects impossible times
+    without failing under ANSI mode, and the value is then read as a wall
+    clock time, independent of the session time zone.
     """
     c = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, DAY_FIRST_PATTERN, i).cast("int")
-
-    return F.when(
-        c.rlike(DAY_FIRST_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0)),
-    )
+    fmt = F.lit("d-M-yyyy H:m")
+    return F.when(c.rlike(DAY_FIRST_PATTERN) & F.try_to_timestamp(c, fmt).isNotNull(),
+                  F.to_timestamp_ntz(c, fmt))
 
 
 def parse_decimal_text(c: Column | str) -> Column:

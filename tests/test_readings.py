@@ -81,9 +81,10 @@ def test_exact_quantiles_agree_with_numpy_on_skewed_values(spark):
     values = np.concatenate([np.full(3000, 21.5), np.round(rng.normal(25, 8, 7000), 1)])
     df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(5)
     probs = [0.0, 0.05, 0.5, 0.95, 1.0]
-    row = exact_quantiles(df, "x", probs, ranges=16).first()
     want = np.quantile(values, probs, method="linear")
-    assert list(row) == pytest.approx(list(want), rel=1e-12)
+    for limit in (0, 10_000):
+        row = exact_quantiles(df, "x", probs, ranges=16, single_task_limit=limit).first()
+        assert list(row) == pytest.approx(list(want), rel=1e-12)
 
 
 def test_partition_count_does_not_change_means(spark, sf001):
