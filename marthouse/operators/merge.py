@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,17 +29,23 @@ def last_n_days(batch: DataFrame, col: str = "noted_date", days_back: int = 7) -
 def check_unique(df: DataFrame, keys: list[str], what: str) -> DataFrame:
     """Pass rows through, failing the job if a key is NULL or repeated.
 
-    The check is folded into the first key column, so it runs wherever that
-    column is read (the optimizer would prune a separate check column).
+    Repeats are found with a map-side combined count per key, reduced to a
+    single row (the number of repeated keys) that is broadcast back, so no
+    key's rows are ever gathered in one task. The checks are folded into the
+    first key column, so they run wherever that column is read (the
+    optimizer would prune a separate check column).
     """
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    repeated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .agg(F.count(F.lit(1)).alias("_repeated")))
     bad_null = F.lit(False)
     for k in keys:
         bad_null = bad_null | F.col(k).isNull()
     first = keys[0]
-    return df.withColumn(first, F.when(bad_null, F.raise_error(F.lit(f"{what}: NULL key")))
-                         .when(n > 1, F.raise_error(F.lit(f"{what}: repeated key")))
-                         .otherwise(F.col(first)))
+    checked = F.when(bad_null, F.raise_error(F.lit(f"{what}: NULL key"))).when(
+        F.col("_repeated") > 0, F.raise_error(F.lit(f"{what}: repeated key"))).otherwise(F.col(first))
+    # `repeated` is one row, so broadcasting it is safe at any size.
+    return (df.crossJoin(F.broadcast(repeated)).withColumn(first, checked)
+            .select(*df.columns))
 
 
 def stamp(df: DataFrame, now: datetime | Column, col: str = "updated_at") -> DataFrame:

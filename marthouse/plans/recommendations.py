@@ -10,8 +10,8 @@ The per-user step never pairs users with products. With the user's
 reviewed products at ranks ``e_1 < e_2 < ...``, the ``i``-th free rank is
 ``i + #{j : e_j - j < i}``: only the user's own reviews are looked at, the
 counts are plain aggregations, and the three ranks are then joined to the
-ranking. A user with a very large number of reviews is handled by the same
-sort-based window and aggregation as any other, spilling if needed.
+ranking. Positions ``j`` are computed in bounded groups (blocks of ranks),
+so a user holding a large share of all reviews is spread over many tasks.
 Rejected reviews do not count.
 """
 
@@ -48,19 +48,52 @@ def product_ranking(ratings: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> D
     return ordered.sparkSession.createDataFrame(indexed, schema).checkpoint()
 
 
-def top_unreviewed(users: DataFrame, ratings: DataFrame, ranking: DataFrame, k: int = TOP_K) -> DataFrame:
+def _positions_among_reviewed(reviewed: DataFrame, block: int) -> DataFrame:
+    """``user_id, rank, j``: j is the 1-based position of the rank among the
+    user's reviewed ranks.
+
+    Positions are found in two levels so that no group is unbounded: counts
+    per (user, block of ``block`` ranks) are prefix-summed per user (a user
+    has at most ``#products / block`` blocks), and positions inside a block
+    are numbered per (user, block), a group of at most ``block`` rows. A
+    user with a huge number of reviews is thus spread over many groups.
+    """
+    blocked = reviewed.withColumn("blk", F.floor((F.col("rank") - 1) / F.lit(block)))
+    per_block = (blocked.groupBy("user_id", "blk").agg(F.count(F.lit(1)).alias("in_blk"))
+                 .withColumn("before_blk", F.coalesce(F.sum("in_blk").over(
+                     Window.partitionBy("user_id").orderBy("blk")
+                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    local = F.row_number().over(Window.partitionBy("user_id", "blk").orderBy("rank"))
+    return (blocked.withColumn("j_local", local)
+            .join(per_block.select("user_id", "blk", "before_blk"), ["user_id", "blk"])
+            .select("user_id", "rank", (F.col("before_blk") + F.col("j_local")).alias("j")))
+
+
+def _join_ranks(wanted: DataFrame, ranking: DataFrame, head: int) -> DataFrame:
+    """Attach product ids to wanted ranks. Nearly every wanted rank is small
+    (ranks 1..k for most users), so the first ``head`` ranks (a bounded
+    table) are broadcast; larger ranks, if any, take a shuffle join."""
+    top = F.broadcast(ranking.where(F.col("rank") <= head).select("rank", "product_id"))
+    rest = ranking.where(F.col("rank") > head).select("rank", "product_id")
+    return (wanted.where(F.col("rank") <= head).join(top, "rank")
+            .unionByName(wanted.where(F.col("rank") > head).join(rest, "rank")))
+
+
+def top_unreviewed(users: DataFrame, ratings: DataFrame, ranking: DataFrame, k: int = TOP_K,
+                   block: int = 4096, head: int = 100_000) -> DataFrame:
     """``user_id, rank, product_id`` for each user's k best-ranked unreviewed products."""
     reviewed = (ratings.select("user_id", "product_id").distinct()
                 .join(ranking.select("product_id", "rank"), "product_id")
-                .withColumn("j", F.row_number().over(Window.partitionBy("user_id").orderBy("rank")))
-                .withColumn("free_before", F.col("rank") - F.col("j")))
-    shifts = reviewed.groupBy("user_id").agg(
+                .select("user_id", "rank"))
+    positioned = _positions_among_reviewed(reviewed, block).withColumn(
+        "free_before", F.col("rank") - F.col("j"))
+    shifts = positioned.groupBy("user_id").agg(
         *[F.count_if(F.col("free_before") < i).alias(f"c{i}") for i in range(1, k + 1)])
     wanted = (users.join(shifts, "user_id", "left")
               .select("user_id", F.explode(F.array(*[
                   (F.lit(i) + F.coalesce(F.col(f"c{i}"), F.lit(0))).cast("long") for i in range(1, k + 1)
               ])).alias("rank")))
-    return wanted.join(ranking.select("rank", "product_id"), "rank")
+    return _join_ranks(wanted, ranking, head)
 
 
 def refresh_recommendations(users: DataFrame, reviews: DataFrame, now=None, k: int = TOP_K) -> DataFrame:

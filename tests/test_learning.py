@@ -53,3 +53,13 @@ def test_free_rank_formula_skips_reviewed_products(spark):
         reviews.where("moderation_status != 'rejected'")).orderBy("rank").collect()]
     for user, seen in {"u": {"p1", "p2", "p4"}, "v": {"p1", "p3", "p5"}, "w": set()}.items():
         assert got[user] == [p for p in ranking if p not in seen][:3]
+
+
+def test_block_and_head_splits_give_the_same_picks(spark, odd):
+    reviews = spark.read.parquet(f"{odd}/review_docs.parquet")
+    ratings = reviews.where("moderation_status != 'rejected'").select("user_id", "product_id", "rating")
+    users = reviews.select("user_id").distinct()
+    ranking = REC.product_ranking(ratings)
+    base = sorted(tuple(r) for r in REC.top_unreviewed(users, ratings, ranking).collect())
+    tiny = sorted(tuple(r) for r in REC.top_unreviewed(users, ratings, ranking, block=2, head=2).collect())
+    assert base == tiny
