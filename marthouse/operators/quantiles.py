@@ -9,12 +9,9 @@ one task:
    any hot value) cost one row each. The pairs are checkpointed to the
    shared folder, so the input is scanned once and the steps below work on
    the small table of distinct values.
-2. When there are few distinct values (at most ``single_task_limit``, a
-   count checked on the checkpoint), running counts are taken in one
-   ordered pass. Otherwise the distinct values are cut into ranges at
-   approximate quantiles of the distinct values, each range computes
-   running counts on its own, and range totals (one row per range) give
-   each range its offset.
+2. Cumulative counts in value order come from ``running_total``, which
+   orders small inputs in one pass and splits large ones into value ranges
+   (see ``marthouse.operators.ordering``).
 3. Only the pairs whose running count spans a wanted rank are kept, and the
    answer is interpolated from them.
 
@@ -24,11 +21,11 @@ whose rank error is ``1 / accuracy`` of the row count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RANGES = 256
-SINGLE_TASK_LIMIT = 2_000_000
+from marthouse.operators.ordering import RANGES, SINGLE_TASK_LIMIT, running_total
+
 
 
 def _positions(n: Column, p: float) -> tuple[Column, Column]:
@@ -37,33 +34,6 @@ def _positions(n: Column, p: float) -> tuple[Column, Column]:
     return lo, pos - lo.cast("double")
 
 
-def _running_counts_one_pass(freq: DataFrame) -> DataFrame:
-    """``v, c, n, upto`` in one ordered pass; for a checked, small ``freq``."""
-    everything = Window.partitionBy(F.lit(1))
-    ordered = everything.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    return freq.select("v", "c", F.sum("c").over(everything).alias("n"),
-                       F.sum("c").over(ordered).alias("upto"))
-
-
-def _running_counts_by_range(freq: DataFrame, ranges: int) -> DataFrame:
-    """``v, c, n, upto`` with the ordered pass split into value ranges."""
-    cuts = [i / ranges for i in range(1, ranges)]
-    bounds = freq.agg(F.percentile_approx("v", cuts, 10 * ranges).alias("b"))
-    # bounds is one row; broadcasting it is safe whatever the data size.
-    ranged = (freq.crossJoin(F.broadcast(bounds))
-              .withColumn("r", F.size(F.filter("b", lambda x: x < F.col("v"))))
-              .drop("b"))
-    totals = (ranged.groupBy("r").agg(F.sum("c").alias("rc"))
-              .withColumn("before_range", F.coalesce(F.sum("rc").over(
-                  Window.orderBy("r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("n", F.sum("rc").over(Window.partitionBy(F.lit(1)))))
-    # totals has at most `ranges` rows, so it is small enough to broadcast.
-    return (ranged.join(F.broadcast(totals), "r")
-            .select("v", "c", "n", (F.col("before_range") + F.sum("c").over(
-                Window.partitionBy("r").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)))
-                .alias("upto")))
-
-
 def exact_quantiles(df: DataFrame, col: str, probs: list[float],
                     names: list[str] | None = None, ranges: int = RANGES,
                     single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
@@ -74,10 +44,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float],
     names = names or [f"q{i}" for i in range(len(probs))]
     freq = (df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
             .groupBy("v").agg(F.count(F.lit(1)).alias("c"))).checkpoint()
-    if freq.count() <= single_task_limit:
-        cum = _running_counts_one_pass(freq)
-    else:
-        cum = _running_counts_by_range(freq, ranges)
+    cum = running_total(freq, "v", "c", single_task_limit=single_task_limit, ranges=ranges)
     cum = cum.withColumn("from", F.col("upto") - F.col("c"))
     # For each wanted rank k keep the value whose run [from, upto) holds k.
     wanted = []

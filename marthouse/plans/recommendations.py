@@ -19,8 +19,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from marthouse.operators.ordering import running_total
 from marthouse.sources.files import read_table
 
 TOP_K = 3
@@ -30,22 +30,20 @@ PRIOR_WEIGHT = 5.0
 def product_ranking(ratings: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
     """``product_id, score, rank``: rank 1 is best; ties go to the smaller product id.
 
-    Dense ranks are assigned with a distributed sort and ``zipWithIndex``,
-    so the ranking is never gathered in one task. The ranking is
-    checkpointed to the shared folder: it is read twice downstream and must
-    not be recomputed (or re-sorted) in between.
+    Dense ranks are running row counts in (score descending, product id)
+    order, computed without gathering the products in one task. Scores are
+    checkpointed first (the rank step counts them to pick its path) and so
+    is the ranking, which is read twice downstream.
     """
     global_mean = ratings.agg(F.avg("rating")).scalar()
     scored = (ratings.groupBy("product_id")
               .agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
               .select("product_id",
                       ((F.col("s") + F.lit(prior_weight) * global_mean) / (F.col("n") + F.lit(prior_weight)))
-                      .alias("score")))
-    ordered = scored.orderBy(F.desc("score"), F.asc("product_id"))
-    schema = T.StructType([T.StructField("product_id", T.StringType()), T.StructField("score", T.DoubleType()),
-                           T.StructField("rank", T.LongType())])
-    indexed = ordered.rdd.zipWithIndex().map(lambda ri: (ri[0][0], ri[0][1], ri[1] + 1))
-    return ordered.sparkSession.createDataFrame(indexed, schema).checkpoint()
+                      .alias("score"))
+              .withColumn("neg_score", -F.col("score"))).checkpoint()
+    ranked = running_total(scored, "neg_score", tiebreak=["product_id"])
+    return ranked.select("product_id", "score", F.col("upto").alias("rank")).checkpoint()
 
 
 def _positions_among_reviewed(reviewed: DataFrame, block: int) -> DataFrame:
