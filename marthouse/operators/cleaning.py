@@ -54,3 +54,15 @@ def daily_means(kept: DataFrame) -> DataFrame:
             .select("noted_date",
                     (F.col("_s").cast("double") / F.col("cnt").cast("double")).alias("avg_temp"),
                     "cnt"))
+
+
+def trim_percentiles(df: DataFrame, col: str = "temp", low: float = 0.05, high: float = 0.95,
+                     exact: bool = True) -> DataFrame:
+    """Rows with ``q(low) <= col <= q(high)``, quantiles taken over all rows.
+
+    Rows are dropped, not clipped; NULLs in ``col`` are dropped.
+    """
+    q = (exact_quantiles(df, col, [low, high], ["_lo", "_hi"]) if exact
+         else approx_quantiles(df, col, [low, high], ["_lo", "_hi"]))
+    return (df.crossJoin(F.broadcast(q)).where(F.col(col).between(F.col("_lo"), F.col("_hi")))
+            .drop("_lo", "_hi"))

@@ -52,3 +52,14 @@ def array_size(c: Column | str) -> Column:
     """Number of elements; 0 for a NULL array."""
     col = F.col(c) if isinstance(c, str) else c
     return F.coalesce(F.size(col), F.lit(0)).cast("int")
+
+
+def child_id(parent_key: Column | str, position: Column | str, sep: str = "#") -> Column:
+    """Stable identity of a child row: parent key, separator and position.
+
+    Unlike ``monotonically_increasing_id`` it is the same on every run and
+    after any repartitioning.
+    """
+    key = F.col(parent_key) if isinstance(parent_key, str) else parent_key
+    pos = F.col(position) if isinstance(position, str) else position
+    return F.concat(key, F.lit(sep), pos.cast("string"))

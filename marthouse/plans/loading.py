@@ -29,7 +29,7 @@ from marthouse.plans import readings
 from marthouse.sinks.publish import latest_run, new_run, read_published
 from marthouse.session import new_run_id, work_path
 from marthouse.sources.files import read_csv_strict, read_table
-from marthouse.sources.schemas import DAILY, DAILY_MART
+from marthouse.sources.schemas import CLEAN_READINGS, DAILY, DAILY_MART
 
 MART = "iot_temp_daily"
 HOTTEST = "top5_hottest_days"
@@ -101,6 +101,35 @@ def read_staged_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_strict(spark, path, DAILY)
 
 
+def load_incremental_job(spark: SparkSession, staged_csv: str, target_root: str,
+                         staging_root: str, days_back: int = 7, now: datetime | None = None,
+                         initial_mart: DataFrame | None = None) -> DataFrame:
+    """Incremental load from the staged CSV export: typed read, staging, upsert
+    of the last ``days_back`` days, top-5 refresh, one publication."""
+    return incremental_load(spark, read_staged_csv(spark, staged_csv), target_root, initial_mart,
+                            days_back, now, staging_root)
+
+
+def reload_outputs(spark: SparkSession, csv_dir: str, target_root: str,
+                   now: datetime | None = None) -> dict[str, DataFrame]:
+    """Full reload of the four outputs of the readings transform from their CSVs.
+
+    The clean rows, the daily table (stamped with the load time) and both
+    top-5 lists (copied as they are) are read with their declared types,
+    failing on a bad value, and replace the previous four tables together.
+    """
+    base = csv_dir.rstrip("/")
+    clean = read_csv_strict(spark, f"{base}/iot_temp_clean", CLEAN_READINGS)
+    daily = read_csv_strict(spark, f"{base}/{MART}", DAILY)
+    mart = stamp(check_unique(daily, KEYS, "daily table"), _now(daily, now))
+    with new_run(spark, target_root) as run:
+        run.write("iot_temp_clean", clean)
+        run.write(MART, mart.select(*DAILY_MART.fieldNames()))
+        run.write(HOTTEST, read_csv_strict(spark, f"{base}/{HOTTEST}", DAILY))
+        run.write(COLDEST, read_csv_strict(spark, f"{base}/{COLDEST}", DAILY))
+    return {name: run.read(name) for name in run.tables}
+
+
 # ---------------------------------------------------------------- queries
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,6 +74,25 @@ def activity_mart(stats: DataFrame, weighting: str = "fanout") -> DataFrame:
         "total_pages_visited", "total_actions")
 
 
+def activity_mart_by_join(sessions: DataFrame, pages: DataFrame, actions: DataFrame) -> DataFrame:
+    """The activity mart in its literal form: sessions left-joined to both
+    child tables, then averaged over the joined rows.
+
+    It shuffles ``max(pages,1) * max(actions,1)`` rows per session and plans
+    an ``Expand`` for its three distinct counts; ``activity_mart`` computes
+    the same values from per-session counts. Kept to check that form.
+    """
+    s = sessions.select("session_id", "user_id", micros_between("start_time", "end_time").alias("micros"))
+    p = pages.select("session_id", F.col("page_order").alias("p_pos"))
+    a = actions.select("session_id", F.col("action_order").alias("a_pos"))
+    joined = s.join(p, "session_id", "left").join(a, "session_id", "left")
+    return joined.groupBy("user_id").agg(
+        F.count_distinct("session_id").alias("sessions_count"),
+        (F.avg("micros") / F.lit(float(MICROS_PER_MINUTE))).alias("avg_session_duration_minutes"),
+        F.count_distinct("session_id", "p_pos").alias("total_pages_visited"),
+        F.count_distinct("session_id", "a_pos").alias("total_actions"))
+
+
 def efficiency_mart(tickets: DataFrame) -> DataFrame:
     """Tickets and mean resolution hours per exact (issue_type, status)."""
     agg = tickets.groupBy("issue_type", "status").agg(

@@ -122,6 +122,27 @@ def publish_events(spark: SparkSession, events: DataFrame, topic: str, folder: s
     return parsed.select(decode_utf8("key").alias("key_text"), *_event_columns())
 
 
+def messages(spark: SparkSession, n: int, prefix: str = "message ") -> DataFrame:
+    """``n`` text values ``<prefix>0`` ... generated in parallel by ``spark.range``."""
+    return spark.range(n).select(F.concat(F.lit(prefix), F.col("id").cast("string")).alias("value"))
+
+
+def publish_messages(spark: SparkSession, values: DataFrame, topic: str,
+                     folder: str | None = None, batch_id: str | None = None) -> None:
+    """Produce a one-column ``value`` table to a topic in one batch, with no key."""
+    write_topic(spark, values.select(F.lit(None).cast("binary").alias("key"), "value"), topic, folder,
+                batch_id or new_run_id())
+
+
+def consume_job(spark: SparkSession, topic: str, source: TopicSource) -> DataFrame:
+    """Every record of a topic from the earliest offset, decoded, as ``message``.
+
+    The caller shows or writes it; ``show(n, truncate=False)`` keeps
+    messages whole.
+    """
+    return read_topic(spark, topic, source).select(decode_utf8("value").alias("message"))
+
+
 # ---------------------------------------------------------------- queries
 
 def _source(tables_dir: str) -> TopicSource:
@@ -130,7 +151,7 @@ def _source(tables_dir: str) -> TopicSource:
 
 def consume_topic(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Every record of the topic from the earliest offset, decoded."""
-    return read_topic(spark, topic, _source(tables_dir)).select(decode_utf8("value").alias("message"))
+    return consume_job(spark, topic, _source(tables_dir))
 
 
 def topic_preview(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

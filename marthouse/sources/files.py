@@ -38,13 +38,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                  rename: dict[str, str] | None = None) -> DataFrame:
+                  rename: dict[str, str] | None = None, infer: bool = False) -> DataFrame:
     """Read a CSV with a header, every field as text; bad values stay for the parsers.
 
     With a schema of string fields the header is checked against nothing
     and columns bind by position, so ``out/in`` can arrive as ``out_in``.
+    ``infer`` guesses column types instead (an extra pass over the file).
     """
     reader = spark.read.options(**CSV_READ).option("header", "true")
+    if infer and schema is None:
+        reader = reader.option("inferSchema", "true")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "true")
     df = reader.csv(path)
@@ -73,6 +76,31 @@ def read_json_documents(spark: SparkSession, path: str, schema: T.StructType,
             .json(path))
 
 
+def read_json_records(spark: SparkSession, path: str, schema: T.StructType,
+                      array_field: str) -> DataFrame:
+    """One row per element of ``array_field`` of multi-line JSON envelopes.
+
+    Envelopes without the array (or with an empty one) give no rows;
+    malformed JSON fails the job. A multi-line file cannot be split, so the
+    read scales with the number of files.
+    """
+    envelopes = read_json_documents(spark, path, schema, multi_line=True)
+    return envelopes.select(F.inline(array_field))
+
+
+def read_collection(spark: SparkSession, location: str, schema: T.StructType,
+                    fmt: str = "json", options: dict[str, str] | None = None) -> DataFrame:
+    """A full scan of a document collection under its declared schema.
+
+    ``json`` reads a JSON Lines export (malformed documents fail the job);
+    any other format name (for example a document-store connector) is read
+    with the given options and the same schema.
+    """
+    if fmt == "json":
+        return read_json_documents(spark, location, schema)
+    return spark.read.format(fmt).schema(schema).options(**(options or {})).load(location)
+
+
 def read_headerless_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """Headerless UTF-8 CSV, positions named in order, every field as text."""
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])

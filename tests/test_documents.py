@@ -162,3 +162,24 @@ def test_approx_distinct_users_within_error(spark, sf001):
     assert exact.keys() == approx.keys()
     for day, n in exact.items():
         assert abs(approx[day] - n) <= (2 if n < 40 else 0.05 * n)
+
+
+def test_literal_join_form_agrees_with_counts(spark, odd):
+    sessions = spark.read.parquet(f"{odd}/web_sessions.parquet")
+    literal = {r.user_id: r for r in M.activity_mart_by_join(
+        D.user_sessions(sessions), D.session_pages(sessions), D.session_actions(sessions)).collect()}
+    counted = {r.user_id: r for r in M.user_activity_mart(spark, odd).collect()}
+    assert literal.keys() == counted.keys()
+    for user, row in counted.items():
+        other = literal[user]
+        assert (row.sessions_count, row.total_pages_visited, row.total_actions) == (
+            other.sessions_count, other.total_pages_visited, other.total_actions)
+        assert row.avg_session_duration_minutes == pytest.approx(other.avg_session_duration_minutes, rel=1e-9)
+
+
+def test_replication_audit_and_child_ids(spark, odd, scratch):
+    D.replicate(spark, D.read_collections(spark, odd), f"{scratch}/rep")
+    audit = {r.collection: r.n_documents for r in read_published(spark, f"{scratch}/rep", D.AUDIT_TABLE).collect()}
+    assert audit == {t: spark.read.parquet(f"{odd}/{t}.parquet").count() for t in D.REQUIRED}
+    pages = read_published(spark, f"{scratch}/rep", "session_pages")
+    assert pages.select("id").distinct().count() == pages.count()
