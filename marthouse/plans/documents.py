@@ -11,7 +11,7 @@ them together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marthouse.operators.nested import (
@@ -129,22 +129,23 @@ def replicate(spark: SparkSession, collections: dict[str, DataFrame], target_roo
     Every table goes into one new run folder under ``target_root``; the run
     is published only after all ten are written, so a NULL required field
     anywhere leaves the previous set as the readable one. Documents read per
-    collection are counted while the parent tables are written (an
-    observation, not an extra scan) and stored in the run as ``load_audit``.
-    Returns the row count of each written table, read back from the run.
+    collection are the row counts of the written parent tables (one row per
+    document, counted from the Parquet footers), stored in the run as
+    ``load_audit``. Returns the row count of each written table, read back
+    from the run.
     """
     with new_run(spark, target_root) as run:
-        observed: dict[str, Observation] = {}
         for table, (source, normalize) in RELATIONAL_TABLES.items():
             out = normalize(collections[source])
             if table in CHILD_IDS:
                 out = out.withColumn("id", child_id(*CHILD_IDS[table]))
-            if table in PARENT_TABLES:
-                observed[source] = Observation(f"documents_{source}")
-                out = out.observe(observed[source], F.count(F.lit(1)).alias("n"))
             run.write(table, out)
-        audit = [(source, int(obs.get["n"])) for source, obs in observed.items()]
-        run.write(AUDIT_TABLE, spark.createDataFrame(audit, "collection string, n_documents long"))
+        parents = [run.read(t).select(F.lit(RELATIONAL_TABLES[t][0]).alias("collection"))
+                   for t in RELATIONAL_TABLES if t in PARENT_TABLES]
+        stacked = parents[0]
+        for p in parents[1:]:
+            stacked = stacked.unionByName(p)
+        run.write(AUDIT_TABLE, stacked.groupBy("collection").agg(F.count(F.lit(1)).alias("n_documents")))
     counts = [run.read(t).select(F.lit(t).alias("table_name")) for t in RELATIONAL_TABLES]
     stacked = counts[0]
     for c in counts[1:]:
