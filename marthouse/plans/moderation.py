@@ -41,7 +41,7 @@ def review_features(reviews: DataFrame) -> DataFrame:
         F.when(text.rlike(r"<[^>]+>"), 1.0).otherwise(0.0).alias("has_markup"))
 
 
-def moderation_pipeline(num_features: int = 1 << 16, reg: float = 0.01) -> Pipeline:
+def moderation_pipeline(num_features: int = 1 << 14, reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="clean_text", outputCol="tokens", pattern=r"\W+", toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
@@ -50,7 +50,7 @@ def moderation_pipeline(num_features: int = 1 << 16, reg: float = 0.01) -> Pipel
         VectorAssembler(inputCols=["tfidf", "flag_vec", "rating_d", "log_length", "has_link", "has_markup"],
                         outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                           elasticNetParam=0.0, maxIter=30),
+                           elasticNetParam=0.0, maxIter=20),
     ])
 
 
