@@ -30,14 +30,16 @@ def flatten_records(envelopes: DataFrame, array_field: str = "pets") -> DataFram
 
 
 def json_to_flat_job(spark: SparkSession, src: str, dst: str) -> DataFrame:
-    """Landed envelope files -> flat CSV with a header; returns the rows written.
+    """Landed envelope files -> flat CSV with a header; returns the rows read back.
 
     Envelopes are read with the declared schema in FAILFAST mode, so a
-    malformed file stops the job instead of giving no rows.
+    malformed file stops the job instead of giving no rows. Empty text is
+    written as an empty field; ``favFoods`` is never NULL, so an empty field
+    there reads back as the empty string.
     """
     flat = flatten_records(read_json_documents(spark, src, PET_ENVELOPE, multi_line=True))
-    write_csv(flat.select(*OUTPUT_COLUMNS), dst)
-    return read_csv_text(spark, dst)
+    write_csv(flat.select(*OUTPUT_COLUMNS), dst, empty_as_blank=True)
+    return read_csv_text(spark, dst).withColumn("favFoods", F.coalesce(F.col("favFoods"), F.lit("")))
 
 
 def flatten_pet_records(spark: SparkSession, tables_dir: str) -> DataFrame:

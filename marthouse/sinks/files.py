@@ -14,15 +14,19 @@ CSV_WRITE = {
 }
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",
+              empty_as_blank: bool = False) -> None:
     """CSV in the column order of ``df``; commas, quotes, line breaks and outer
     spaces are quoted so they survive a round trip; NULL is an empty field
-    and the empty string is ``""``.
+    and the empty string is ``""``. With ``empty_as_blank`` the empty string
+    is an empty field too (as spreadsheet exports write it), so it reads
+    back as NULL.
 
     ``overwrite`` replaces the folder; do not point it at a folder the same
     plan reads (materialize first).
     """
     (df.write.mode(mode).options(**CSV_WRITE)
+     .option("emptyValue", "" if empty_as_blank else '""')
      .option("header", "true" if header else "false").csv(path))
 
 

@@ -101,6 +101,11 @@ def test_pets_json_to_csv_job(spark, scratch):
     with open(f"{src}/empty.json", "w") as fh:
         json.dump({"envelope_id": "e2"}, fh)
     rows = pets.json_to_flat_job(spark, src, f"{scratch}/flat").collect()
+    text = "".join(open(os.path.join(f"{scratch}/flat", f)).read()
+                   for f in sorted(os.listdir(f"{scratch}/flat")) if f.endswith(".csv"))
+    assert text.splitlines()[0] == "name,species,birthYear,photo,favFoods"
+    assert "Barky,dog,2014,p2,\n" in text
+    assert '"<strong>tuna</strong>, salmon, smoked"' in text
     assert sorted(tuple(r) for r in rows) == [
         (" Purrsloud ", "cat", "2016", "p1", "<strong>tuna</strong>, salmon, smoked"),
         ("Barky", "dog", "2014", "p2", "")]

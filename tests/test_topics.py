@@ -111,3 +111,17 @@ def test_dedup_resumes_after_restart(spark, odd, scratch):
     assert_same_rows(got, odd, ST.STREAM_DEDUP_EVENTS_SQL)
     hourly_a = S.hourly_event_counts(spark, source, f"{scratch}/hourly")
     assert_same_rows(hourly_a, odd, ST.STREAM_HOURLY_EVENT_COUNTS_SQL)
+
+
+def test_kafka_options_come_from_configuration(spark):
+    from marthouse.sources.topics import kafka_options
+    # Made-up connection settings for the test.
+    spark.conf.set("spark.marthouse.kafka.bootstrap.servers", "broker.invalid:9093")
+    spark.conf.set("spark.marthouse.kafka.security.protocol", "SASL_SSL")
+    try:
+        opts = kafka_options(spark)
+        assert opts["kafka.bootstrap.servers"] == "broker.invalid:9093"
+        assert opts["kafka.security.protocol"] == "SASL_SSL"
+    finally:
+        spark.conf.unset("spark.marthouse.kafka.bootstrap.servers")
+        spark.conf.unset("spark.marthouse.kafka.security.protocol")
