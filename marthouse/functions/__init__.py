@@ -10,7 +10,7 @@ from marthouse.functions.parsing import (
     strict_long,
 )
 from marthouse.functions.text import decode_utf8, join_array, require_no_null_elements
-from marthouse.functions.time import micros_between, duration_hours, duration_minutes
+from marthouse.functions.time import duration_hours, duration_minutes, hour_start, micros_between
 from marthouse.functions.rounding import half_even_quotient
 
 __all__ = [
@@ -26,5 +26,6 @@ __all__ = [
     "micros_between",
     "duration_hours",
     "duration_minutes",
+    "hour_start",
     "half_even_quotient",
 ]

@@ -28,3 +28,13 @@ def duration_minutes(start: Column | str, end: Column | str) -> Column:
 
 def duration_hours(start: Column | str, end: Column | str) -> Column:
     return micros_between(start, end) / F.lit(float(MICROS_PER_HOUR))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """A ``timestamp_ntz`` truncated to its hour, as ``timestamp_ntz``.
+
+    ``date_trunc`` returns a zoned timestamp; subtracting the minutes and
+    seconds keeps the wall-clock type and ignores the session time zone.
+    """
+    ts = _col(ts)
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.date_part(F.lit("SECOND"), ts))

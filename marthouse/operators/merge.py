@@ -48,9 +48,14 @@ def check_unique(df: DataFrame, keys: list[str], what: str) -> DataFrame:
             .select(*df.columns))
 
 
+def ntz_literal(value: datetime) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal, whatever the session time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def stamp(df: DataFrame, now: datetime | Column, col: str = "updated_at") -> DataFrame:
     """Set the load-time column to one value for the whole load."""
-    value = now if isinstance(now, Column) else F.lit(now).cast("timestamp_ntz")
+    value = now if isinstance(now, Column) else ntz_literal(now)
     return df.withColumn(col, value.cast("timestamp_ntz"))
 
 

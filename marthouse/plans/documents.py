@@ -22,6 +22,7 @@ from marthouse.operators.nested import (
     require,
     require_all,
 )
+from marthouse.functions.time import hour_start
 from marthouse.operators.profiling import null_counts
 from marthouse.sinks.files import write_json_collection
 from marthouse.sinks.publish import new_run
@@ -307,7 +308,7 @@ def approx_distinct_users_by_day(spark: SparkSession, tables_dir: str) -> DataFr
 def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and distinct event ids per hour and exact event type."""
     ev = _collection(spark, tables_dir, "site_events")
-    return (ev.groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"), "event_type")
+    return (ev.groupBy(hour_start("timestamp").alias("hour_start"), "event_type")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("event_id").alias("n_events")))
 
 
@@ -355,15 +356,15 @@ REQUIRED_FIELD_CHECK_SQL = " UNION ALL ".join(
 
 REPLICATE_COLLECTIONS_SQL = """
 SELECT 'user_sessions' AS table_name, count(*) AS n_rows FROM web_sessions
-UNION ALL SELECT 'session_pages', coalesce(sum(len(pages_visited)), 0) FROM web_sessions
-UNION ALL SELECT 'session_actions', coalesce(sum(len(actions)), 0) FROM web_sessions
+UNION ALL SELECT 'session_pages', CAST(coalesce(sum(len(pages_visited)), 0) AS BIGINT) FROM web_sessions
+UNION ALL SELECT 'session_actions', CAST(coalesce(sum(len(actions)), 0) AS BIGINT) FROM web_sessions
 UNION ALL SELECT 'event_logs', count(*) FROM site_events
 UNION ALL SELECT 'support_tickets', count(*) FROM ticket_docs
-UNION ALL SELECT 'support_ticket_messages', coalesce(sum(len(messages)), 0) FROM ticket_docs
+UNION ALL SELECT 'support_ticket_messages', CAST(coalesce(sum(len(messages)), 0) AS BIGINT) FROM ticket_docs
 UNION ALL SELECT 'user_recommendations', count(*) FROM recommendation_docs
-UNION ALL SELECT 'recommended_products', coalesce(sum(len(recommended_products)), 0) FROM recommendation_docs
+UNION ALL SELECT 'recommended_products', CAST(coalesce(sum(len(recommended_products)), 0) AS BIGINT) FROM recommendation_docs
 UNION ALL SELECT 'moderation_queue', count(*) FROM review_docs
-UNION ALL SELECT 'moderation_flags', coalesce(sum(len(flags)), 0) FROM review_docs"""
+UNION ALL SELECT 'moderation_flags', CAST(coalesce(sum(len(flags)), 0) AS BIGINT) FROM review_docs"""
 
 EXPORT_COLLECTIONS_SQL = """
 SELECT 'web_sessions' AS collection, count(*) AS n_documents, count(*) AS n_equal FROM web_sessions

@@ -182,7 +182,7 @@ USER_ACTIVITY_MART_SQL = _SESSION_STATS_SQL + """
 SELECT user_id, count(*) AS sessions_count,
        CAST(sum(CAST(greatest(p, 1) * greatest(a, 1) AS HUGEINT) * us) AS DOUBLE)
          / (CAST(sum(greatest(p, 1) * greatest(a, 1)) AS DOUBLE) * CAST(60000000 AS DOUBLE)) AS avg_session_duration_minutes,
-       sum(p) AS total_pages_visited, sum(a) AS total_actions
+       CAST(sum(p) AS BIGINT) AS total_pages_visited, CAST(sum(a) AS BIGINT) AS total_actions
 FROM s GROUP BY user_id"""
 
 # The mart as first defined: average over sessions left-joined to both child
@@ -203,7 +203,7 @@ USER_ACTIVITY_SESSION_WEIGHTED_SQL = _SESSION_STATS_SQL + """
 SELECT user_id, count(*) AS sessions_count,
        CAST(sum(CAST(us AS HUGEINT)) AS DOUBLE) / (CAST(count(*) AS DOUBLE) * CAST(60000000 AS DOUBLE))
          AS avg_session_duration_minutes,
-       sum(p) AS total_pages_visited, sum(a) AS total_actions
+       CAST(sum(p) AS BIGINT) AS total_pages_visited, CAST(sum(a) AS BIGINT) AS total_actions
 FROM s GROUP BY user_id"""
 
 SUPPORT_EFFICIENCY_MART_SQL = """

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marthouse.operators.merge import ntz_literal
 from marthouse.operators.ordering import running_total
 from marthouse.sources.files import read_table
 
@@ -103,7 +104,7 @@ def refresh_recommendations(users: DataFrame, reviews: DataFrame, now=None, k: i
     ratings = reviews.where(F.col("moderation_status") != "rejected").select("user_id", "product_id", "rating")
     ranking = product_ranking(ratings)
     picks = top_unreviewed(users, ratings, ranking, k)
-    stamp = F.lit(now).cast("timestamp_ntz") if now is not None else reviews.agg(F.max("submitted_at")).scalar()
+    stamp = ntz_literal(now) if now is not None else reviews.agg(F.max("submitted_at")).scalar()
     return (picks.groupBy("user_id")
             .agg(F.array_sort(F.collect_list(F.struct("rank", "product_id"))).alias("picks"))
             .select("user_id", F.transform("picks", lambda p: p["product_id"]).alias("recommended_products"),

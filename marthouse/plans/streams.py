@@ -19,8 +19,15 @@ from marthouse.sources.topics import TopicSource
 from marthouse.streaming import topics as S
 
 
+# Part of every job folder name: bump it when a job's output or state schema
+# changes, so a changed job starts a new checkpoint instead of resuming one
+# whose state it cannot read.
+JOB_LAYOUT = "2"
+
+
 def _job_folder(spark: SparkSession, job: str, source: str) -> str:
-    return work_path(spark, "streams", job, hashlib.sha1(source.encode()).hexdigest()[:16])
+    digest = hashlib.sha1(f"{JOB_LAYOUT}:{source}".encode()).hexdigest()[:16]
+    return work_path(spark, "streams", job, digest)
 
 
 def _source(tables_dir: str) -> tuple[TopicSource, str]:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marthouse.functions.text import decode_utf8
+from marthouse.functions.time import hour_start
 from marthouse.plans.topics import EVENTS_TOPIC, parse_events
 from marthouse.sources.topics import TopicSource, stream_topics
 
@@ -89,7 +90,7 @@ def hourly_event_counts(spark: SparkSession, source: TopicSource, folder: str,
     """
     events = parse_events(stream_topics(spark, source, EVENTS_TOPIC, max_files_per_trigger)).where(
         F.col("parsed") & F.col("event_time").isNotNull())
-    triples = events.select(F.date_trunc("hour", "event_time").alias("window_start"),
+    triples = events.select(hour_start("event_time").alias("window_start"),
                             "event_type", "event_id").dropDuplicates(["window_start", "event_type", "event_id"])
     counts = triples.groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("n_events"))
     q = (counts.writeStream.outputMode("update").foreachBatch(_updates_writer(f"{folder}/updates"))
