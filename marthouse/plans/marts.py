@@ -155,6 +155,22 @@ def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_marts_job(spark, replica, work_path(spark, "marts"))
 
 
+def ticket_first_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticket: minutes from creation to the first message sent by support.
+
+    NULL when no message has sender exactly ``support`` (or none has a time).
+    Computed inside each ticket's message array, so there is no explode and
+    no shuffle.
+    """
+    tickets = read_table(spark, tables_dir, "ticket_docs")
+    support_times = F.transform(F.filter("messages", lambda m: m["sender"] == F.lit("support")),
+                                lambda m: m["timestamp"])
+    first = F.array_min(support_times)
+    return tickets.select("ticket_id", "issue_type", "status",
+                          (micros_between(F.col("created_at"), first) / F.lit(float(MICROS_PER_MINUTE)))
+                          .alias("first_response_minutes"))
+
+
 def approx_session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exact device text: sessions and sketch-based median and p95 minutes."""
     s = _sessions(spark, tables_dir).select(
@@ -212,6 +228,14 @@ SELECT issue_type, status, count(ticket_id) AS tickets_count,
          / (CAST(count(*) AS DOUBLE) * CAST(3600000000 AS DOUBLE)) AS avg_resolution_hours
 FROM ticket_docs GROUP BY issue_type, status"""
 
+TICKET_FIRST_RESPONSE_SQL = """
+SELECT ticket_id, issue_type, status,
+       date_diff('microsecond', created_at,
+                 list_min(list_transform(list_filter(messages, lambda m: m.sender = 'support'),
+                                         lambda m: m."timestamp")))
+         / CAST(60000000 AS DOUBLE) AS first_response_minutes
+FROM ticket_docs"""
+
 BUILD_MARTS_SQL = """
 SELECT 'user_activity_mart' AS mart_name, count(DISTINCT user_id) AS n_rows FROM web_sessions
 UNION ALL

@@ -144,6 +144,21 @@ def coldest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _coldest(daily(_raw(spark, tables_dir)))
 
 
+def room_daily_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per room and day: mean temperature and count of the cleaned readings.
+
+    Cleaning and the percentile band are those of the daily table (bounds
+    over all rooms). A room holding a large share of readings is combined
+    map-side before the shuffle, so it does not load one task.
+    """
+    kept = clean(_raw(spark, tables_dir))
+    return (kept.groupBy("room_id", "noted_date")
+            .agg(F.sum(F.col("temp_text").cast("decimal(38,6)")).alias("_s"),
+                 F.count(F.lit(1)).alias("cnt"))
+            .select("room_id", "noted_date",
+                    (F.col("_s").cast("double") / F.col("cnt").cast("double")).alias("avg_temp"), "cnt"))
+
+
 def approx_temperature_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based 5th and 95th percentiles of valid readings (rank error 0.01%)."""
     return temperature_bounds(parse_readings(_raw(spark, tables_dir)), exact=False)
@@ -222,6 +237,10 @@ SELECT noted_date, avg_temp, cnt FROM daily ORDER BY avg_temp DESC, noted_date L
 COLDEST_DAYS_SQL = "WITH" + VALID_READINGS_SQL + """
 SELECT noted_date, avg_temp, cnt FROM daily ORDER BY avg_temp ASC, noted_date LIMIT 5"""
 
+ROOM_DAILY_TEMPERATURE_SQL = "WITH" + VALID_READINGS_SQL + """
+SELECT room_id, noted_date, CAST(SUM(temp_dec) AS DOUBLE) / COUNT(*) AS avg_temp, COUNT(*) AS cnt
+FROM kept GROUP BY room_id, noted_date"""
+
 PROFILE_RAW_READINGS_SQL = r"""
 WITH parsed AS (
   SELECT CASE WHEN regexp_full_match(noted_date, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4} [0-9]{1,2}:[0-9]{1,2}')

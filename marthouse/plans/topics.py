@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marthouse.functions.parsing import parse_iso_timestamp_ntz
 from marthouse.functions.text import decode_utf8
+from marthouse.functions.time import MICROS_PER_MINUTE, micros_between
 from marthouse.operators.ranking import first_rows
 from marthouse.session import new_run_id, work_path
 from marthouse.sinks.publish import latest_run, new_run
@@ -170,6 +171,26 @@ def topic_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("timestamp").alias("last_append"))
 
 
+def event_lag_by_partition(spark: SparkSession, tables_dir: str, late_minutes: float = 60.0) -> DataFrame:
+    """How late site events reach each topic partition.
+
+    Per partition, over parsing records with an event time: the number of
+    records, the number appended more than ``late_minutes`` after their
+    event time, and sketch-based median and 95th percentile of the lag in
+    minutes (rank error 0.01%). This sizes watermarks and state retention
+    for the streaming jobs.
+    """
+    parsed = parse_events(read_topic(spark, EVENTS_TOPIC, _source(tables_dir))).where(
+        F.col("parsed") & F.col("event_time").isNotNull())
+    lag = (micros_between(F.col("event_time"), F.col("timestamp")) / F.lit(float(MICROS_PER_MINUTE)))
+    q = (parsed.select("partition", lag.alias("lag")).groupBy("partition").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(F.col("lag") > F.lit(float(late_minutes))).alias("n_late"),
+        F.percentile_approx("lag", [0.5, 0.95], 10_000).alias("q")))
+    return q.select("partition", "n_records", "n_late", F.col("q")[0].alias("median_lag_minutes"),
+                    F.col("q")[1].alias("p95_lag_minutes"))
+
+
 def parse_event_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed site events with their coordinates; the rest are quarantined."""
     return parse_event_messages_job(spark, _source(tables_dir), work_path(spark, "event_messages"))

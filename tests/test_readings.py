@@ -18,6 +18,7 @@ QUERIES = [
     (R.cleaning_report, R.CLEANING_REPORT_SQL),
     (R.profile_raw_readings, R.PROFILE_RAW_READINGS_SQL),
     (R.reading_category_counts, R.READING_CATEGORY_COUNTS_SQL),
+    (R.room_daily_temperature, R.ROOM_DAILY_TEMPERATURE_SQL),
 ]
 
 

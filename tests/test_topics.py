@@ -125,3 +125,22 @@ def test_kafka_options_come_from_configuration(spark):
     finally:
         spark.conf.unset("spark.marthouse.kafka.bootstrap.servers")
         spark.conf.unset("spark.marthouse.kafka.security.protocol")
+
+
+def test_event_lag_quantiles_within_rank_error(spark, odd):
+    import numpy as np
+    got = {r.partition: r for r in T.event_lag_by_partition(spark, odd).collect()}
+    parsed = T.parse_events(spark.read.parquet(table_path(odd, "topic_messages"))
+                            .where("topic = 'site-events'")).where("parsed AND event_time IS NOT NULL")
+    lags = {}
+    for r in parsed.select("partition", "event_time", "timestamp").collect():
+        lags.setdefault(r.partition, []).append((r.timestamp - r.event_time).total_seconds() / 60)
+    assert got.keys() == lags.keys()
+    for p, vals in lags.items():
+        vals = np.sort(vals)
+        n = len(vals)
+        assert got[p].n_records == n and got[p].n_late == int((vals > 60).sum())
+        for q, col in [(0.5, "median_lag_minutes"), (0.95, "p95_lag_minutes")]:
+            lo = np.searchsorted(vals, got[p][col] - 1e-9, "left")
+            hi = np.searchsorted(vals, got[p][col] + 1e-9, "right")
+            assert min(abs(lo - q * n), abs(hi - q * n)) <= 0.001 * n + 1
