@@ -144,3 +144,27 @@ def test_event_lag_quantiles_within_rank_error(spark, odd):
             lo = np.searchsorted(vals, got[p][col] - 1e-9, "left")
             hi = np.searchsorted(vals, got[p][col] + 1e-9, "right")
             assert min(abs(lo - q * n), abs(hi - q * n)) <= 0.001 * n + 1
+
+
+def test_event_parsing_rules(spark):
+    # Made-up topic values: valid events, a numeric id, an object id, a JSON
+    # array, truncated JSON, invalid UTF-8 and a bad time.
+    values = [
+        b'{"event_id":"e1","timestamp":"2024-05-01T10:00:00.123456","event_type":"view","page":"/a"}',
+        b'{"event_id":"e2","timestamp":"2024-05-01T10:00:00","event_type":"Click"}',
+        b'{"event_id":7,"timestamp":"2024-05-01T10:00:00","event_type":"view"}',
+        b'{"event_id":{"x":1},"timestamp":"2024-05-01T10:00:00"}',
+        b'["e3"]',
+        b'{"event_id":"e4","timestamp":"2024-05-',
+        b'{"event_id":"\xff\xfe broken',
+        b'{"event_id":"e5","timestamp":"2024-05-01 10:00:00","event_type":"view"}',
+        None,
+    ]
+    rows = [(None, v, "site-events", 0, i, None, 0) for i, v in enumerate(values)]
+    from marthouse.sources.schemas import TOPIC_RECORD
+    got = {r.offset: r for r in T.parse_events(spark.createDataFrame(rows, TOPIC_RECORD)).collect()}
+    assert [o for o, r in sorted(got.items()) if r.parsed] == [0, 1, 7]
+    import datetime as dt
+    assert got[0].event_time == dt.datetime(2024, 5, 1, 10, 0, 0, 123456) and got[0].page == "/a"
+    assert got[1].event_type == "Click" and got[1].page is None
+    assert got[7].event_time is None and got[7].event_id == "e5"
