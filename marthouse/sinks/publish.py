@@ -8,7 +8,8 @@ drops a ``_PUBLISHED`` marker into the run folder. Readers take the newest
 published run, so a load that fails part-way leaves the previous set
 readable, and a rerun never reads what it is writing. Markers rather than
 renames publish the run, because renames are not atomic on object stores.
-One writer per root is assumed.
+One writer per root is assumed. Old runs are kept (they are the history of
+the tables); prune them with the storage's own retention rules.
 """
 
 from __future__ import annotations
@@ -29,19 +30,18 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def published_runs(spark: SparkSession, root: str) -> list[str]:
-    """Published run folders under ``root``, oldest first."""
+    """Published run folders under ``root``, oldest first.
+
+    One glob over the markers, so the cost is a single listing however many
+    runs there are (object stores charge per call).
+    """
     runs = f"{root.rstrip('/')}/runs"
-    fs, p = _fs(spark, runs)
-    if not fs.exists(p):
-        return []
-    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
-    return [f"{runs}/{n}" for n in names if _exists(spark, f"{runs}/{n}/{MARKER}")]
+    fs, _ = _fs(spark, runs)
+    jvm = spark.sparkContext._jvm
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{runs}/*/{MARKER}"))
+    names = sorted(st.getPath().getParent().getName() for st in (found or []))
+    return [f"{runs}/{n}" for n in names]
 
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
