@@ -21,6 +21,7 @@ from marthouse.operators.cleaning import daily_means, parse_readings, temperatur
 from marthouse.operators.profiling import shape_and_time_profile, value_counts
 from marthouse.operators.ranking import coldest_days as _coldest, first_rows, hottest_days as _hottest
 from marthouse.sinks.files import write_csv
+from marthouse.sinks.publish import work_table
 from marthouse.sources.files import read_csv_text, read_table
 from marthouse.sources.schemas import RAW_READINGS
 
@@ -47,7 +48,11 @@ def daily(raw: DataFrame) -> DataFrame:
 
 def report(raw: DataFrame) -> DataFrame:
     """One row: the bounds, valid rows and kept rows around the trim."""
-    valid = parse_readings(raw)
+    return report_valid(parse_readings(raw))
+
+
+def report_valid(valid: DataFrame) -> DataFrame:
+    """The cleaning report over already parsed valid readings."""
     bounds = temperature_bounds(valid)
     counted = valid.crossJoin(F.broadcast(bounds)).agg(
         F.first("p5", ignorenulls=True).alias("p5"),
@@ -73,22 +78,23 @@ def transform_readings_job(spark: SparkSession, raw_csv: str, out_dir: str) -> T
 
     Writes ``iot_temp_clean`` (kept rows), ``iot_temp_daily`` (in date
     order), ``top5_hottest_days`` and ``top5_coldest_days`` below ``out_dir``,
-    each a folder of CSV parts with a header. The clean table is written
-    once and the daily table is computed from what was written, so the
-    readings are not re-parsed for every output.
+    each a folder of CSV parts with a header. The CSV is parsed once: the
+    valid rows are written as a Parquet work table in the shared folder, and
+    the bounds, counts and outputs are computed from it (column-pruned
+    scans instead of re-reading and re-parsing text). The work table is
+    removed when the job ends.
     """
     raw = read_csv_text(spark, raw_csv, RAW_READINGS)
     outputs = {name: f"{out_dir.rstrip('/')}/{name}" for name in
                ("iot_temp_clean", "iot_temp_daily", "top5_hottest_days", "top5_coldest_days")}
-    summary = report(raw).first()
-    valid = parse_readings(raw)
-    kept = valid.where(F.col("temp").between(F.lit(summary["p5"]), F.lit(summary["p95"])))
-    write_csv(kept.select("id", "room_id", "noted_date", "temp", "in_out"), outputs["iot_temp_clean"])
-    clean_back = (read_csv_text(spark, outputs["iot_temp_clean"])
-                  .select(F.col("noted_date").cast("date").alias("noted_date"),
-                          F.col("temp").alias("temp_text")))
-    day = daily_means(clean_back).select("noted_date", "avg_temp", "cnt")
-    write_csv(day.orderBy("noted_date"), outputs["iot_temp_daily"])
+    with work_table(spark, "readings_valid") as valid_path:
+        parse_readings(raw).write.parquet(valid_path)
+        valid = spark.read.parquet(valid_path)
+        summary = report_valid(valid).first()
+        kept = valid.where(F.col("temp").between(F.lit(summary["p5"]), F.lit(summary["p95"])))
+        write_csv(kept.select("id", "room_id", "noted_date", "temp", "in_out"), outputs["iot_temp_clean"])
+        write_csv(daily_means(kept).select("noted_date", "avg_temp", "cnt").orderBy("noted_date"),
+                  outputs["iot_temp_daily"])
     day_back = read_csv_text(spark, outputs["iot_temp_daily"]).select(
         F.col("noted_date").cast("date").alias("noted_date"),
         F.col("avg_temp").cast("double").alias("avg_temp"), F.col("cnt").cast("long").alias("cnt"))

@@ -19,7 +19,7 @@ from typing import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marthouse.session import new_run_id
+from marthouse.session import new_run_id, work_path
 
 MARKER = "_PUBLISHED"
 
@@ -101,3 +101,19 @@ def new_run(spark: SparkSession, root: str, run_id: str | None = None) -> Iterat
         run.discard()
         raise
     run.publish()
+
+
+@contextmanager
+def work_table(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder below the shared folder for a job's intermediate table.
+
+    The job writes and reads it inside the ``with`` block (cutting the
+    lineage of a long plan); the folder, made here, is removed afterwards.
+    """
+    path = work_path(spark, "work", f"{name}-{new_run_id()}")
+    try:
+        yield path
+    finally:
+        fs, p = _fs(spark, path)
+        if fs.exists(p):
+            fs.delete(p, True)
