@@ -11,6 +11,8 @@ them together.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,12 +137,14 @@ def replicate(spark: SparkSession, collections: dict[str, DataFrame], target_roo
     ``load_audit``. Returns the row count of each written table, read back
     from the run.
     """
+    frames = {}
+    for table, (source, normalize) in RELATIONAL_TABLES.items():
+        out = normalize(collections[source])
+        if table in CHILD_IDS:
+            out = out.withColumn("id", child_id(*CHILD_IDS[table]))
+        frames[table] = out
     with new_run(spark, target_root) as run:
-        for table, (source, normalize) in RELATIONAL_TABLES.items():
-            out = normalize(collections[source])
-            if table in CHILD_IDS:
-                out = out.withColumn("id", child_id(*CHILD_IDS[table]))
-            run.write(table, out)
+        run.write_many(frames)
         parents = [run.read(t).select(F.lit(RELATIONAL_TABLES[t][0]).alias("collection"))
                    for t in RELATIONAL_TABLES if t in PARENT_TABLES]
         stacked = parents[0]
@@ -171,11 +175,13 @@ def export_collections_job(spark: SparkSession, collections: dict[str, DataFrame
     Equality is tested on a SHA-256 digest of each document's canonical JSON
     with a left-semi join, so only digests are shuffled.
     """
+    paths = {name: f"{export_root.rstrip('/')}/{name}" for name in collections}
+    with ThreadPoolExecutor(max_workers=len(paths) or 1) as pool:
+        for f in [pool.submit(write_json_collection, df, paths[name]) for name, df in collections.items()]:
+            f.result()
     audits = []
     for name, df in collections.items():
-        path = f"{export_root.rstrip('/')}/{name}"
-        write_json_collection(df, path)
-        back = read_json_documents(spark, path, COLLECTIONS[name])
+        back = read_json_documents(spark, paths[name], COLLECTIONS[name])
         digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256).alias("d")
         src = df.select(digest).distinct()
         got = back.select(digest)

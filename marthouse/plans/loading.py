@@ -52,8 +52,7 @@ def _publish_mart(spark: SparkSession, target_root: str, mart: DataFrame) -> Dat
     with new_run(spark, target_root) as run:
         run.write(MART, mart.select(*DAILY_MART.fieldNames()))
         written = run.read(MART)
-        run.write(HOTTEST, hottest_days(written, nulls_first=True))
-        run.write(COLDEST, coldest_days(written))
+        run.write_many({HOTTEST: hottest_days(written, nulls_first=True), COLDEST: coldest_days(written)})
     return run.read(MART)
 
 

@@ -115,8 +115,9 @@ def build_marts_job(spark: SparkSession, replica_root: str, marts_root: str) ->
     actions = read_published(spark, replica_root, "session_actions")
     tickets = read_published(spark, replica_root, "support_tickets")
     with new_run(spark, marts_root) as run:
-        run.write("user_activity_mart", activity_mart(session_stats_from_tables(sessions, pages, actions)))
-        run.write("support_efficiency_mart", efficiency_mart(tickets))
+        run.write_many({
+            "user_activity_mart": activity_mart(session_stats_from_tables(sessions, pages, actions)),
+            "support_efficiency_mart": efficiency_mart(tickets)})
     parts = [run.read(m).select(F.lit(m).alias("mart_name"))
              for m in ("user_activity_mart", "support_efficiency_mart")]
     return parts[0].unionByName(parts[1]).groupBy("mart_name").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -14,6 +14,7 @@ the tables); prune them with the storage's own retention rules.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Iterator
 
@@ -77,6 +78,23 @@ class Run:
         writer.parquet(self.table_path(name))
         self.tables.append(name)
 
+    def write_many(self, frames: dict[str, DataFrame], parallel: int = 4) -> None:
+        """Write independent tables as concurrent Spark jobs.
+
+        Each table is its own job; running them side by side keeps the
+        cluster busy when single tables are small. The first failure is
+        raised after the others finish, and the run is then discarded.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = [pool.submit(self._write_one, name, df) for name, df in frames.items()]
+            errors = [f.exception() for f in futures if f.exception() is not None]
+        self.tables.extend(frames)
+        if errors:
+            raise errors[0]
+
+    def _write_one(self, name: str, df: DataFrame) -> None:
+        df.write.mode("errorifexists").parquet(self.table_path(name))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.table_path(name))
 
