@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marthouse.functions.parsing import parse_day_first_timestamp, parse_decimal_text
@@ -119,3 +121,34 @@ def test_profile_job_reports_three_views(spark, odd, scratch):
     assert prof.summary.first()["n_rows"] == raw.count()
     assert prof.preview.count() == 10
     assert sum(r["n"] for r in prof.categories.collect()) == raw.count()
+
+
+def test_top_days_ties_nulls_and_short_input(spark):
+    from marthouse.operators.ranking import coldest_days, hottest_days
+    from marthouse.sources.schemas import DAILY
+    d = dt.date
+    rows = [(d(2024, 1, 1), 30.0, 1), (d(2024, 1, 2), 34.0, 1), (d(2024, 1, 3), 34.0, 1),
+            (d(2024, 1, 4), 20.0, 1), (d(2024, 1, 5), 25.0, 1), (d(2024, 1, 6), 25.0, 1),
+            (d(2024, 1, 7), None, 1)]
+    daily = spark.createDataFrame(rows, DAILY)
+    hot = [r.noted_date.day for r in hottest_days(daily).collect()]
+    assert hot == [2, 3, 1, 5, 6]
+    cold = [r.noted_date.day for r in coldest_days(daily).collect()]
+    assert cold == [4, 5, 6, 1, 2]
+    assert [r.noted_date.day for r in hottest_days(daily, nulls_first=True).collect()][0] == 7
+    three = spark.createDataFrame(rows[:3], DAILY)
+    assert hottest_days(three).count() == 3
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(-400, 1500), min_size=1, max_size=300))
+def test_trim_agrees_with_pandas(spark, tenths):
+    import pandas as pd
+    from marthouse.operators.cleaning import trim_percentiles
+    values = [t / 10 for t in tenths]
+    df = spark.createDataFrame([(v,) for v in values], "temp double")
+    got = sorted(r.temp for r in trim_percentiles(df, "temp").collect())
+    s = pd.Series(values)
+    lo, hi = s.quantile(0.05), s.quantile(0.95)
+    want = sorted(v for v in values if lo <= v <= hi)
+    assert got == want
