@@ -12,10 +12,30 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming state (deduplication, counts) lives off-heap and spills.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20, cores: int | None = None) -> dict[str, str]:
+    """Settings sized for jobs reading about ``input_bytes``.
+
+    Scan splits and shuffle partitions aim at ``partition_bytes`` each, so a
+    task's data fits in executor memory; adaptive execution then coalesces
+    small shuffle partitions and splits skewed ones. With ``cores`` the
+    shuffle is at least one partition per core.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes), cores or 0)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "marthouse",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a SparkSession with the settings the jobs assume.

@@ -61,3 +61,10 @@ def test_children_add_up_and_regroup_to_the_arrays(spark, arrays):
                      F.collect_list(F.struct("page_order", "page")).alias("items")).collect()}
     for i, a in enumerate(arrays):
         assert regrouped.get(f"s{i}", []) == (a or [])
+
+
+def test_scale_conf_sizes_partitions():
+    from marthouse.session import scale_conf
+    conf = scale_conf(100 << 40)
+    assert int(conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert scale_conf(1 << 20)["spark.sql.shuffle.partitions"] == "200"
