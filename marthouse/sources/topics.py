@@ -80,8 +80,14 @@ def read_all_topics(spark: SparkSession, source: TopicSource, pattern: str = ".*
 
 
 def stream_topics(spark: SparkSession, source: TopicSource, topic: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Records as a stream from the earliest offsets, one topic or all of them."""
+                  max_files_per_trigger: int | None = None,
+                  max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Records as a stream from the earliest offsets, one topic or all of them.
+
+    The per-trigger limits bound each micro-batch (files of a landed topic,
+    records of a Kafka topic), so a backlog is worked off in batches of a
+    known size instead of one huge first batch.
+    """
     if source.table is not None:
         reader = spark.readStream.schema(TOPIC_RECORD)
         if max_files_per_trigger:
@@ -94,6 +100,8 @@ def stream_topics(spark: SparkSession, source: TopicSource, topic: str | None =
             df = df.where(F.col("topic") == F.lit(topic))
         return df.select(*RECORD_COLUMNS)
     reader = spark.readStream.format("kafka").options(**kafka_options(spark)).option(
-        "startingOffsets", "earliest")
+        "startingOffsets", "earliest").option("failOnDataLoss", "true")
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     reader = reader.option("subscribe", topic) if topic else reader.option("subscribePattern", ".*")
     return reader.load().select(*RECORD_COLUMNS)
