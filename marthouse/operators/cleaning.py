@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marthouse.functions.parsing import parse_day_first_timestamp, parse_decimal_text
@@ -35,11 +35,19 @@ def temperature_bounds(valid: DataFrame, low: float = 0.05, high: float = 0.95,
     return approx_quantiles(valid, "temp", [low, high], names)
 
 
+def bounds_value(bounds: DataFrame) -> Column:
+    """The one-row bounds as a struct-valued scalar subquery.
+
+    It is computed once (Spark reuses identical subqueries) and its fields
+    compare like literals in every task; no join is needed.
+    """
+    return bounds.select(F.struct("p5", "p95")).scalar()
+
+
 def trim_to_bounds(valid: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Rows with ``p5 <= temp <= p95``; bounds are one row, joined by broadcast."""
-    return (valid.crossJoin(F.broadcast(bounds))
-            .where(F.col("temp").between(F.col("p5"), F.col("p95")))
-            .drop("p5", "p95"))
+    """Rows with ``p5 <= temp <= p95``; the bounds are one row."""
+    b = bounds_value(bounds)
+    return valid.where(F.col("temp").between(b.getField("p5"), b.getField("p95")))
 
 
 def daily_means(kept: DataFrame) -> DataFrame:
@@ -62,7 +70,7 @@ def trim_percentiles(df: DataFrame, col: str = "temp", low: float = 0.05, high:
 
     Rows are dropped, not clipped; NULLs in ``col`` are dropped.
     """
-    q = (exact_quantiles(df, col, [low, high], ["_lo", "_hi"]) if exact
-         else approx_quantiles(df, col, [low, high], ["_lo", "_hi"]))
-    return (df.crossJoin(F.broadcast(q)).where(F.col(col).between(F.col("_lo"), F.col("_hi")))
-            .drop("_lo", "_hi"))
+    q = (exact_quantiles(df, col, [low, high], ["p5", "p95"]) if exact
+         else approx_quantiles(df, col, [low, high], ["p5", "p95"]))
+    b = bounds_value(q)
+    return df.where(F.col(col).between(b.getField("p5"), b.getField("p95")))

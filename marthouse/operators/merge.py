@@ -30,22 +30,20 @@ def check_unique(df: DataFrame, keys: list[str], what: str) -> DataFrame:
     """Pass rows through, failing the job if a key is NULL or repeated.
 
     Repeats are found with a map-side combined count per key, reduced to a
-    single row (the number of repeated keys) that is broadcast back, so no
-    key's rows are ever gathered in one task. The checks are folded into the
+    single number (the number of repeated keys) read as a scalar subquery,
+    so no key's rows are ever gathered in one task. The checks are folded into the
     first key column, so they run wherever that column is read (the
     optimizer would prune a separate check column).
     """
     repeated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-                .agg(F.count(F.lit(1)).alias("_repeated")))
+                .agg(F.count(F.lit(1))).scalar())
     bad_null = F.lit(False)
     for k in keys:
         bad_null = bad_null | F.col(k).isNull()
     first = keys[0]
     checked = F.when(bad_null, F.raise_error(F.lit(f"{what}: NULL key"))).when(
-        F.col("_repeated") > 0, F.raise_error(F.lit(f"{what}: repeated key"))).otherwise(F.col(first))
-    # `repeated` is one row, so broadcasting it is safe at any size.
-    return (df.crossJoin(F.broadcast(repeated)).withColumn(first, checked)
-            .select(*df.columns))
+        repeated > 0, F.raise_error(F.lit(f"{what}: repeated key"))).otherwise(F.col(first))
+    return df.withColumn(first, checked)
 
 
 def ntz_literal(value: datetime) -> Column:

@@ -12,7 +12,8 @@ A global ``Window.orderBy`` would put every row in one partition. Instead:
 * otherwise the key axis is cut into ranges at approximate quantiles of the
   key, each range is ordered on its own (ranges are hash partitioned, so
   they spread over tasks), and each range is offset by the totals of the
-  ranges before it. Range totals are one row per range and broadcast.
+  ranges before it. Range totals are one row per range and broadcast; the
+  cut points (at most ``ranges`` numbers) become literals of the plan.
 
 Rows with equal keys always fall in the same range, so tie-breaking inside
 a range gives the same order as a global sort.
@@ -50,12 +51,12 @@ def running_total(df: DataFrame, key: str, weight: str | None = None, tiebreak:
             F.sum("_w").over(everything.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
             .alias("upto"))
     cuts = [i / ranges for i in range(1, ranges)]
-    bounds = df.agg(F.percentile_approx(F.col(key).cast("double"), cuts, 10 * ranges).alias("_b"))
-    # bounds is one row; broadcasting it is safe whatever the data size.
-    ranged = (df.crossJoin(F.broadcast(bounds))
-              .withColumn("_r", F.size(F.filter("_b", lambda x: x < F.col(key).cast("double"))))
-              .withColumn("_w", w)
-              .drop("_b"))
+    # The cut points are a summary of at most `ranges` numbers; they become
+    # literals of the range expression.
+    points = df.agg(F.percentile_approx(F.col(key).cast("double"), cuts, 10 * ranges)).first()[0] or []
+    bounds = F.array(*[F.lit(float(x)) for x in sorted(set(points))]) if points else F.array().cast("array<double>")
+    ranged = (df.withColumn("_r", F.size(F.filter(bounds, lambda x: x < F.col(key).cast("double"))))
+              .withColumn("_w", w))
     totals = (ranged.groupBy("_r").agg(F.sum("_w").alias("_rt"))
               .withColumn("_before", F.coalesce(F.sum("_rt").over(
                   Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

@@ -173,7 +173,8 @@ def export_collections_job(spark: SparkSession, collections: dict[str, DataFrame
     Per collection: documents read back, and how many read-back documents
     equal a source row field by field (a missing and a NULL array are equal).
     Equality is tested on a SHA-256 digest of each document's canonical JSON
-    with a left-semi join, so only digests are shuffled.
+    with a left join to the distinct source digests, so only digests are
+    shuffled.
     """
     paths = {name: f"{export_root.rstrip('/')}/{name}" for name in collections}
     with ThreadPoolExecutor(max_workers=len(paths) or 1) as pool:
@@ -185,9 +186,11 @@ def export_collections_job(spark: SparkSession, collections: dict[str, DataFrame
         digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256).alias("d")
         src = df.select(digest).distinct()
         got = back.select(digest)
-        audits.append(got.agg(F.count(F.lit(1)).alias("n_documents")).crossJoin(
-            got.join(src, "d", "left_semi").agg(F.count(F.lit(1)).alias("n_equal")))
-            .select(F.lit(name).alias("collection"), "n_documents", "n_equal"))
+        # src holds each digest once, so the left join keeps every read-back
+        # document exactly once and marks those equal to a source row.
+        matched = got.join(src.withColumn("m", F.lit(1)), "d", "left")
+        audits.append(matched.agg(F.count(F.lit(1)).alias("n_documents"), F.count("m").alias("n_equal"))
+                      .select(F.lit(name).alias("collection"), "n_documents", "n_equal"))
     out = audits[0]
     for a in audits[1:]:
         out = out.unionByName(a)

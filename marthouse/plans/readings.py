@@ -17,7 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marthouse.operators.cleaning import daily_means, parse_readings, temperature_bounds, trim_to_bounds
+from marthouse.operators.cleaning import (
+    bounds_value,
+    daily_means,
+    parse_readings,
+    temperature_bounds,
+    trim_to_bounds,
+)
 from marthouse.operators.profiling import shape_and_time_profile, value_counts
 from marthouse.operators.ranking import coldest_days as _coldest, first_rows, hottest_days as _hottest
 from marthouse.sinks.files import write_csv
@@ -53,13 +59,12 @@ def report(raw: DataFrame) -> DataFrame:
 
 def report_valid(valid: DataFrame) -> DataFrame:
     """The cleaning report over already parsed valid readings."""
-    bounds = temperature_bounds(valid)
-    counted = valid.crossJoin(F.broadcast(bounds)).agg(
-        F.first("p5", ignorenulls=True).alias("p5"),
-        F.first("p95", ignorenulls=True).alias("p95"),
+    b = bounds_value(temperature_bounds(valid))
+    return valid.agg(
+        F.first(b.getField("p5")).alias("p5"),
+        F.first(b.getField("p95")).alias("p95"),
         F.count(F.lit(1)).alias("rows_valid"),
-        F.count_if(F.col("temp").between(F.col("p5"), F.col("p95"))).alias("rows_kept"))
-    return counted.select("p5", "p95", "rows_valid", "rows_kept")
+        F.count_if(F.col("temp").between(b.getField("p5"), b.getField("p95"))).alias("rows_kept"))
 
 
 # ---------------------------------------------------------------- jobs

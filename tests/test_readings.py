@@ -152,3 +152,19 @@ def test_trim_agrees_with_pandas(spark, tenths):
     lo, hi = s.quantile(0.05), s.quantile(0.95)
     want = sorted(v for v in values if lo <= v <= hi)
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_approx_bounds_within_rank_error(spark, data_root, which):
+    import numpy as np
+    from marthouse.operators.cleaning import parse_readings
+    tables = f"{data_root}/{which}"
+    raw = spark.read.parquet(f"{tables}/temp_readings.parquet")
+    vals = np.sort([r.temp for r in parse_readings(raw).select("temp").collect()])
+    n = len(vals)
+    row = R.approx_temperature_bounds(spark, tables).first()
+    for p, got in [(0.05, row.p5), (0.95, row.p95)]:
+        exact_rank = p * (n - 1) + 1
+        lo = np.searchsorted(vals, got, "left") + 1
+        hi = np.searchsorted(vals, got, "right")
+        assert lo - 0.001 * n <= exact_rank <= hi + 0.001 * n
