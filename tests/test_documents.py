@@ -184,3 +184,29 @@ def test_replication_audit_and_child_ids(spark, odd, scratch):
     assert audit == {t: spark.read.parquet(f"{odd}/{t}.parquet").count() for t in D.REQUIRED}
     pages = read_published(spark, f"{scratch}/rep", "session_pages")
     assert pages.select("id").distinct().count() == pages.count()
+
+
+def _write_lines(path, lines):
+    import os
+    os.makedirs(path, exist_ok=True)
+    with open(f"{path}/part-0.json", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+
+
+def test_exports_with_truncated_or_incomplete_documents_fail(spark, odd, scratch):
+    D.export_collections_job(spark, D.read_collections(spark, odd), f"{scratch}/exp")
+    # Made-up session documents: one cut off mid-way.
+    _write_lines(f"{scratch}/bad/web_sessions", [
+        '{"session_id":"s1","user_id":"u1","start_time":"2024-01-01T00:00:00","end_time":"2024-01-01T00:10:00","device":"mobile"}',
+        '{"session_id":"s2","user_id":"u2","start_time":"2024-01-'])
+    for name in ["site_events", "ticket_docs", "recommendation_docs", "review_docs"]:
+        _write_lines(f"{scratch}/bad/{name}", [])
+    with pytest.raises(Exception):
+        D.replicate_from_exports(spark, f"{scratch}/bad", f"{scratch}/rep").collect()
+    # A document without a required key.
+    _write_lines(f"{scratch}/bad/web_sessions", [
+        '{"session_id":"s1","start_time":"2024-01-01T00:00:00","end_time":"2024-01-01T00:10:00","device":"mobile"}'])
+    with pytest.raises(Exception, match="required field is NULL"):
+        D.replicate_from_exports(spark, f"{scratch}/bad", f"{scratch}/rep").collect()
+    from marthouse.sinks.publish import published_runs
+    assert published_runs(spark, f"{scratch}/rep") == []
