@@ -168,3 +168,13 @@ def test_approx_bounds_within_rank_error(spark, data_root, which):
         lo = np.searchsorted(vals, got, "left") + 1
         hi = np.searchsorted(vals, got, "right")
         assert lo - 0.001 * n <= exact_rank <= hi + 0.001 * n
+
+
+def test_report_without_valid_rows(spark):
+    from marthouse.sources.schemas import RAW_READINGS
+    # Made-up raw rows, none of them valid.
+    raw = spark.createDataFrame([("r1", "room", "bad", "30", "In"), ("r2", "room", "1-1-2024 1:1", "30", "in"),
+                                 ("r3", "room", "1-1-2024 1:1", "NaN", "In")], RAW_READINGS)
+    row = R.report(raw).first()
+    assert tuple(row) == (None, None, 0, 0)
+    assert R.daily(raw).count() == 0
