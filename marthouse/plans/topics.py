@@ -20,7 +20,7 @@ from marthouse.session import new_run_id, work_path
 from marthouse.sinks.publish import latest_run, new_run
 from marthouse.sinks.topics import write_topic
 from marthouse.sources.files import read_table, table_path
-from marthouse.sources.topics import TopicSource, read_topic
+from marthouse.sources.topics import TopicSource, read_topic, starting_offsets_json
 
 DEFAULT_TOPIC = "test-topic"
 EVENTS_TOPIC = "site-events"
@@ -84,20 +84,26 @@ def consume_from_offsets(spark: SparkSession, topic: str, source: TopicSource,
     this one stopped. Returns the records read.
     """
     prev = latest_run(spark, offsets_root)
-    records = read_topic(spark, topic, source)
-    if prev is not None:
-        stored = spark.read.parquet(f"{prev}/offsets")
-        # One row per partition of the topic: bounded by the partition count.
-        records = (records.join(F.broadcast(stored), "partition", "left")
-                   .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
-                   .drop("next_offset"))
+    stored = spark.read.parquet(f"{prev}/offsets") if prev is not None else None
+    if source.table is None:
+        # Kafka seeks each partition itself; the stored map has one entry per
+        # partition of the topic, so it is small enough to pass as an option.
+        start = ({int(r.partition): int(r.next_offset) for r in stored.collect()} if stored is not None else {})
+        records = read_topic(spark, topic, source,
+                             starting_offsets_json(topic, start) if start else "earliest")
+    else:
+        records = read_topic(spark, topic, source)
+        if stored is not None:
+            # One row per partition of the topic: bounded by the partition count.
+            records = (records.join(F.broadcast(stored), "partition", "left")
+                       .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
+                       .drop("next_offset"))
     with new_run(spark, offsets_root) as run:
         run.write("records", records.select("partition", "offset", decode_utf8("value").alias("message")))
         read = run.read("records").groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-        if prev is not None:
-            old = spark.read.parquet(f"{prev}/offsets")
-            read = old.join(read, "partition", "full_outer").select(
-                "partition", F.coalesce(read["next_offset"], old["next_offset"]).alias("next_offset"))
+        if stored is not None:
+            read = stored.join(read, "partition", "full_outer").select(
+                "partition", F.coalesce(read["next_offset"], stored["next_offset"]).alias("next_offset"))
         run.write("offsets", read)
     return run.read("records")
 
