@@ -118,3 +118,16 @@ def test_pets_malformed_json_fails(spark, scratch):
         fh.write('{"envelope_id": "e1", "pets": [{"name": "a"')
     with pytest.raises(Exception):
         pets.json_to_flat_job(spark, src, f"{scratch}/flat").collect()
+
+
+def test_snapshot_reader_picks_latest_or_all(spark, sf001, scratch):
+    snaps = spark.read.parquet(f"{sf001}/payroll_snapshots.parquet")
+    keys = sorted(r[0] for r in snaps.select("object_key").distinct().collect())
+    for i, k in enumerate(keys):
+        write_csv(snaps.where(F.col("object_key") == k).select(*P.FIELDS).coalesce(1),
+                  f"{scratch}/bucket/obj{i}", header=False)
+    latest = P.employee_report_job(spark, f"{scratch}/bucket/*", "latest").first()
+    by_key = {r.object_key: r for r in P.salary_report_by_snapshot(spark, sf001).collect()}
+    assert tuple(latest) == tuple(by_key[keys[-1]])[1:]
+    everything = P.employee_report_job(spark, f"{scratch}/bucket/*", "all").first()
+    assert everything.employees == snaps.count()
