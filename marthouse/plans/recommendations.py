@@ -78,12 +78,27 @@ def _join_ranks(wanted: DataFrame, ranking: DataFrame, head: int) -> DataFrame:
             .unionByName(wanted.where(F.col("rank") > head).join(rest, "rank")))
 
 
+def _ranks_of_reviewed(pairs: DataFrame, ranking: DataFrame, head: int, salt: int) -> DataFrame:
+    """Attach each reviewed product's rank.
+
+    Reviews pile up on popular products, so the product key is skewed. A
+    ranking of at most ``head`` products (counted on the checkpoint) is
+    broadcast; a larger one is joined with the product key salted: each
+    pair takes one of ``salt`` sub-keys and each ranking row is copied to
+    all of them, so a hot product is spread over ``salt`` tasks.
+    """
+    ranks = ranking.select("product_id", "rank")
+    if ranks.count() <= head:
+        return pairs.join(F.broadcast(ranks), "product_id").select("user_id", "rank")
+    salted = pairs.withColumn("_salt", F.pmod(F.xxhash64("user_id"), F.lit(salt)).cast("int"))
+    copies = ranks.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+    return salted.join(copies, ["product_id", "_salt"]).select("user_id", "rank")
+
+
 def top_unreviewed(users: DataFrame, ratings: DataFrame, ranking: DataFrame, k: int = TOP_K,
-                   block: int = 4096, head: int = 100_000) -> DataFrame:
+                   block: int = 4096, head: int = 100_000, salt: int = 32) -> DataFrame:
     """``user_id, rank, product_id`` for each user's k best-ranked unreviewed products."""
-    reviewed = (ratings.select("user_id", "product_id").distinct()
-                .join(ranking.select("product_id", "rank"), "product_id")
-                .select("user_id", "rank"))
+    reviewed = _ranks_of_reviewed(ratings.select("user_id", "product_id").distinct(), ranking, head, salt)
     positioned = _positions_among_reviewed(reviewed, block).withColumn(
         "free_before", F.col("rank") - F.col("j"))
     shifts = positioned.groupBy("user_id").agg(

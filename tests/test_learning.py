@@ -61,5 +61,5 @@ def test_block_and_head_splits_give_the_same_picks(spark, odd):
     users = reviews.select("user_id").distinct()
     ranking = REC.product_ranking(ratings)
     base = sorted(tuple(r) for r in REC.top_unreviewed(users, ratings, ranking).collect())
-    tiny = sorted(tuple(r) for r in REC.top_unreviewed(users, ratings, ranking, block=2, head=2).collect())
+    tiny = sorted(tuple(r) for r in REC.top_unreviewed(users, ratings, ranking, block=2, head=2, salt=3).collect())
     assert base == tiny
