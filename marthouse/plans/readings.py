@@ -7,7 +7,7 @@ valid when it is indoor (``out_in`` exactly ``In``), its time parses as
 outside the global 5th-95th percentile band are dropped, and the rest are
 averaged per day. In Spark this is one lazy plan with two scans of the
 readings: one feeds the percentile aggregation, the other the rows, and the
-one-row bounds are broadcast to the second.
+one-row bounds reach the second as a scalar subquery.
 """
 
 from __future__ import annotations
