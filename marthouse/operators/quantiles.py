@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from marthouse.operators.ordering import RANGES, SINGLE_TASK_LIMIT, running_total
 
 
-
 def _positions(n: Column, p: float) -> tuple[Column, Column]:
     pos = F.lit(float(p)) * (n - 1).cast("double")
     lo = F.floor(pos).cast("long")
