@@ -27,9 +27,9 @@ CSV_DIALECT = {
 CSV_READ = {**CSV_DIALECT, "nullValue": "\u0000"}
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Location of a named Parquet table inside a folder of tables."""
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+def table_path(tables_dir, name: str) -> str:
+    """Location of a named Parquet table inside a folder of tables (a path or URI)."""
+    return f"{str(tables_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
