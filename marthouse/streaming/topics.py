@@ -15,9 +15,11 @@ Runs use ``availableNow`` triggers: they process everything present, in
 bounded micro-batches, and stop. The same code runs continuously with a
 processing-time trigger.
 
-Late events are kept: the state is not evicted by a watermark, so it grows
-with the number of distinct keys (event ids, or hour/type/id triples).
-Use the RocksDB state store provider for large key counts.
+Late events are kept: the state of the exact jobs is not evicted by a
+watermark, so it grows with the number of distinct keys (event ids, or
+hour/type/id triples); use the RocksDB state store provider for large key
+counts. ``dedup_events_bounded`` trades the exact tie rule for state bounded
+by a re-send horizon.
 """
 
 from __future__ import annotations
@@ -73,6 +75,32 @@ def dedup_events(spark: SparkSession, source: TopicSource, folder: str,
     return read_dedup_result(spark, folder)
 
 
+def dedup_events_bounded(spark: SparkSession, source: TopicSource, table: str, checkpoint: str,
+                         resend_horizon: str = "1 day",
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """One row per site-event id with state bounded by a re-send horizon.
+
+    Copies of an event appended within ``resend_horizon`` (of append time)
+    after the first one seen are dropped, and an id's state is evicted once
+    the watermark passes that horizon, so state stays proportional to the
+    events of one horizon instead of all events ever seen. The first copy
+    seen is kept (not necessarily the smallest partition/offset among
+    copies in the same micro-batch); use ``dedup_events`` for that exact
+    rule. Rows are appended to ``table`` exactly once.
+    """
+    # Watermarks need a zoned timestamp; the append time is one instant either way.
+    events = (parse_events(stream_topics(spark, source, EVENTS_TOPIC, max_files_per_trigger)).where("parsed")
+              .withColumn("append_ts", F.col("timestamp").cast("timestamp"))
+              .withWatermark("append_ts", resend_horizon)
+              .dropDuplicatesWithinWatermark(["event_id"])
+              .select("event_id", "event_time", "event_type", "page"))
+    q = (events.writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", checkpoint).option("path", table)
+         .trigger(availableNow=True).start())
+    _run(q)
+    return spark.read.parquet(table)
+
+
 def read_dedup_result(spark: SparkSession, folder: str) -> DataFrame:
     """The deduplicated events from the table of updates."""
     upd = spark.read.parquet(f"{folder}/updates")

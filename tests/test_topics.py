@@ -168,3 +168,12 @@ def test_event_parsing_rules(spark):
     assert got[0].event_time == dt.datetime(2024, 5, 1, 10, 0, 0, 123456) and got[0].page == "/a"
     assert got[1].event_type == "Click" and got[1].page is None
     assert got[7].event_time is None and got[7].event_id == "e5"
+
+
+def test_bounded_dedup_keeps_one_row_per_event(spark, odd, scratch):
+    source = TopicSource(table=table_path(odd, "topic_messages"))
+    out = S.dedup_events_bounded(spark, source, f"{scratch}/t", f"{scratch}/c", resend_horizon="30 days")
+    exact = ST.stream_dedup_events(spark, odd)
+    assert out.count() == out.select("event_id").distinct().count() == exact.count()
+    again = S.dedup_events_bounded(spark, source, f"{scratch}/t", f"{scratch}/c", resend_horizon="30 days")
+    assert again.count() == exact.count()
