@@ -14,6 +14,9 @@ Jobs:
     replicate EXPORT_ROOT REPLICA_ROOT        document exports -> ten published tables
     build-marts REPLICA_ROOT MARTS_ROOT       rebuild both marts from the replica
     consume TOPIC [--table PATH] [--show N]   show a topic's messages, untruncated
+    stream-ingest SINK_TABLE CHECKPOINT [--table PATH]   all topics -> table, exactly once
+    stream-dedup FOLDER [--table PATH]        site events deduplicated by event id
+    stream-hourly FOLDER [--table PATH]       distinct site events per hour and type
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from pyspark.sql import SparkSession
 from marthouse.plans import documents, loading, marts, payroll, pets, readings, topics
 from marthouse.session import build_session
 from marthouse.sources.topics import TopicSource
+from marthouse.streaming import topics as streaming
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -62,6 +66,14 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("topic")
     s.add_argument("--table", default=None, help="Parquet copy of the topic instead of Kafka")
     s.add_argument("--show", type=int, default=20, help="messages to display")
+    s = sub.add_parser("stream-ingest")
+    s.add_argument("sink_table")
+    s.add_argument("checkpoint")
+    s.add_argument("--table", default=None, help="Parquet copy of the topics instead of Kafka")
+    for name in ("stream-dedup", "stream-hourly"):
+        s = sub.add_parser(name)
+        s.add_argument("folder", help="checkpoint and result folder of the job")
+        s.add_argument("--table", default=None, help="Parquet copy of the topics instead of Kafka")
     return p
 
 
@@ -93,6 +105,14 @@ def run(spark: SparkSession, argv: list[str]) -> None:
         marts.build_marts_job(spark, args.replica_root, args.marts_root).show(truncate=False)
     elif args.job == "consume":
         topics.consume_job(spark, args.topic, TopicSource(table=args.table)).show(args.show, truncate=False)
+    elif args.job == "stream-ingest":
+        out = streaming.ingest_topics(spark, TopicSource(table=args.table), args.sink_table, args.checkpoint)
+        print("records", out.count())
+    elif args.job == "stream-dedup":
+        print("events", streaming.dedup_events(spark, TopicSource(table=args.table), args.folder).count())
+    elif args.job == "stream-hourly":
+        streaming.hourly_event_counts(spark, TopicSource(table=args.table), args.folder).orderBy(
+            "window_start", "event_type").show(truncate=False)
 
 
 def main(argv: list[str] | None = None) -> None:

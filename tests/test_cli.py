@@ -19,3 +19,9 @@ def test_transform_then_reload(spark, odd, scratch, capsys):
 def test_consume_shows_messages(spark, odd, capsys):
     run(spark, ["consume", "test-topic", "--table", f"{odd}/topic_messages.parquet", "--show", "5"])
     assert "message" in capsys.readouterr().out
+
+
+def test_stream_ingest_command(spark, odd, scratch, capsys):
+    run(spark, ["stream-ingest", f"{scratch}/t", f"{scratch}/c", "--table", f"{odd}/topic_messages.parquet"])
+    n = spark.read.parquet(f"{odd}/topic_messages.parquet").count()
+    assert f"records {n}" in capsys.readouterr().out
