@@ -50,7 +50,7 @@ def moderation_pipeline(num_features: int = 1 << 14, reg: float = 0.01) -> Pipel
         VectorAssembler(inputCols=["tfidf", "flag_vec", "rating_d", "log_length", "has_link", "has_markup"],
                         outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                           elasticNetParam=0.0, maxIter=20),
+                           elasticNetParam=0.0, maxIter=15),
     ])
 
 
