@@ -156,6 +156,30 @@ def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_marts_job(spark, replica, work_path(spark, "marts"))
 
 
+def device_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions, users, mean minutes and page/action totals per device kind.
+
+    Device text is normalized (outer spaces removed, lower case), so
+    ``Mobile`` and ``mobile `` count as one kind. Users are counted exactly;
+    the distinct count is combined per (device, user) before the final
+    count, so a hot user does not load one task.
+    """
+    s = _sessions(spark, tables_dir).select(
+        F.lower(F.trim("device")).alias("device"), "user_id",
+        micros_between("start_time", "end_time").alias("micros"),
+        array_size("pages_visited").alias("n_pages"), array_size("actions").alias("n_actions"))
+    agg = s.groupBy("device").agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.count_distinct("user_id").alias("n_users"),
+        _exact_sum(F.col("micros")).alias("_m"),
+        F.sum("n_pages").cast("long").alias("total_pages_visited"),
+        F.sum("n_actions").cast("long").alias("total_actions"))
+    return agg.select("device", "n_sessions", "n_users",
+                      (F.col("_m").cast("double") / (F.col("n_sessions").cast("double")
+                                                     * F.lit(float(MICROS_PER_MINUTE)))).alias("avg_session_minutes"),
+                      "total_pages_visited", "total_actions")
+
+
 def ticket_first_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticket: minutes from creation to the first message sent by support.
 
@@ -229,6 +253,14 @@ SELECT issue_type, status, count(ticket_id) AS tickets_count,
          / (CAST(count(*) AS DOUBLE) * CAST(3600000000 AS DOUBLE)) AS avg_resolution_hours
 FROM ticket_docs GROUP BY issue_type, status"""
 
+DEVICE_USAGE_SQL = """
+SELECT lower(trim(device)) AS device, count(*) AS n_sessions, count(DISTINCT user_id) AS n_users,
+       CAST(sum(CAST(date_diff('microsecond', start_time, end_time) AS HUGEINT)) AS DOUBLE)
+         / (CAST(count(*) AS DOUBLE) * CAST(60000000 AS DOUBLE)) AS avg_session_minutes,
+       CAST(sum(coalesce(len(pages_visited), 0)) AS BIGINT) AS total_pages_visited,
+       CAST(sum(coalesce(len(actions), 0)) AS BIGINT) AS total_actions
+FROM web_sessions GROUP BY 1"""
+
 TICKET_FIRST_RESPONSE_SQL = """
 SELECT ticket_id, issue_type, status,
        date_diff('microsecond', created_at,

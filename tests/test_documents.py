@@ -36,6 +36,7 @@ QUERIES = [
     (M.user_activity_session_weighted, M.USER_ACTIVITY_SESSION_WEIGHTED_SQL),
     (M.support_efficiency_mart, M.SUPPORT_EFFICIENCY_MART_SQL),
     (M.ticket_first_response, M.TICKET_FIRST_RESPONSE_SQL),
+    (M.device_usage, M.DEVICE_USAGE_SQL),
 ]
 
 
