@@ -9,6 +9,8 @@ not parse are quarantined with their coordinates and raw bytes.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ from marthouse.functions.time import MICROS_PER_MINUTE, micros_between
 from marthouse.operators.ranking import first_rows
 from marthouse.session import new_run_id, work_path
 from marthouse.sinks.publish import latest_run, new_run
-from marthouse.sinks.topics import write_topic
+from marthouse.sinks.topics import BATCH_HEADER, write_topic
 from marthouse.sources.files import read_table, table_path
-from marthouse.sources.topics import TopicSource, read_topic, starting_offsets_json
+from marthouse.sources.topics import TopicSource, kafka_options, read_topic, starting_offsets_json
 
 DEFAULT_TOPIC = "test-topic"
 EVENTS_TOPIC = "site-events"
@@ -113,8 +115,11 @@ def publish_events(spark: SparkSession, events: DataFrame, topic: str, folder: s
     """Publish event rows as JSON values keyed by event id; returns the batch read back.
 
     The value holds ``event_id``, ``timestamp`` (ISO text with microseconds),
-    ``event_type`` and ``page`` (JSON null when missing).
+    ``event_type`` and ``page`` (JSON null when missing). From Kafka the
+    batch is read back from the records appended since the write started,
+    picked by their batch header.
     """
+    started_ms = int(time.time() * 1000)
     payload = F.to_json(F.struct(
         F.col("event_id"),
         F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
@@ -122,8 +127,14 @@ def publish_events(spark: SparkSession, events: DataFrame, topic: str, folder: s
     write_topic(spark, events.select(F.col("event_id").cast("binary").alias("key"),
                                      payload.cast("binary").alias("value")),
                 topic, folder, batch_id)
-    back = spark.read.parquet(f"{folder.rstrip('/')}/batch={batch_id}") if folder else read_topic(
-        spark, topic, TopicSource())
+    if folder:
+        back = spark.read.parquet(f"{folder.rstrip('/')}/batch={batch_id}")
+    else:
+        back = (spark.read.format("kafka").options(**kafka_options(spark)).option("subscribe", topic)
+                .option("startingTimestamp", str(started_ms)).option("endingOffsets", "latest")
+                .option("includeHeaders", "true").load()
+                .where(F.exists("headers", lambda h: (h["key"] == F.lit(BATCH_HEADER))
+                                & (h["value"] == F.lit(batch_id).cast("binary")))))
     parsed = parse_events(back.withColumn("partition", F.lit(None).cast("int"))
                           .withColumn("offset", F.lit(None).cast("long")))
     return parsed.select(decode_utf8("key").alias("key_text"), *_event_columns())
