@@ -49,9 +49,10 @@ def flatten_struct(df: DataFrame, col: str, fields: list[str]) -> DataFrame:
 
 
 def array_size(c: Column | str) -> Column:
-    """Number of elements; 0 for a NULL array."""
+    """Number of elements; 0 for a NULL array (whatever ``size`` gives for NULL
+    under the session's ANSI and legacy settings)."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.size(col), F.lit(0)).cast("int")
+    return F.when(col.isNull(), F.lit(0)).otherwise(F.size(col)).cast("int")
 
 
 def child_id(parent_key: Column | str, position: Column | str, sep: str = "#") -> Column:
