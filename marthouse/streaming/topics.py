@@ -46,9 +46,13 @@ def _updates_writer(folder: str):
 
 
 def ingest_topics(spark: SparkSession, source: TopicSource, table: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append every topic's records, decoded, to ``table``; returns the table."""
-    records = stream_topics(spark, source, None, max_files_per_trigger).select(
+                  max_files_per_trigger: int | None = None,
+                  max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Append every topic's records, decoded, to ``table``; returns the table.
+
+    The per-trigger limits bound each micro-batch when a backlog is read.
+    """
+    records = stream_topics(spark, source, None, max_files_per_trigger, max_offsets_per_trigger).select(
         "topic", "partition", "offset", F.col("timestamp").alias("append_time"),
         decode_utf8("key").alias("key_text"), decode_utf8("value").alias("message"))
     q = (records.writeStream.format("parquet").outputMode("append")
