@@ -90,6 +90,8 @@ def consume_from_offsets(spark: SparkSession, topic: str, source: TopicSource,
     if source.table is None:
         # Kafka seeks each partition itself; the stored map has one entry per
         # partition of the topic, so it is small enough to pass as an option.
+        # Partitions added to the topic after the last run must be added to
+        # the stored map with offset -2 (earliest) before the next run.
         start = ({int(r.partition): int(r.next_offset) for r in stored.collect()} if stored is not None else {})
         records = read_topic(spark, topic, source,
                              starting_offsets_json(topic, start) if start else "earliest")

@@ -45,7 +45,11 @@ def kafka_options(spark: SparkSession) -> dict[str, str]:
 
 
 def starting_offsets_json(topic: str, next_offsets: dict[int, int]) -> str:
-    """Kafka ``startingOffsets`` for a topic; partitions not listed start earliest."""
+    """Kafka ``startingOffsets`` for a topic from a partition -> next offset map.
+
+    Kafka's batch source wants every partition of the topic listed; give a
+    partition that has never been read the offset -2 (earliest).
+    """
     return json.dumps({topic: {str(p): int(o) for p, o in sorted(next_offsets.items())}})
 
 
