@@ -86,3 +86,14 @@ def test_message_round_trip(spark, scratch):
     landed.write.parquet(f"{scratch}/landed")
     msgs = T.consume_job(spark, "test-topic", TopicSource(table=f"{scratch}/landed")).collect()
     assert sorted(r.message for r in msgs) == got
+
+
+def test_read_collection_by_format(spark, odd, scratch):
+    from marthouse.sources.files import read_collection
+    from marthouse.sources.schemas import SITE_EVENTS
+    from marthouse.sinks.files import write_json_collection
+    events = spark.read.parquet(f"{odd}/site_events.parquet")
+    write_json_collection(events, f"{scratch}/events")
+    as_json = read_collection(spark, f"{scratch}/events", SITE_EVENTS)
+    as_parquet = read_collection(spark, f"{odd}/site_events.parquet", SITE_EVENTS, fmt="parquet")
+    assert normalize(tuple(r) for r in as_json.collect()) == normalize(tuple(r) for r in as_parquet.collect())
