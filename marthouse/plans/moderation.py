@@ -64,6 +64,15 @@ def train(reviews: DataFrame) -> PipelineModel:
     return moderation_pipeline().fit(labelled(reviews))
 
 
+def save_model(model: PipelineModel, path: str) -> None:
+    """Store a fitted model (every stage, IDF weights and coefficients included)."""
+    model.write().save(path)
+
+
+def load_model(path: str) -> PipelineModel:
+    return PipelineModel.load(path)
+
+
 def score(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     """Decision and rejection probability for each review."""
     scored = model.transform(review_features(reviews))

@@ -63,3 +63,14 @@ def test_block_and_head_splits_give_the_same_picks(spark, odd):
     base = sorted(tuple(r) for r in REC.top_unreviewed(users, ratings, ranking).collect())
     tiny = sorted(tuple(r) for r in REC.top_unreviewed(users, ratings, ranking, block=2, head=2, salt=3).collect())
     assert base == tiny
+
+
+def test_saved_model_scores_the_same(spark, sf001, scratch):
+    reviews = spark.read.parquet(f"{sf001}/review_docs.parquet")
+    model = MOD.train(reviews)
+    MOD.save_model(model, f"{scratch}/model")
+    pending = reviews.where("moderation_status = 'pending'")
+    a = sorted((r.review_id, r.predicted_status) for r in MOD.score(model, pending).collect())
+    b = sorted((r.review_id, r.predicted_status) for r in
+               MOD.score(MOD.load_model(f"{scratch}/model"), pending).collect())
+    assert a == b
