@@ -26,6 +26,7 @@ from marthouse.operators.cleaning import (
 )
 from marthouse.operators.profiling import shape_and_time_profile, value_counts
 from marthouse.operators.ranking import coldest_days as _coldest, first_rows, hottest_days as _hottest
+from marthouse.functions.parsing import parse_day_first_timestamp, parse_decimal_text
 from marthouse.sinks.files import write_csv
 from marthouse.sinks.publish import work_table
 from marthouse.sources.files import read_csv_text, read_table
@@ -170,6 +171,27 @@ def room_daily_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("_s").cast("double") / F.col("cnt").cast("double")).alias("avg_temp"), "cnt"))
 
 
+def reading_quality_by_room(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per room: raw rows and why rows fail cleaning, to find faulty sensors.
+
+    ``n_rows`` counts raw rows; ``n_indoor`` rows whose category is exactly
+    ``In``; ``n_bad_time`` rows whose time is NULL or does not parse;
+    ``n_bad_temp`` rows whose temperature is not a finite decimal; ``n_valid``
+    indoor rows with both a time and a temperature. One pass, combined
+    map-side, so a room with a large share of rows does not load one task.
+    """
+    raw = _raw(spark, tables_dir)
+    ts = parse_day_first_timestamp("noted_date")
+    temp = parse_decimal_text("temp")
+    indoor = F.col("out_in") == F.lit("In")
+    return raw.groupBy("room_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(indoor).alias("n_indoor"),
+        F.count_if(ts.isNull()).alias("n_bad_time"),
+        F.count_if(temp.isNull()).alias("n_bad_temp"),
+        F.count_if(indoor & ts.isNotNull() & temp.isNotNull()).alias("n_valid"))
+
+
 def approx_temperature_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based 5th and 95th percentiles of valid readings (rank error 0.01%)."""
     return temperature_bounds(parse_readings(_raw(spark, tables_dir)), exact=False)
@@ -252,6 +274,21 @@ ROOM_DAILY_TEMPERATURE_SQL = "WITH" + VALID_READINGS_SQL + """
 SELECT room_id, noted_date, CAST(SUM(temp_dec) AS DOUBLE) / COUNT(*) AS avg_temp, COUNT(*) AS cnt
 FROM kept GROUP BY room_id, noted_date"""
 
+READING_QUALITY_BY_ROOM_SQL = r"""
+WITH p AS (
+  SELECT room_id, out_in,
+         CASE WHEN regexp_full_match(noted_date, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4} [0-9]{1,2}:[0-9]{1,2}')
+              THEN try_strptime(noted_date, '%d-%m-%Y %H:%M') END AS ts,
+         CASE WHEN regexp_full_match(temp, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(temp AS DOUBLE) END AS t
+  FROM temp_readings
+)
+SELECT room_id, count(*) AS n_rows,
+       count(*) FILTER (WHERE out_in = 'In') AS n_indoor,
+       count(*) FILTER (WHERE ts IS NULL) AS n_bad_time,
+       count(*) FILTER (WHERE t IS NULL) AS n_bad_temp,
+       count(*) FILTER (WHERE out_in = 'In' AND ts IS NOT NULL AND t IS NOT NULL) AS n_valid
+FROM p GROUP BY room_id"""
+
 PROFILE_RAW_READINGS_SQL = r"""
 WITH parsed AS (
   SELECT CASE WHEN regexp_full_match(noted_date, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4} [0-9]{1,2}:[0-9]{1,2}')

@@ -21,6 +21,7 @@ QUERIES = [
     (R.profile_raw_readings, R.PROFILE_RAW_READINGS_SQL),
     (R.reading_category_counts, R.READING_CATEGORY_COUNTS_SQL),
     (R.room_daily_temperature, R.ROOM_DAILY_TEMPERATURE_SQL),
+    (R.reading_quality_by_room, R.READING_QUALITY_BY_ROOM_SQL),
 ]
 
 
