@@ -14,6 +14,8 @@ Jobs:
     replicate EXPORT_ROOT REPLICA_ROOT        document exports -> ten published tables
     build-marts REPLICA_ROOT MARTS_ROOT       rebuild both marts from the replica
     consume TOPIC [--table PATH] [--show N]   show a topic's messages, untruncated
+    publish-messages TOPIC N [--folder PATH]  produce "message 0" ... "message N-1"
+    export-collections TABLES_DIR EXPORT_ROOT write the five collections as JSON and audit them
     stream-ingest SINK_TABLE CHECKPOINT [--table PATH]   all topics -> table, exactly once
     stream-dedup FOLDER [--table PATH]        site events deduplicated by event id
     stream-hourly FOLDER [--table PATH]       distinct site events per hour and type
@@ -66,6 +68,13 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("topic")
     s.add_argument("--table", default=None, help="Parquet copy of the topic instead of Kafka")
     s.add_argument("--show", type=int, default=20, help="messages to display")
+    s = sub.add_parser("publish-messages")
+    s.add_argument("topic")
+    s.add_argument("n", type=int)
+    s.add_argument("--folder", default=None, help="Parquet topic folder instead of Kafka")
+    s = sub.add_parser("export-collections")
+    s.add_argument("tables_dir")
+    s.add_argument("export_root")
     s = sub.add_parser("stream-ingest")
     s.add_argument("sink_table")
     s.add_argument("checkpoint")
@@ -105,6 +114,12 @@ def run(spark: SparkSession, argv: list[str]) -> None:
         marts.build_marts_job(spark, args.replica_root, args.marts_root).show(truncate=False)
     elif args.job == "consume":
         topics.consume_job(spark, args.topic, TopicSource(table=args.table)).show(args.show, truncate=False)
+    elif args.job == "publish-messages":
+        topics.publish_messages(spark, topics.messages(spark, args.n), args.topic, args.folder)
+        print("published", args.n)
+    elif args.job == "export-collections":
+        documents.export_collections_job(spark, documents.read_collections(spark, args.tables_dir),
+                                         args.export_root).show(truncate=False)
     elif args.job == "stream-ingest":
         out = streaming.ingest_topics(spark, TopicSource(table=args.table), args.sink_table, args.checkpoint)
         print("records", out.count())

@@ -25,3 +25,10 @@ def test_stream_ingest_command(spark, odd, scratch, capsys):
     run(spark, ["stream-ingest", f"{scratch}/t", f"{scratch}/c", "--table", f"{odd}/topic_messages.parquet"])
     n = spark.read.parquet(f"{odd}/topic_messages.parquet").count()
     assert f"records {n}" in capsys.readouterr().out
+
+
+def test_publish_and_export_commands(spark, odd, scratch, capsys):
+    run(spark, ["publish-messages", "test-topic", "10", "--folder", f"{scratch}/topic"])
+    assert spark.read.parquet(f"{scratch}/topic").count() == 10
+    run(spark, ["export-collections", odd, f"{scratch}/exports"])
+    assert "web_sessions" in capsys.readouterr().out
