@@ -31,9 +31,9 @@ def check_unique(df: DataFrame, keys: list[str], what: str) -> DataFrame:
 
     Repeats are found with a map-side combined count per key, reduced to a
     single number (the number of repeated keys) read as a scalar subquery,
-    so no key's rows are ever gathered in one task. The checks are folded into the
-    first key column, so they run wherever that column is read (the
-    optimizer would prune a separate check column).
+    so no key's rows are ever gathered in one task. The checks are folded
+    into the first key column, so they run wherever that column is read
+    (the optimizer would prune a separate check column).
     """
     repeated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
                 .agg(F.count(F.lit(1))).scalar())
