@@ -158,28 +158,34 @@ def replicate(spark: SparkSession, collections: dict[str, DataFrame], target_roo
     return stacked.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def replicate_from_exports(spark: SparkSession, export_root: str, target_root: str) -> DataFrame:
-    """Replication job over JSON Lines exports of the collections, read with
-    their declared nested schemas (malformed documents stop the job)."""
-    collections = {name: read_json_documents(spark, f"{export_root.rstrip('/')}/{name}", schema)
+def replicate_from_exports(spark: SparkSession, export_dir: str, target_root: str) -> DataFrame:
+    """Replication job over JSON Lines exports of the collections
+    (``<export_dir>/<collection>``), read with their declared nested schemas;
+    malformed documents stop the job. For exports made by
+    ``export_collections_job`` pass ``latest_run(spark, export_root)``."""
+    collections = {name: read_json_documents(spark, f"{export_dir.rstrip('/')}/{name}", schema)
                    for name, schema in COLLECTIONS.items()}
     return replicate(spark, collections, target_root)
 
 
 def export_collections_job(spark: SparkSession, collections: dict[str, DataFrame],
                            export_root: str) -> DataFrame:
-    """Replace each collection's export with nested JSON documents and audit it.
+    """Export each collection as nested JSON documents and audit the read-back.
 
+    The collections are written into a new run folder under ``export_root``
+    and published together, so the new export replaces the earlier ones for
+    every reader while nothing is deleted (each collection starts empty).
     Per collection: documents read back, and how many read-back documents
     equal a source row field by field (a missing and a NULL array are equal).
     Equality is tested on a SHA-256 digest of each document's canonical JSON
     with a left join to the distinct source digests, so only digests are
     shuffled.
     """
-    paths = {name: f"{export_root.rstrip('/')}/{name}" for name in collections}
-    with ThreadPoolExecutor(max_workers=len(paths) or 1) as pool:
-        for f in [pool.submit(write_json_collection, df, paths[name]) for name, df in collections.items()]:
-            f.result()
+    with new_run(spark, export_root) as run:
+        paths = {name: run.table_path(name) for name in collections}
+        with ThreadPoolExecutor(max_workers=len(paths) or 1) as pool:
+            for f in [pool.submit(write_json_collection, df, paths[name]) for name, df in collections.items()]:
+                f.result()
     audits = []
     for name, df in collections.items():
         back = read_json_documents(spark, paths[name], COLLECTIONS[name])

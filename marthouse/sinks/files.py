@@ -14,7 +14,7 @@ CSV_WRITE = {
 }
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists",
               empty_as_blank: bool = False) -> None:
     """CSV in the column order of ``df``; commas, quotes, line breaks and outer
     spaces are quoted so they survive a round trip; NULL is an empty field
@@ -22,8 +22,8 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
     is an empty field too (as spreadsheet exports write it), so it reads
     back as NULL.
 
-    ``overwrite`` replaces the folder; do not point it at a folder the same
-    plan reads (materialize first).
+    By default an existing folder is an error: outputs go to a new folder
+    per run, and nothing already there is replaced.
     """
     (df.write.mode(mode).options(**CSV_WRITE)
      .option("emptyValue", "" if empty_as_blank else '""')
@@ -31,12 +31,12 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
 
 
 def write_json_collection(df: DataFrame, path: str) -> None:
-    """Replace a collection folder with one JSON document per row.
+    """Write a new collection folder with one JSON document per row.
 
     Arrays and structs are kept nested; times are written with microseconds.
-    A NULL field is left out of its document.
+    A NULL field is left out of its document. The folder must not exist.
     """
-    (df.write.mode("overwrite")
+    (df.write.mode("errorifexists")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .option("ignoreNullFields", "true")
      .json(path))

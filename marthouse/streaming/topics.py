@@ -40,6 +40,9 @@ def _run(query) -> None:
 
 
 def _updates_writer(folder: str):
+    """Write each micro-batch to its own folder. A batch replayed after a
+    restart rewrites only the folder that this job made for that batch id,
+    which is what makes the table of updates exactly-once."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
     return write

@@ -120,8 +120,9 @@ def test_replication_from_json_exports(spark, odd, scratch):
              D.export_collections_job(spark, D.read_collections(spark, odd), f"{scratch}/exp").collect()}
     want = {r[0]: (r[1], r[2]) for r in duck_rows(odd, D.EXPORT_COLLECTIONS_SQL)}
     assert audit == want
+    from marthouse.sinks.publish import latest_run
     counts = {r.table_name: r.n_rows for r in
-              D.replicate_from_exports(spark, f"{scratch}/exp", f"{scratch}/rep").collect()}
+              D.replicate_from_exports(spark, latest_run(spark, f"{scratch}/exp"), f"{scratch}/rep").collect()}
     assert counts == {r[0]: r[1] for r in duck_rows(odd, D.REPLICATE_COLLECTIONS_SQL)}
 
 
