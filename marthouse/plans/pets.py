@@ -35,7 +35,7 @@ def json_to_flat_job(spark: SparkSession, src: str, dst: str) -> DataFrame:
     Envelopes are read with the declared schema in FAILFAST mode, so a
     malformed file stops the job instead of giving no rows. Empty text is
     written as an empty field; ``favFoods`` is never NULL, so an empty field
-    there reads back as the empty string.
+    there reads back as the empty string. ``dst`` must not exist yet.
     """
     flat = flatten_records(read_json_documents(spark, src, PET_ENVELOPE, multi_line=True))
     write_csv(flat.select(*OUTPUT_COLUMNS), dst, empty_as_blank=True)

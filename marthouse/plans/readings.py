@@ -88,7 +88,8 @@ def transform_readings_job(spark: SparkSession, raw_csv: str, out_dir: str) -> T
     valid rows are written as a Parquet work table in the shared folder, and
     the bounds, counts and outputs are computed from it (column-pruned
     scans instead of re-reading and re-parsing text). The work table is
-    removed when the job ends.
+    removed when the job ends. The four output folders must not exist yet:
+    each run writes to its own ``out_dir``.
     """
     raw = read_csv_text(spark, raw_csv, RAW_READINGS)
     outputs = {name: f"{out_dir.rstrip('/')}/{name}" for name in
