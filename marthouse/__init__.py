@@ -12,6 +12,8 @@ Layout:
                 upserts, quantiles, profiling, top-k)
     plans/      end-to-end jobs and the per-query entry points
     streaming/  Structured Streaming jobs over topics
+
+The batch jobs also run from the command line: ``python -m marthouse --help``.
 """
 
 __version__ = "0.1.0"
