@@ -131,7 +131,9 @@ def run(spark: SparkSession, argv: list[str]) -> None:
 
 
 def main(argv: list[str] | None = None) -> None:
-    run(build_session(), sys.argv[1:] if argv is None else argv)
+    argv = sys.argv[1:] if argv is None else argv
+    _parser().parse_args(argv)  # usage errors and --help exit before Spark starts
+    run(build_session(), argv)
 
 
 if __name__ == "__main__":
