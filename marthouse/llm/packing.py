@@ -62,23 +62,21 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
         return [np.array(e.ids, self.type).tobytes() for e in found]
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """As ``_ids``, but all words of letters as one text, which is cut where a token ends a word."""
-        letters = [w for w in words if w.isalpha()]
-        others = [w for w in words if not w.isalpha()]
-        found = np.frombuffer(self._ids([" ".join(letters)])[0], self.type)
-        ends = (np.flatnonzero(self.closes[found]) + 1) * self.type.itemsize
-        if len(ends) != len(letters):
-            return self._ids(words)
-        data, starts = found.tobytes(), [0, *ends[:-1].tolist()]
-        ids = dict(zip(letters, (data[a:b] for a, b in zip(starts, ends.tolist(), strict=False)), strict=True))
-        ids |= zip(others, self._ids(others), strict=True)
-        return [ids[w] for w in words]
-
     def _learn(self, words: set[str]) -> None:
         stems = {w: w[:-1] for w in words if w[-1:] in (".", ",") and w[:-1].isalpha()} if self.parts_stops else {}
-        new = list(({stems.get(w, w) for w in words} | ({".", ","} if stems else set())) - self.known.keys())
-        self.known.update(zip(new, self._word_ids(new), strict=True))
+        letters, others = [], []
+        for word in {stems.get(w, w) for w in words} | ({".", ","} if stems else set()):
+            if word not in self.known:
+                (letters if word.isalpha() else others).append(word)
+        # Words of letters are encoded as one text, which is cut where a token ends a word.
+        found = np.frombuffer(self._ids([" ".join(letters)])[0], self.type)
+        ends = ((np.flatnonzero(self.closes[found]) + 1) * self.type.itemsize).tolist()
+        if len(ends) == len(letters):
+            data = found.tobytes()
+            self.known.update(zip(letters, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+        else:
+            others += letters
+        self.known.update(zip(others, self._ids(others), strict=True))
         self.known.update((w, self.known[stem] + self.known[w[-1]]) for w, stem in stems.items())
 
     def encode(self, batch: list[str]) -> list[bytes]:
@@ -89,7 +87,7 @@ class Encoder:
         split = [t.replace("\n", " ").split(" ") for t in batch]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        if new := set().union(*split) - self.known.keys():
+        if new := {w for w in set().union(*split) if w not in self.known}:
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
