@@ -57,7 +57,7 @@ def daily_means(kept: DataFrame) -> DataFrame:
     how rows are split across partitions.
     """
     return (kept.groupBy("noted_date")
-            .agg(F.sum(F.col("temp_text").cast("decimal(38,6)")).alias("_s"),
+            .agg(F.sum(F.col("temp_text").cast("decimal(38,12)")).alias("_s"),
                  F.count(F.lit(1)).alias("cnt"))
             .select("noted_date",
                     (F.col("_s").cast("double") / F.col("cnt").cast("double")).alias("avg_temp"),

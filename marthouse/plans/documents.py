@@ -126,11 +126,15 @@ AUDIT_TABLE = "load_audit"
 
 # ---------------------------------------------------------------- jobs
 
+#: Times in the digests of the export audit, in full.
+MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def replicate(spark: SparkSession, collections: dict[str, DataFrame], target_root: str) -> DataFrame:
-    """Normalize the five collections into ten tables, all or nothing.
+    """Normalize the given collections into their tables (all five give ten), all or nothing.
 
     Every table goes into one new run folder under ``target_root``; the run
-    is published only after all ten are written, so a NULL required field
+    is published only after all are written, so a NULL required field
     anywhere leaves the previous set as the readable one. Documents read per
     collection are the row counts of the written parent tables (one row per
     document, counted from the Parquet footers), stored in the run as
@@ -138,7 +142,8 @@ def replicate(spark: SparkSession, collections: dict[str, DataFrame], target_roo
     from the run.
     """
     frames = {}
-    for table, (source, normalize) in RELATIONAL_TABLES.items():
+    tables = {t: parts for t, parts in RELATIONAL_TABLES.items() if parts[0] in collections}
+    for table, (source, normalize) in tables.items():
         out = normalize(collections[source])
         if table in CHILD_IDS:
             out = out.withColumn("id", child_id(*CHILD_IDS[table]))
@@ -146,12 +151,12 @@ def replicate(spark: SparkSession, collections: dict[str, DataFrame], target_roo
     with new_run(spark, target_root) as run:
         run.write_many(frames)
         parents = [run.read(t).select(F.lit(RELATIONAL_TABLES[t][0]).alias("collection"))
-                   for t in RELATIONAL_TABLES if t in PARENT_TABLES]
+                   for t in tables if t in PARENT_TABLES]
         stacked = parents[0]
         for p in parents[1:]:
             stacked = stacked.unionByName(p)
         run.write(AUDIT_TABLE, stacked.groupBy("collection").agg(F.count(F.lit(1)).alias("n_documents")))
-    counts = [run.read(t).select(F.lit(t).alias("table_name")) for t in RELATIONAL_TABLES]
+    counts = [run.read(t).select(F.lit(t).alias("table_name")) for t in tables]
     stacked = counts[0]
     for c in counts[1:]:
         stacked = stacked.unionByName(c)
@@ -189,7 +194,7 @@ def export_collections_job(spark: SparkSession, collections: dict[str, DataFrame
     audits = []
     for name, df in collections.items():
         back = read_json_documents(spark, paths[name], COLLECTIONS[name])
-        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256).alias("d")
+        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), MICROSECONDS), 256).alias("d")
         src = df.select(digest).distinct()
         got = back.select(digest)
         # src holds each digest once, so the left join keeps every read-back

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from marthouse.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, micros_between
 from marthouse.operators.nested import array_size
-from marthouse.plans.documents import replicate, read_collections
-from marthouse.sinks.publish import new_run, read_published
+from marthouse.plans.documents import replicate
+from marthouse.sinks.publish import latest_run, new_run
 from marthouse.session import work_path
 from marthouse.sources.files import read_table
 
@@ -74,25 +74,6 @@ def activity_mart(stats: DataFrame, weighting: str = "fanout") -> DataFrame:
         "total_pages_visited", "total_actions")
 
 
-def activity_mart_by_join(sessions: DataFrame, pages: DataFrame, actions: DataFrame) -> DataFrame:
-    """The activity mart in its literal form: sessions left-joined to both
-    child tables, then averaged over the joined rows.
-
-    It shuffles ``max(pages,1) * max(actions,1)`` rows per session and plans
-    an ``Expand`` for its three distinct counts; ``activity_mart`` computes
-    the same values from per-session counts. Kept to check that form.
-    """
-    s = sessions.select("session_id", "user_id", micros_between("start_time", "end_time").alias("micros"))
-    p = pages.select("session_id", F.col("page_order").alias("p_pos"))
-    a = actions.select("session_id", F.col("action_order").alias("a_pos"))
-    joined = s.join(p, "session_id", "left").join(a, "session_id", "left")
-    return joined.groupBy("user_id").agg(
-        F.count_distinct("session_id").alias("sessions_count"),
-        (F.avg("micros") / F.lit(float(MICROS_PER_MINUTE))).alias("avg_session_duration_minutes"),
-        F.count_distinct("session_id", "p_pos").alias("total_pages_visited"),
-        F.count_distinct("session_id", "a_pos").alias("total_actions"))
-
-
 def efficiency_mart(tickets: DataFrame) -> DataFrame:
     """Tickets and mean resolution hours per exact (issue_type, status)."""
     agg = tickets.groupBy("issue_type", "status").agg(
@@ -110,10 +91,11 @@ def build_marts_job(spark: SparkSession, replica_root: str, marts_root: str) ->
 
     Returns the row count of each mart, read back from the published run.
     """
-    sessions = read_published(spark, replica_root, "user_sessions")
-    pages = read_published(spark, replica_root, "session_pages")
-    actions = read_published(spark, replica_root, "session_actions")
-    tickets = read_published(spark, replica_root, "support_tickets")
+    replica = latest_run(spark, replica_root)  # one run, even if another is published meanwhile
+    if replica is None:
+        raise FileNotFoundError(f"no published run under {replica_root}")
+    sessions, pages, actions, tickets = (spark.read.parquet(f"{replica}/{t}") for t in (
+        "user_sessions", "session_pages", "session_actions", "support_tickets"))
     with new_run(spark, marts_root) as run:
         run.write_many({
             "user_activity_mart": activity_mart(session_stats_from_tables(sessions, pages, actions)),
@@ -150,9 +132,9 @@ def support_efficiency_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replicate the collections, then rebuild both marts from the replica."""
-    replica = work_path(spark, "replica")
-    replicate(spark, read_collections(spark, tables_dir), replica)
+    """Replicate sessions and tickets, then rebuild both marts from that replica."""
+    replica = work_path(spark, "marts_replica")
+    replicate(spark, {t: read_table(spark, tables_dir, t) for t in ("web_sessions", "ticket_docs")}, replica)
     return build_marts_job(spark, replica, work_path(spark, "marts"))
 
 
@@ -226,20 +208,6 @@ SELECT user_id, count(*) AS sessions_count,
        CAST(sum(p) AS BIGINT) AS total_pages_visited, CAST(sum(a) AS BIGINT) AS total_actions
 FROM s GROUP BY user_id"""
 
-# The mart as first defined: average over sessions left-joined to both child
-# tables. Used by the tests to check the pre-aggregated form.
-USER_ACTIVITY_MART_LITERAL_JOIN_SQL = """
-WITH pages AS (SELECT session_id, unnest(range(1, len(pages_visited) + 1)) AS pos FROM web_sessions),
-actions AS (SELECT session_id, unnest(range(1, len(actions) + 1)) AS pos FROM web_sessions)
-SELECT s.user_id, count(DISTINCT s.session_id) AS sessions_count,
-       avg(date_diff('microsecond', s.start_time, s.end_time) / CAST(60000000 AS DOUBLE)) AS avg_session_duration_minutes,
-       count(DISTINCT (p.session_id, p.pos)) FILTER (WHERE p.pos IS NOT NULL) AS total_pages_visited,
-       count(DISTINCT (a.session_id, a.pos)) FILTER (WHERE a.pos IS NOT NULL) AS total_actions
-FROM web_sessions s
-LEFT JOIN pages p ON s.session_id = p.session_id
-LEFT JOIN actions a ON s.session_id = a.session_id
-GROUP BY s.user_id"""
-
 USER_ACTIVITY_SESSION_WEIGHTED_SQL = _SESSION_STATS_SQL + """
 SELECT user_id, count(*) AS sessions_count,
        CAST(sum(CAST(us AS HUGEINT)) AS DOUBLE) / (CAST(count(*) AS DOUBLE) * CAST(60000000 AS DOUBLE))

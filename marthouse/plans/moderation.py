@@ -43,7 +43,7 @@ def review_features(reviews: DataFrame) -> DataFrame:
 
 def moderation_pipeline(num_features: int = 1 << 14, reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="clean_text", outputCol="tokens", pattern=r"\W+", toLowercase=True),
+        RegexTokenizer(inputCol="clean_text", outputCol="tokens", pattern=r"(?U)\W+", toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
         CountVectorizer(inputCol="flag_list", outputCol="flag_vec", binary=True),

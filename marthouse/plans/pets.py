@@ -39,7 +39,7 @@ def json_to_flat_job(spark: SparkSession, src: str, dst: str) -> DataFrame:
     """
     flat = flatten_records(read_json_documents(spark, src, PET_ENVELOPE, multi_line=True))
     write_csv(flat.select(*OUTPUT_COLUMNS), dst, empty_as_blank=True)
-    return read_csv_text(spark, dst).withColumn("favFoods", F.coalesce(F.col("favFoods"), F.lit("")))
+    return read_csv_text(spark, dst, multi_line=True).withColumn("favFoods", F.coalesce(F.col("favFoods"), F.lit("")))
 
 
 def flatten_pet_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -166,7 +166,7 @@ def room_daily_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     kept = clean(_raw(spark, tables_dir))
     return (kept.groupBy("room_id", "noted_date")
-            .agg(F.sum(F.col("temp_text").cast("decimal(38,6)")).alias("_s"),
+            .agg(F.sum(F.col("temp_text").cast("decimal(38,12)")).alias("_s"),
                  F.count(F.lit(1)).alias("cnt"))
             .select("room_id", "noted_date",
                     (F.col("_s").cast("double") / F.col("cnt").cast("double")).alias("avg_temp"), "cnt"))

@@ -36,20 +36,26 @@ def decoded(records: DataFrame) -> DataFrame:
 def parse_events(records: DataFrame) -> DataFrame:
     """Site-event records with their parsed fields and a ``parsed`` flag.
 
-    The value is parsed once into a VARIANT, so the JSON type of
-    ``event_id`` can be checked (a number or object is not an id) and every
-    field is extracted without a second parse. ``event_time`` is the
+    The value is parsed once into a VARIANT, so the JSON types of the fields
+    can be checked (a number or object is not text) and every field is
+    extracted without a second parse. The parser ignores what follows a
+    complete value, so the value is read as the first element of an array
+    whose second one is its own hash: any other text after it breaks that. ``event_time`` is the
     payload's ``yyyy-MM-ddTHH:mm:ss[.f]`` text as a time without zone, NULL
     when it does not match.
     """
     text = F.col("value").cast("string")
-    v = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
-    raw_id = F.try_variant_get(v, "$.event_id", "variant")
-    parsed = (F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-              & F.coalesce(F.schema_of_variant(raw_id) == F.lit("STRING"), F.lit(False)))
+    end = F.xxhash64(text)
+    v = F.try_parse_json(F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(","), end, F.lit("]"))))
+
+    def kind(path: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
     def field(name: str) -> Column:
-        return F.try_variant_get(v, f"$.{name}", "string")
+        return F.when(kind(f"$[0].{name}") == "STRING", F.try_variant_get(v, f"$[0].{name}", "string"))
+
+    parsed = F.coalesce(kind("$[0]").startswith("OBJECT") & (F.try_variant_get(v, "$[1]", "long") == end)
+                        & field("event_id").isNotNull(), F.lit(False))
 
     return records.select(
         *records.columns, parsed.alias("parsed"), field("event_id").alias("event_id"),

@@ -7,6 +7,8 @@ unquoted field is NULL.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,6 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "multiLine": "true",
 }
 
 # Reading: an unquoted empty field is NULL and a quoted one ("") is the empty
@@ -38,14 +39,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                  rename: dict[str, str] | None = None, infer: bool = False) -> DataFrame:
+                  rename: dict[str, str] | None = None, infer: bool = False,
+                  multi_line: bool = False) -> DataFrame:
     """Read a CSV with a header, every field as text; bad values stay for the parsers.
 
     With a schema of string fields the header is checked against nothing
     and columns bind by position, so ``out/in`` can arrive as ``out_in``.
     ``infer`` guesses column types instead (an extra pass over the file).
+    ``multi_line`` allows line breaks inside quoted fields; such a file cannot
+    be split, so leave it off for large exports without free text.
     """
-    reader = spark.read.options(**CSV_READ).option("header", "true")
+    reader = spark.read.options(**CSV_READ, multiLine=multi_line).option("header", "true")
     if infer and schema is None:
         reader = reader.option("inferSchema", "true")
     if schema is not None:
@@ -102,9 +106,12 @@ def read_collection(spark: SparkSession, location: str, schema: T.StructType,
 
 
 def read_headerless_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """Headerless UTF-8 CSV, positions named in order, every field as text."""
+    """Headerless UTF-8 CSV, positions named in order, every field as text.
+
+    Quoted fields may hold line breaks, as names in staff exports do.
+    """
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    return (spark.read.options(**CSV_READ).schema(schema).option("header", "false")
+    return (spark.read.options(**CSV_READ, multiLine=True).schema(schema).option("header", "false")
             .option("mode", "FAILFAST").csv(path))
 
 
@@ -119,17 +126,30 @@ def first_object(df: DataFrame, key: str = "object_key", which: str = "first") -
     return df.where(F.col(key) == chosen)
 
 
+def snapshot_objects(spark: SparkSession, prefix: str) -> list[str]:
+    """Paths of the snapshots right under ``prefix``, in the order of their names.
+
+    A snapshot is a file or a folder of part files. Only the prefix is listed.
+    """
+    jvm = spark.sparkContext._jvm
+    top = jvm.org.apache.hadoop.fs.Path(prefix)
+    found = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(top)
+    paths = {entry.getPath().getName(): entry.getPath().toString() for entry in found}
+    return [paths[name] for name in sorted(paths) if not name.startswith(("_", "."))]
+
+
 def read_snapshot_files(spark: SparkSession, prefix: str, names: list[str],
                         which: str = "first") -> DataFrame:
-    """Read one object of a snapshot prefix as headerless CSV.
+    """Read whole snapshots under a prefix as headerless CSV.
 
-    Objects are ordered by their path; ``first`` reads the smallest,
-    ``latest`` the largest, ``all`` every object. The path is kept as
+    ``first`` reads the snapshot whose name sorts first, ``latest`` the last,
+    ``all`` every one; others are not opened. The snapshot's path is kept as
     ``object_key``. The prefix may be any Hadoop file system URI
     (``s3a://`` needs only its jar and credentials in the Spark conf).
     """
-    df = read_headerless_csv(spark, prefix, names).withColumn(
-        "object_key", F.col("_metadata.file_path"))
-    if which == "all":
-        return df
-    return first_object(df, "object_key", "first" if which == "first" else "last")
+    found = snapshot_objects(spark, prefix)
+    if not found:
+        raise FileNotFoundError(f"no snapshot under {prefix}")
+    chosen = {"first": found[:1], "latest": found[-1:], "all": found}[which]
+    parts = [read_headerless_csv(spark, path, names).withColumn("object_key", F.lit(path)) for path in chosen]
+    return reduce(DataFrame.unionByName, parts)

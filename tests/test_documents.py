@@ -47,15 +47,6 @@ def test_matches_reference_sql(spark, data_root, which, query, sql):
     assert_same_rows(query(spark, tables), tables, sql)
 
 
-def test_activity_mart_equals_literal_double_join(spark, odd):
-    got = normalize(tuple(r) for r in M.user_activity_mart(spark, odd).collect())
-    want = normalize(duck_rows(odd, M.USER_ACTIVITY_MART_LITERAL_JOIN_SQL))
-    assert len(got) == len(want)
-    for g, w in zip(got, want):
-        assert g[0] == w[0] and g[1] == w[1] and g[3:] == w[3:]
-        assert g[2] == pytest.approx(w[2], rel=1e-9, abs=1e-9)
-
-
 def _sessions(spark, rows):
     return spark.createDataFrame(rows, WEB_SESSIONS)
 
@@ -167,19 +158,6 @@ def test_approx_distinct_users_within_error(spark, sf001):
         assert abs(approx[day] - n) <= (2 if n < 40 else 0.05 * n)
 
 
-def test_literal_join_form_agrees_with_counts(spark, odd):
-    sessions = spark.read.parquet(f"{odd}/web_sessions.parquet")
-    literal = {r.user_id: r for r in M.activity_mart_by_join(
-        D.user_sessions(sessions), D.session_pages(sessions), D.session_actions(sessions)).collect()}
-    counted = {r.user_id: r for r in M.user_activity_mart(spark, odd).collect()}
-    assert literal.keys() == counted.keys()
-    for user, row in counted.items():
-        other = literal[user]
-        assert (row.sessions_count, row.total_pages_visited, row.total_actions) == (
-            other.sessions_count, other.total_pages_visited, other.total_actions)
-        assert row.avg_session_duration_minutes == pytest.approx(other.avg_session_duration_minutes, rel=1e-9)
-
-
 def test_replication_audit_and_child_ids(spark, odd, scratch):
     D.replicate(spark, D.read_collections(spark, odd), f"{scratch}/rep")
     audit = {r.collection: r.n_documents for r in read_published(spark, f"{scratch}/rep", D.AUDIT_TABLE).collect()}

@@ -57,9 +57,13 @@ def test_report_reads_only_the_first_object(spark, sf001, scratch):
     snaps = spark.read.parquet(f"{sf001}/payroll_snapshots.parquet")
     keys = sorted(r[0] for r in snaps.select("object_key").distinct().collect())
     for i, k in enumerate(keys):
-        write_csv(snaps.where(F.col("object_key") == k).select(*P.FIELDS).coalesce(1),
+        write_csv(snaps.where(F.col("object_key") == k).select(*P.FIELDS).repartition(3),
                   f"{scratch}/bucket/obj{i}", header=False)
-    got = P.employee_report_job(spark, f"{scratch}/bucket/*", "first").collect()
+    # Made-up damage: a later snapshot that cannot be read must not matter.
+    os.makedirs(f"{scratch}/bucket/obj9")
+    with open(f"{scratch}/bucket/obj9/part-0.csv", "w") as fh:
+        fh.write("E1,only two fields\n")
+    got = P.employee_report_job(spark, f"{scratch}/bucket", "first").collect()
     want = duck_rows(sf001, P.EMPLOYEE_SALARY_REPORT_SQL)
     assert normalize(tuple(r) for r in got) == normalize(want)
 
@@ -95,20 +99,20 @@ def test_pets_json_to_csv_job(spark, scratch):
     os.makedirs(src)
     with open(f"{src}/feed.json", "w") as fh:
         json.dump({"envelope_id": "e1", "pets": [
-            {"name": " Purrsloud ", "species": "cat", "favFoods": ["<strong>tuna</strong>", "salmon, smoked"],
+            {"name": " Mint ", "species": "rabbit", "favFoods": ["<b>oats</b>", "carrot, grated"],
              "birthYear": 2016, "photo": "p1"},
-            {"name": "Barky", "species": "dog", "birthYear": 2014, "photo": "p2"}]}, fh, indent=2)
+            {"name": "Juno", "species": "goat", "birthYear": 2014, "photo": "p2"}]}, fh, indent=2)
     with open(f"{src}/empty.json", "w") as fh:
         json.dump({"envelope_id": "e2"}, fh)
     rows = pets.json_to_flat_job(spark, src, f"{scratch}/flat").collect()
     text = "".join(open(os.path.join(f"{scratch}/flat", f)).read()
                    for f in sorted(os.listdir(f"{scratch}/flat")) if f.endswith(".csv"))
     assert text.splitlines()[0] == "name,species,birthYear,photo,favFoods"
-    assert "Barky,dog,2014,p2,\n" in text
-    assert '"<strong>tuna</strong>, salmon, smoked"' in text
+    assert "Juno,goat,2014,p2,\n" in text
+    assert '"<b>oats</b>, carrot, grated"' in text
     assert sorted(tuple(r) for r in rows) == [
-        (" Purrsloud ", "cat", "2016", "p1", "<strong>tuna</strong>, salmon, smoked"),
-        ("Barky", "dog", "2014", "p2", "")]
+        (" Mint ", "rabbit", "2016", "p1", "<b>oats</b>, carrot, grated"),
+        ("Juno", "goat", "2014", "p2", "")]
 
 
 def test_pets_malformed_json_fails(spark, scratch):
@@ -124,10 +128,10 @@ def test_snapshot_reader_picks_latest_or_all(spark, sf001, scratch):
     snaps = spark.read.parquet(f"{sf001}/payroll_snapshots.parquet")
     keys = sorted(r[0] for r in snaps.select("object_key").distinct().collect())
     for i, k in enumerate(keys):
-        write_csv(snaps.where(F.col("object_key") == k).select(*P.FIELDS).coalesce(1),
+        write_csv(snaps.where(F.col("object_key") == k).select(*P.FIELDS).repartition(3),
                   f"{scratch}/bucket/obj{i}", header=False)
-    latest = P.employee_report_job(spark, f"{scratch}/bucket/*", "latest").first()
+    latest = P.employee_report_job(spark, f"{scratch}/bucket", "latest").first()
     by_key = {r.object_key: r for r in P.salary_report_by_snapshot(spark, sf001).collect()}
     assert tuple(latest) == tuple(by_key[keys[-1]])[1:]
-    everything = P.employee_report_job(spark, f"{scratch}/bucket/*", "all").first()
+    everything = P.employee_report_job(spark, f"{scratch}/bucket", "all").first()
     assert everything.employees == snaps.count()
