@@ -6,10 +6,9 @@ of that length are compared where they can be equal only:
 
 1. Each window has an anchor, its k-gram with the least hash, and windows with a common
    anchor form a context of up to two windows. Equal windows have equal anchors.
-2. Contexts whose anchor occurs once are dropped. The others are cut from the texts
-   and gathered by anchor; of equal contexts all but the first are repeats as a whole.
-3. The different contexts of an anchor are joined to a text, whose suffixes are
-   sorted. A breadth-first backward extension on its Burrows-Wheeler transform finds
+2. Contexts whose anchor occurs once are dropped. Of equal contexts, told by their hashes,
+   all but the first are repeats as a whole, so copies are settled without their texts.
+3. Where an anchor has different contexts, these are cut from the texts and joined to one, whose suffixes are sorted. A breadth-first backward extension on its Burrows-Wheeler transform finds
    common prefixes by increasing length and stops at ``MIN_BYTES``: suffixes not parted by then
    begin with equal windows, and all but the earliest of those are repeats.
 
@@ -35,6 +34,8 @@ GRAM = 32
 PIECE_BYTES = 1 << 22
 #: Bytes of contexts whose suffixes are sorted at a time, unless one anchor has more.
 SORT_BYTES = 1 << 20
+#: Stands for a missing id, which comes last.
+NO_ID = (1 << 63) - 1
 #: A byte that UTF-8 never has.
 END = 0xFF
 
@@ -48,8 +49,8 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def anchors(text: bytes, length: int = MIN_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Anchor hash, start and size of the contexts of a text, which together hold all windows."""
+def anchors(text: bytes, length: int = MIN_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Anchor hash, content hash, start and size of the contexts of a text, which together hold all windows."""
     for base in range(0, max(0, len(text) - length + 1), PIECE_BYTES):
         data = np.frombuffer(text, np.uint8)[base:base + PIECE_BYTES + length - 1]
         grams, done = mixed(data.astype(np.uint64) + np.uint64(1)), 1
@@ -59,12 +60,21 @@ def anchors(text: bytes, length: int = MIN_BYTES) -> Iterator[tuple[np.ndarray,
         at = (_least(placed, length - GRAM + 1) & np.uint64(0xFFFFFF)).astype(np.int64)
         first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
         last = np.concatenate((first[1:], [len(at)])) - 1
-        yield grams[at[first]].view(np.int64), first + base, last - first + length
+        end = last + length
+        content = (end - first).astype(np.uint64)
+        for part in range(-(-(2 * length - GRAM) // (2 * GRAM))):  # k-grams from both ends cover the longest context
+            for gram in (np.minimum(first + part * GRAM, end - GRAM), np.maximum(end - (part + 1) * GRAM, first)):
+                content = mixed(content * np.uint64(31) + grams[gram])
+        yield grams[at[first]].view(np.int64), content.view(np.int64), first + base, end - first
 
 
 def sorted_suffixes(text: np.ndarray, length: int) -> np.ndarray:
     """Starts of all suffixes, in the order of their first ``length`` bytes or more."""
-    rank, done = text.astype(np.int64) + 1, 1
+    padded = np.concatenate((text.astype(np.int64) + 1, np.zeros(5, np.int64)))
+    rank, done = np.zeros(len(text), np.int64), 6
+    for k in range(done):  # six bytes fit into one number
+        rank = rank * 257 + padded[k:k + len(text)]
+    rank = np.unique(rank, return_inverse=True)[1] + 1
     while True:
         following = np.concatenate((rank[done:], np.zeros(min(done, len(rank)), np.int64)))
         keys = rank * (int(rank.max()) + 1) + following
@@ -77,30 +87,26 @@ def sorted_suffixes(text: np.ndarray, length: int) -> np.ndarray:
 def shared_windows(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffix starts in order, and a number for each: equal where the first ``length`` bytes are equal.
 
-    ``found[i]`` tells that suffixes i - 1 and i differ within the bytes looked at so far. Each such border
-    moves, for every byte that stands before suffixes on both of its sides, to the border between the suffixes
-    that begin with this byte; their common prefix is one longer.
+    ``parted[i]`` tells that suffixes i - 1 and i differ within the bytes looked at so far. The transform leads
+    from each suffix to the one that begins a byte later. Neighbours with a common first byte are parted as
+    soon as there is a border between the suffixes that follow them; each round so extends all common
+    prefixes backward by a byte, and settles the pairs whose prefix ends there.
     """
     order = sorted_suffixes(text, length)
-    before = text[order - 1]
-    before[order == 0] = END
-    counts = np.bincount(text, minlength=256)
-    starts = np.cumsum(counts) - counts
-    places = {c: np.flatnonzero(before == c) for c in np.flatnonzero(counts)}
-    found = np.zeros(len(text) + 1, bool)
-    border = np.unique(starts[counts > 0])
-    found[border] = True
+    transform = text[order - 1]
+    following = np.argsort(transform, kind="stable").astype(np.int32)
+    begins = text[order]
+    parted = np.concatenate(([True], begins[1:] != begins[:-1]))
+    pairs = np.flatnonzero(~parted)
+    low, high = following[pairs - 1], following[pairs]
     for _ in range(1, length):
-        new = []
-        for c, place in places.items():
-            rank = np.searchsorted(place, border)
-            moved = starts[c] + rank[(rank > 0) & (rank < len(place))]
-            new.append(np.unique(moved[~found[moved]]))
-            found[new[-1]] = True
-        border = np.sort(np.concatenate(new))
-        if not len(border):
+        borders = np.cumsum(parted, dtype=np.int32)
+        split = borders[high] > borders[low]
+        if not split.any():
             break
-    return order, np.cumsum(found[:-1])
+        parted[pairs[split]] = True
+        pairs, low, high = pairs[~split], low[~split], high[~split]
+    return order, np.cumsum(parted)
 
 
 def later_windows(contexts: list[tuple], length: int) -> Iterator[tuple[int, int, int]]:
@@ -136,8 +142,8 @@ def later_windows(contexts: list[tuple], length: int) -> Iterator[tuple[int, int
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[int, int, int, int]]:
-    """Id, version, start and end of repeated strings, from contexts sorted by anchor, bytes and place."""
-    held, group, size, last = [], [], 0, None
+    """Id, version, start and end of repeated strings, from different contexts sorted by anchor."""
+    held, size, last = [], 0, None
 
     def flush():
         for i, first, final in later_windows(held, length) if held else ():
@@ -146,21 +152,12 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[i
 
     for batch in slices(batches, 4096):
         for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if last and row[:2] == last[:2]:
-                yield row[2], row[3], row[4], row[4] + len(row[1])
-                continue
-            if last and row[0] != last[0]:
-                if len(group) > 1:
-                    held += group
-                    size += sum(len(c[1]) for c in group)
-                group = []
-                if size >= SORT_BYTES:
-                    yield from flush()
-                    held, size = [], 0
-            group.append(row)
-            last = row
-    if len(group) > 1:
-        held += group
+            if size >= SORT_BYTES and row[0] != last:
+                yield from flush()
+                held, size = [], 0
+            held.append(row)
+            size += len(row[1])
+            last = row[0]
     yield from flush()
 
 
@@ -178,17 +175,17 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 8192) -> Iter
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MIN_BYTES) -> DataFrame:
     """Per document: ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that remain."""
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
-    rows = docs.select(F.coalesce(docs[id_col].cast("long"), F.lit((1 << 63) - 1)).alias("key"), F.xxhash64(text).alias("version"),
-                       text.cast("binary").alias("text"), docs[id_col].alias("id"))
+    rows = docs.select(F.coalesce(docs[id_col].cast("long"), F.lit(NO_ID)).alias("key"), F.xxhash64(text).alias("version"),
+                       text.cast("binary").alias("text"))
 
     def find(batches):
         for batch in slices(batches, 64):
             for key, version, body in zip(*(batch.column(c).to_pylist() for c in ("key", "version", "text")), strict=True):
-                for hashes, starts, sizes in anchors(body, length):
+                for hashes, contents, starts, sizes in anchors(body, length):
                     n = len(hashes)
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(n, key)), pa.array(np.full(n, version)),
-                                                      pa.array(starts), pa.array(sizes.astype(np.int32))],
-                                                     names=["anchor", "key", "version", "start", "size"])
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(contents), pa.array(np.full(n, key)),
+                                                      pa.array(np.full(n, version)), pa.array(starts), pa.array(sizes.astype(np.int32))],
+                                                     names=["anchor", "content", "key", "version", "start", "size"])
 
     def cut(batches):
         def contexts():
@@ -215,20 +212,28 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                             at = s["start"]
                         removed += max(0, s["end"] - at)
                         at = max(at, s["end"])
-                    yield key, len(body), removed, runs, b"".join([*kept, body[at:]])
+                    yield None if key == NO_ID else key, len(body), removed, runs, b"".join([*kept, body[at:]])
 
         yield from _batches(results(), pa.schema([("id", pa.int64()), *[(c, pa.int64()) for c in ("n_bytes", "n_removed", "n_spans")],
                                                   ("kept", pa.binary())]), 256)
 
-    light = rows.select("key", "version", "text").mapInArrow(find, "anchor long, key long, version long, start long, size int")
-    common = (light.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1").groupBy("key", "version")
-              .agg(F.collect_set(F.struct("anchor", "start", "size")).alias("found")))
-    placed = (rows.dropDuplicates(["key", "version"]).join(common, ["key", "version"]).select("key", "version", "text", "found")
+    found = rows.mapInArrow(find, "anchor long, content long, key long, version long, start long, size int").repartition("anchor")
+    place = F.struct("key", "version", "start")
+    together = Window.partitionBy("anchor").orderBy("content", "key", "version", "start")
+    compared = found.select(
+        "*", F.lag("content").over(together).alias("before"),
+        F.first(place).over(Window.partitionBy("anchor", "content").orderBy("key", "version", "start")).alias("origin"))
+    copies = compared.where(place != F.col("origin")).select("key", "version", "start", (F.col("start") + F.col("size")).alias("end"))
+    firsts = compared.where(F.col("before").isNull() | (F.col("before") != F.col("content")))
+    several = F.count("*").over(Window.partitionBy("anchor")) > 1
+    edges = (firsts.select("anchor", "key", "version", "start", "size", several.alias("several")).where("several")
+             .groupBy("key", "version").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("found")))
+    placed = (rows.join(edges, ["key", "version"]).select("key", "version", "text", "found")
               .mapInArrow(cut, "anchor long, context binary, key long, version long, start long")
-              .repartition("anchor").sortWithinPartitions("anchor", "context", "key", "version", "start"))
-    spans = (placed.mapInArrow(repeats, "key long, version long, start long, end long").groupBy("key", "version")
-             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return (rows.join(spans, ["key", "version"], "left").select(F.col("id").cast("long"), "text", "spans")
+              .repartition("anchor").sortWithinPartitions("anchor"))
+    spans = (placed.mapInArrow(repeats, "key long, version long, start long, end long").unionByName(copies)
+             .groupBy("key", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    return (rows.join(spans, ["key", "version"], "left").select("key", "text", "spans")
             .mapInArrow(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col))
 
 
