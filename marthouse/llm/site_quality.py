@@ -63,12 +63,14 @@ def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
 _MARKS = {i: " " for i in range(128) if not chr(i).isalnum()}
 #: Words with many endings are also known by their first bytes.
 PREFIXES = (None, 4, 5)
+#: Words are known by hashes of so many bits, so that the driver counts them in a fixed space.
+BITS = 22
 
 
 def vocabulary(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words and word beginnings of each text, regardless of case, with the text's number first."""
+    """Short hashes of the words and word beginnings of each text, regardless of case, with the text's number first."""
     plain = [t.lower().translate(_MARKS) for t in batch]
-    each = [(np.repeat(np.arange(len(batch)), counts), mixed(hashes + np.uint64(prefix or 0)))
+    each = [(np.repeat(np.arange(len(batch)), counts), (mixed(hashes + np.uint64(prefix or 0)) >> np.uint64(64 - BITS)).astype(np.uint32))
             for prefix in PREFIXES for hashes, counts in [word_hashes(plain, prefix)]]
     return np.concatenate([o for o, _ in each]), np.concatenate([h for _, h in each])
 
@@ -79,19 +81,18 @@ class Model:
     def __init__(self, measures: np.ndarray, words: list[np.ndarray], poor: np.ndarray, toxic: np.ndarray):
         self.center, self.scale = (measures.mean(0), measures.std(0) + 1e-6) if len(poor) else (0.0, 1.0)
         self.poor = logistic(self._scaled(measures), poor) if 0 < poor.sum() < len(poor) else None
-        self.words, self.toxic = np.zeros(0, np.uint64), None
+        self.words, self.toxic = np.zeros(0, np.uint32), None
         if 0 < toxic.sum() < len(toxic):
             owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-            found, where = np.unique(np.concatenate(words), return_inverse=True)
-            of_toxic = toxic[owner]
-            bad = np.bincount(where, of_toxic, len(found))
-            good = np.bincount(where, minlength=len(found)) - bad
+            every = np.concatenate(words)
+            bad = np.bincount(every, toxic[owner], 1 << BITS)
+            good = np.bincount(every, minlength=1 << BITS) - bad
             n, m = toxic.sum(), len(toxic) - toxic.sum()
             rate = (bad + good) / (n + m)
             apart = (bad / n - good / m) / np.sqrt(rate * (1 - rate) * (1 / n + 1 / m) + 1e-12)
             best = np.argsort(-apart)[:MAX_WORDS]
-            self.words = np.sort(found[best[(apart[best] > MIN_DEVIATIONS) & (bad[best] >= MIN_TOXIC)]])
-            self.toxic = logistic(self._present(owner, np.concatenate(words), len(words)), toxic, ridge=0.02)
+            self.words = np.sort(best[(apart[best] > MIN_DEVIATIONS) & (bad[best] >= MIN_TOXIC)]).astype(np.uint32)
+            self.toxic = logistic(self._present(owner, every, len(words)), toxic, ridge=0.02)
 
     def _scaled(self, measures):
         return np.clip((measures - self.center) / self.scale, -10, 10)
@@ -113,11 +114,11 @@ class Model:
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
     """Fit both models on the labelled documents (``quality`` and ``toxic`` are 0 or 1)."""
-    chosen = (labels.where(F.col(id_col).isNotNull())
+    chosen = (labels.where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(MAX_LABELLED)
               .select(F.col(id_col).alias("_id"), (F.coalesce("quality", F.lit(1)) == 0).alias("poor"),
-                      (F.coalesce("toxic", F.lit(0)) == 1).alias("toxic"))
-              .join(docs.select(docs[id_col].alias("_id"), docs[text_col].cast("string").alias("text")), "_id")
-              .orderBy(F.xxhash64("_id"), "_id").limit(MAX_LABELLED).select("text", "poor", "toxic"))
+                      (F.coalesce("toxic", F.lit(0)) == 1).alias("toxic")))
+    sample = docs.select(docs[id_col].alias("_id"), docs[text_col].cast("string").alias("text")).join(
+        F.broadcast(chosen), "_id").select("text", "poor", "toxic")  # at most MAX_LABELLED rows
 
     def measure(batches):
         for batch in slices(batches):
@@ -128,9 +129,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
             yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary()), pa.array(words, pa.binary()),
                                               batch.column("poor"), batch.column("toxic")], names=["form", "words", "poor", "toxic"])
 
-    table = chosen.mapInArrow(measure, "form binary, words binary, poor boolean, toxic boolean").toArrow()
+    table = sample.mapInArrow(measure, "form binary, words binary, poor boolean, toxic boolean").toArrow()
     measures = np.frombuffer(b"".join(table["form"].to_pylist()), float).reshape(table.num_rows, len(_KINDS) + 4)
-    return Model(measures, [np.frombuffer(w, np.uint64) for w in table["words"].to_pylist()],
+    return Model(measures, [np.frombuffer(w, np.uint32) for w in table["words"].to_pylist()],
                  np.array(table["poor"].to_pylist(), float), np.array(table["toxic"].to_pylist(), float))
 
 
