@@ -81,18 +81,21 @@ class Model:
     def __init__(self, measures: np.ndarray, words: list[np.ndarray], poor: np.ndarray, toxic: np.ndarray):
         self.center, self.scale = (measures.mean(0), measures.std(0) + 1e-6) if len(poor) else (0.0, 1.0)
         self.poor = logistic(self._scaled(measures), poor) if 0 < poor.sum() < len(poor) else None
-        self.words, self.toxic = np.zeros(0, np.uint32), None
+        self.words, self.toxic = np.zeros(0, np.int64), None
         if 0 < toxic.sum() < len(toxic):
-            owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-            every = np.concatenate(words)
-            bad = np.bincount(every, toxic[owner], 1 << BITS)
-            good = np.bincount(every, minlength=1 << BITS) - bad
             n, m = toxic.sum(), len(toxic) - toxic.sum()
+            bad = np.bincount(np.concatenate([w for w, t in zip(words, toxic, strict=True) if t]), minlength=1 << BITS)
+            self.words = np.flatnonzero(bad >= MIN_TOXIC)  # candidates; the others are not looked at again
+            bad, grid = bad[self.words], np.zeros((len(words), len(self.words)), bool)
+            for row, own in zip(grid, words, strict=True):
+                row[:] = self._present(np.zeros(len(own), np.int64), own, 1)[0]
+            good = grid.sum(0) - bad
             rate = (bad + good) / (n + m)
             apart = (bad / n - good / m) / np.sqrt(rate * (1 - rate) * (1 / n + 1 / m) + 1e-12)
             best = np.argsort(-apart)[:MAX_WORDS]
-            self.words = np.sort(best[(apart[best] > MIN_DEVIATIONS) & (bad[best] >= MIN_TOXIC)]).astype(np.uint32)
-            self.toxic = logistic(self._present(owner, every, len(words)), toxic, ridge=0.02)
+            best = np.sort(best[apart[best] > MIN_DEVIATIONS])
+            self.words = self.words[best]
+            self.toxic = logistic(grid[:, best].astype(float), toxic, ridge=0.02)
 
     def _scaled(self, measures):
         return np.clip((measures - self.center) / self.scale, -10, 10)
