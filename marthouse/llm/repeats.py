@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,8 +33,12 @@ MIN_BYTES = 100
 GRAM = 32
 #: Bytes of text whose anchors are found at a time (positions take 24 bits).
 PIECE_BYTES = 1 << 22
+#: Bytes of short texts that are hashed in one go.
+BLOCK_BYTES = 1 << 18
 #: Bytes of contexts whose suffixes are sorted at a time, unless one anchor has more.
 SORT_BYTES = 1 << 20
+#: Offsets of an anchor that are looked at together.
+SLACK = 16
 #: Stands for a missing id, which comes last.
 NO_ID = (1 << 63) - 1
 #: A byte that UTF-8 never has.
@@ -49,31 +54,63 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def anchors(text: bytes, length: int = MIN_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Anchor hash, content hash, start and size of the contexts of a text, which together hold all windows."""
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes at each place."""
+    grams, done = mixed(data.astype(np.uint64) + np.uint64(1)), 1
+    while done < GRAM:  # hashes of 2, 4, 8 ... bytes
+        grams, done = mixed(grams[:-done] * np.uint64(31) + grams[done:]), 2 * done
+    return grams
+
+
+def together(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring texts with up to ``BLOCK_BYTES`` in all; a longer text is alone."""
+    begin = held = 0
+    for i, size in enumerate(sizes.tolist()):
+        if i > begin and held + size > BLOCK_BYTES:
+            yield begin, i
+            begin, held = i, 0
+        held += size
+    if begin < len(sizes):
+        yield begin, len(sizes)
+
+
+def anchors(texts: list[bytes], length: int = MIN_BYTES) -> Iterator[tuple[np.ndarray, ...]]:
+    """Anchor hash, content hash, text number, start and size of the contexts, which together hold all windows.
+
+    The texts are hashed in one go; windows that cross from one to the next are left out.
+    """
+    text = b"".join(texts)
+    sizes = np.array([len(t) for t in texts])
+    begins = np.cumsum(sizes) - sizes
     for base in range(0, max(0, len(text) - length + 1), PIECE_BYTES):
         data = np.frombuffer(text, np.uint8)[base:base + PIECE_BYTES + length - 1]
-        grams, done = mixed(data.astype(np.uint64) + np.uint64(1)), 1
-        while done < GRAM:  # hashes of 2, 4, 8 ... bytes
-            grams, done = mixed(grams[:-done] * np.uint64(31) + grams[done:]), 2 * done
+        grams = gram_hashes(data)
         placed = (grams >> np.uint64(24) << np.uint64(24)) | np.arange(len(grams), dtype=np.uint64)
         at = (_least(placed, length - GRAM + 1) & np.uint64(0xFFFFFF)).astype(np.int64)
-        first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
-        last = np.concatenate((first[1:], [len(at)])) - 1
-        end = last + length
+        inside = np.ones(len(at), bool)
+        for end in (begins[1:] - base).tolist():
+            inside[max(0, end - length + 1):max(0, end)] = False
+        windows = np.flatnonzero(inside)
+        if not len(windows):
+            continue
+        at = at[windows]
+        turn = np.flatnonzero(at[1:] != at[:-1])
+        first, end = windows[np.concatenate(([0], turn + 1))], windows[np.append(turn, len(at) - 1)] + length
         content = (end - first).astype(np.uint64)
         for part in range(-(-(2 * length - GRAM) // (2 * GRAM))):  # k-grams from both ends cover the longest context
             for gram in (np.minimum(first + part * GRAM, end - GRAM), np.maximum(end - (part + 1) * GRAM, first)):
                 content = mixed(content * np.uint64(31) + grams[gram])
-        yield grams[at[first]].view(np.int64), content.view(np.int64), first + base, end - first
+        owner = np.searchsorted(begins, first + base, side="right") - 1
+        anchor = grams[at[np.concatenate(([0], turn + 1))]]
+        yield anchor.view(np.int64), content.view(np.int64), owner, first + base - begins[owner], end - first
 
 
 def sorted_suffixes(text: np.ndarray, length: int) -> np.ndarray:
     """Starts of all suffixes, in the order of their first ``length`` bytes or more."""
-    padded = np.concatenate((text.astype(np.int64) + 1, np.zeros(5, np.int64)))
-    rank, done = np.zeros(len(text), np.int64), 6
-    for k in range(done):  # six bytes fit into one number
-        rank = rank * 257 + padded[k:k + len(text)]
+    padded = np.concatenate((text, np.zeros(7, np.uint8))).astype(np.uint64)
+    rank, done = np.zeros(len(text), np.uint64), 8
+    for k in range(done):  # eight bytes fit into one number
+        rank = (rank << np.uint64(8)) | padded[k:k + len(text)]
     rank = np.unique(rank, return_inverse=True)[1] + 1
     while True:
         following = np.concatenate((rank[done:], np.zeros(min(done, len(rank)), np.int64)))
@@ -109,6 +146,43 @@ def shared_windows(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     return order, np.cumsum(parted)
 
 
+def shared_parts(contexts: list[tuple], length: int) -> list[tuple]:
+    """The contexts cut down to what can hold a window that another context has too.
+
+    Equal windows have their anchor at equal offsets. Offsets are taken ``SLACK`` at a time: all windows of
+    such a range have ``length - SLACK + 1`` bytes in common, at a fixed distance from the anchor. Where no other
+    context has the same bytes there, no window of the range is shared.
+    """
+    sizes = np.array([len(c[1]) for c in contexts])
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    grams = gram_hashes(np.frombuffer(b"".join(c[1] for c in contexts), np.uint8))
+    wanted = np.array([c[0] for c in contexts], np.int64).view(np.uint64)
+    at = np.flatnonzero(grams == np.repeat(wanted, sizes)[:len(grams)])
+    owner = np.searchsorted(starts, at, side="right") - 1
+    common = length - SLACK + 1
+    keys, places, owners = [], [], []
+    for distance in range(0, length - GRAM + 1, SLACK):
+        begin = at - distance
+        inside = (begin >= starts[owner]) & (begin + common <= ends[owner])
+        begin, which = begin[inside], owner[inside]
+        key = mixed(wanted[which] + np.uint64(distance))
+        for part in range(-(-common // GRAM)):
+            key = mixed(key * np.uint64(31) + grams[begin + min(part * GRAM, common - GRAM)])
+        keys.append(key)
+        places.append(begin)
+        owners.append(which)
+    key, begin, which = (np.concatenate(c) for c in (keys, places, owners))
+    _, group, times = np.unique(key, return_inverse=True, return_counts=True)
+    shared = times[group] > 1
+    begin, which = begin[shared], which[shared]
+    low, high = ends.copy(), starts.copy()
+    np.minimum.at(low, which, np.maximum(begin - SLACK + 1, starts[which]))
+    np.maximum.at(high, which, np.minimum(begin + length, ends[which]))
+    return [(c[0], c[1][a:b], c[2], c[3], c[4] + a)
+            for c, a, b in zip(contexts, (low - starts).tolist(), (high - starts).tolist(), strict=True) if b - a >= length]
+
+
 def later_windows(contexts: list[tuple], length: int) -> Iterator[tuple[int, int, int]]:
     """Context number and window range (first, last) of the windows that occur earlier in another context or place.
 
@@ -146,8 +220,9 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[i
     held, size, last = [], 0, None
 
     def flush():
-        for i, first, final in later_windows(held, length) if held else ():
-            _, _, key, version, start = held[i]
+        parts = shared_parts(held, length) if held else []
+        for i, first, final in later_windows(parts, length) if parts else ():
+            _, _, key, version, start = parts[i]
             yield key, version, start + first, start + final + length
 
     for batch in slices(batches, 4096):
@@ -179,13 +254,15 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        text.cast("binary").alias("text"))
 
     def find(batches):
-        for batch in slices(batches, 64):
-            for key, version, body in zip(*(batch.column(c).to_pylist() for c in ("key", "version", "text")), strict=True):
-                for hashes, contents, starts, sizes in anchors(body, length):
-                    n = len(hashes)
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(contents), pa.array(np.full(n, key)),
-                                                      pa.array(np.full(n, version)), pa.array(starts), pa.array(sizes.astype(np.int32))],
-                                                     names=["anchor", "content", "key", "version", "start", "size"])
+        for batch in slices(batches, 1024):
+            keys, versions = (batch.column(c).to_numpy() for c in ("key", "version"))
+            bodies = batch.column("text")
+            for begin, end in together(pc.binary_length(bodies).to_numpy()):
+                for hashes, contents, owner, starts, sizes in anchors(bodies[begin:end].to_pylist(), length):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c) for c in (hashes, contents, keys[begin + owner], versions[begin + owner], starts,
+                                               sizes.astype(np.int32))],
+                        names=["anchor", "content", "key", "version", "start", "size"])
 
     def cut(batches):
         def contexts():
@@ -219,9 +296,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     found = rows.mapInArrow(find, "anchor long, content long, key long, version long, start long, size int").repartition("anchor")
     place = F.struct("key", "version", "start")
-    together = Window.partitionBy("anchor").orderBy("content", "key", "version", "start")
+    by_anchor = Window.partitionBy("anchor").orderBy("content", "key", "version", "start")
     compared = found.select(
-        "*", F.lag("content").over(together).alias("before"),
+        "*", F.lag("content").over(by_anchor).alias("before"),
         F.first(place).over(Window.partitionBy("anchor", "content").orderBy("key", "version", "start")).alias("origin"))
     copies = compared.where(place != F.col("origin")).select("key", "version", "start", (F.col("start") + F.col("size")).alias("end"))
     firsts = compared.where(F.col("before").isNull() | (F.col("before") != F.col("content")))
