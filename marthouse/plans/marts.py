@@ -105,6 +105,44 @@ def build_marts_job(spark: SparkSession, replica_root: str, marts_root: str) ->
     return parts[0].unionByName(parts[1]).groupBy("mart_name").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def user_overview(sessions: DataFrame, tickets: DataFrame, reviews: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """One row per user found in any source: documents of each kind, mean rating, products recommended, last activity.
+
+    The sources are stacked and combined in one aggregation, so a user with very many documents is reduced
+    before the only shuffle.
+    """
+    def part(source: DataFrame, kind: str, time: str | None = None, rating: str | None = None,
+             listed: str | None = None) -> DataFrame:
+        return source.select(
+            "user_id", F.lit(kind).alias("kind"),
+            (F.col(rating) if rating else F.lit(None)).cast("double").alias("rating"),
+            (array_size(listed) if listed else F.lit(0)).cast("long").alias("listed"),
+            (F.col(time) if time else F.lit(None)).cast("timestamp_ntz").alias("time"))
+
+    stacked = (part(sessions, "session", "start_time")
+               .unionByName(part(tickets, "ticket", "created_at"))
+               .unionByName(part(reviews, "review", "submitted_at", rating="rating"))
+               .unionByName(part(recommendations, "recommendation", listed="recommended_products")))
+    return stacked.groupBy("user_id").agg(
+        *[F.count_if(F.col("kind") == kind).alias(f"{kind}s_count") for kind in ("session", "ticket", "review")],
+        F.avg("rating").alias("avg_rating"), F.sum("listed").alias("recommended_count"),
+        F.max("time").alias("last_activity"))
+
+
+def purchase_funnel(sessions: DataFrame) -> DataFrame:
+    """Per day: sessions, and those that viewed a product, then put one into the cart, then went to the checkout."""
+    def after(actions: Column, action: str) -> Column:
+        """The actions after the first ``action``; NULL without one."""
+        at = F.array_position(actions, F.lit(action))
+        return F.when(at > 0, F.slice(actions, (at + 1).cast("int"), F.size(actions)))
+
+    return (sessions.select(F.col("start_time").cast("date").alias("day"), after(F.col("actions"), "view_product").alias("viewed"))
+            .withColumn("carted", after(F.col("viewed"), "add_to_cart"))
+            .groupBy("day").agg(
+                F.count(F.lit(1)).alias("n_sessions"), F.count("viewed").alias("n_viewed"), F.count("carted").alias("n_carted"),
+                F.count_if(F.array_position("carted", F.lit("checkout")) > 0).alias("n_checked_out")))
+
+
 # ---------------------------------------------------------------- queries
 
 def _sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,6 +176,19 @@ def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_marts_job(spark, replica, work_path(spark, "marts"))
 
 
+def purchase_funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many sessions of each day went from viewing a product to the cart to the checkout."""
+    return purchase_funnel(_sessions(spark, tables_dir))
+
+
+def user_overview_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the user overview as a whole; its rows, read from the published table."""
+    tables = [read_table(spark, tables_dir, t) for t in ("web_sessions", "ticket_docs", "review_docs", "recommendation_docs")]
+    with new_run(spark, work_path(spark, "user_overview")) as run:
+        run.write("user_overview_mart", user_overview(*tables))
+    return run.read("user_overview_mart")
+
+
 def device_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions, users, mean minutes and page/action totals per device kind.
 
@@ -241,3 +292,24 @@ BUILD_MARTS_SQL = """
 SELECT 'user_activity_mart' AS mart_name, count(DISTINCT user_id) AS n_rows FROM web_sessions
 UNION ALL
 SELECT 'support_efficiency_mart', count(*) FROM (SELECT DISTINCT issue_type, status FROM ticket_docs)"""
+
+PURCHASE_FUNNEL_BY_DAY_SQL = """
+WITH a AS (SELECT session_id, unnest(actions) AS action, generate_subscripts(actions, 1) AS i FROM web_sessions),
+v AS (SELECT session_id, min(i) AS i FROM a WHERE action = 'view_product' GROUP BY session_id),
+c AS (SELECT session_id, min(a.i) AS i FROM a JOIN v USING (session_id)
+      WHERE action = 'add_to_cart' AND a.i > v.i GROUP BY session_id),
+o AS (SELECT DISTINCT session_id FROM a JOIN c USING (session_id) WHERE action = 'checkout' AND a.i > c.i)
+SELECT CAST(start_time AS DATE) AS day, count(*) AS n_sessions,
+       count(*) FILTER (session_id IN (SELECT session_id FROM v)) AS n_viewed,
+       count(*) FILTER (session_id IN (SELECT session_id FROM c)) AS n_carted,
+       count(*) FILTER (session_id IN (SELECT session_id FROM o)) AS n_checked_out
+FROM web_sessions GROUP BY day"""
+
+USER_OVERVIEW_MART_SQL = """
+WITH s AS (SELECT user_id, count(*) AS n, max(start_time) AS t FROM web_sessions GROUP BY user_id),
+k AS (SELECT user_id, count(*) AS n, max(created_at) AS t FROM ticket_docs GROUP BY user_id),
+r AS (SELECT user_id, count(*) AS n, max(submitted_at) AS t, avg(rating) AS rating FROM review_docs GROUP BY user_id),
+p AS (SELECT user_id, CAST(sum(coalesce(len(recommended_products), 0)) AS BIGINT) AS n FROM recommendation_docs GROUP BY user_id)
+SELECT user_id, coalesce(s.n, 0) AS sessions_count, coalesce(k.n, 0) AS tickets_count, coalesce(r.n, 0) AS reviews_count,
+       r.rating AS avg_rating, coalesce(p.n, 0) AS recommended_count, greatest(s.t, k.t, r.t) AS last_activity
+FROM s FULL JOIN k USING (user_id) FULL JOIN r USING (user_id) FULL JOIN p USING (user_id)"""

@@ -15,11 +15,13 @@ a narrow map over the pending reviews. Nothing is sampled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marthouse.sources.files import read_table
@@ -83,6 +85,39 @@ def score(model: PipelineModel, reviews: DataFrame) -> DataFrame:
         p_reject.alias("p_reject"))
 
 
+def held_out_metrics(reviews: DataFrame, folds: int = 3, fewest: int = 10) -> DataFrame:
+    """Accuracy, and precision and recall of each class, over moderated reviews.
+
+    Every review is judged by a model trained on the other folds. With fewer than ``fewest`` reviews of a
+    class no model is trained, and only the numbers of reviews are given.
+    """
+    spark = reviews.sparkSession
+    moderated = reviews.where(F.col("moderation_status").isin(*LABELS))
+    sizes = {**dict.fromkeys(LABELS, 0), **{r[0]: r[1] for r in moderated.groupBy("moderation_status").count().collect()}}
+    columns = ["n_predicted bigint", "n_correct bigint", "precision double", "recall double", "accuracy double"]
+    if min(sizes.values()) < fewest:
+        return spark.createDataFrame([(name, n, *[None] * len(columns)) for name, n in sizes.items()],
+                                     ", ".join(["class string", "n_reviews bigint", *columns]))
+    fold = F.pmod(F.xxhash64("review_id"), F.lit(folds))
+    judged = reduce(DataFrame.unionByName, [
+        train(moderated.where(fold != k)).transform(labelled(moderated.where(fold == k))).select("label", "prediction")
+        for k in range(folds)])
+    classes = F.array(*[F.struct(F.lit(name).alias("class"), F.lit(label).alias("is")) for name, label in LABELS.items()])
+    actual, predicted = F.col("label") == F.col("is"), F.col("prediction") == F.col("is")
+    both = Window.partitionBy(F.lit(1))  # over the two classes
+    return (judged.select("*", F.inline(classes)).groupBy("class").agg(
+        F.count_if(actual).alias("n_reviews"), F.count_if(predicted).alias("n_predicted"),
+        F.count_if(actual & predicted).alias("n_correct"))
+        .select("*", F.try_divide("n_correct", "n_predicted").alias("precision"),
+                F.try_divide("n_correct", "n_reviews").alias("recall"),
+                (F.sum("n_correct").over(both) / F.sum("n_reviews").over(both)).alias("accuracy")))
+
+
+def review_moderation_classifier_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the moderation model decides on reviews it was not trained on."""
+    return held_out_metrics(read_table(spark, tables_dir, "review_docs"))
+
+
 def review_moderation_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on every moderated review; score every pending review."""
     reviews = read_table(spark, tables_dir, "review_docs")

@@ -26,6 +26,7 @@ from marthouse.sources.topics import TopicSource, kafka_options, read_topic, sta
 
 DEFAULT_TOPIC = "test-topic"
 EVENTS_TOPIC = "site-events"
+APP_TOPIC = "app-events"
 
 
 def decoded(records: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def decoded(records: DataFrame) -> DataFrame:
 
 
 def parse_events(records: DataFrame) -> DataFrame:
-    """Site-event records with their parsed fields and a ``parsed`` flag.
+    """Site-event records with their parsed fields, a ``parsed`` flag and the first ``fault`` of each.
 
     The value is parsed once into a VARIANT, so the JSON types of the fields
     can be checked (a number or object is not text) and every field is
@@ -42,25 +43,29 @@ def parse_events(records: DataFrame) -> DataFrame:
     complete value, so the value is read as the first element of an array
     whose second one is its own hash: any other text after it breaks that. ``event_time`` is the
     payload's ``yyyy-MM-ddTHH:mm:ss[.f]`` text as a time without zone, NULL
-    when it does not match.
+    when it does not match. A record with a bad time still counts as parsed.
     """
     text = F.col("value").cast("string")
     end = F.xxhash64(text)
     v = F.try_parse_json(F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(","), end, F.lit("]"))))
 
     def kind(path: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+        return F.coalesce(F.schema_of_variant(F.try_variant_get(v, path, "variant")), F.lit("VOID"))
 
     def field(name: str) -> Column:
         return F.when(kind(f"$[0].{name}") == "STRING", F.try_variant_get(v, f"$[0].{name}", "string"))
 
-    parsed = F.coalesce(kind("$[0]").startswith("OBJECT") & (F.try_variant_get(v, "$[1]", "long") == end)
-                        & field("event_id").isNotNull(), F.lit(False))
-
+    event_time = parse_iso_timestamp_ntz(field("timestamp"))
+    whole = F.coalesce(F.try_variant_get(v, "$[1]", "long") == end, F.lit(False))
+    fault = (F.when(text.isNull(), "no_value").when(~F.is_valid_utf8(text), "not_utf8").when(~whole, "not_json")
+             .when(~kind("$[0]").startswith("OBJECT"), "not_object")
+             .when(kind("$[0].event_id") == "VOID", "no_event_id")
+             .when(kind("$[0].event_id") != "STRING", "event_id_not_text")
+             .when(event_time.isNull(), "bad_time").otherwise("none"))
     return records.select(
-        *records.columns, parsed.alias("parsed"), field("event_id").alias("event_id"),
-        parse_iso_timestamp_ntz(field("timestamp")).alias("event_time"),
-        field("event_type").alias("event_type"), field("page").alias("page"))
+        *records.columns, fault.isin("none", "bad_time").alias("parsed"), field("event_id").alias("event_id"),
+        event_time.alias("event_time"), field("event_type").alias("event_type"), field("page").alias("page"),
+        fault.alias("fault"))
 
 
 def _event_columns() -> list[Column]:
@@ -169,6 +174,27 @@ def consume_job(spark: SparkSession, topic: str, source: TopicSource) -> DataFra
     return read_topic(spark, topic, source).select(decode_utf8("value").alias("message"))
 
 
+def message_faults(records: DataFrame) -> DataFrame:
+    """Records per topic and fault, with the append times between which each fault was seen."""
+    return parse_events(records).groupBy("topic", "fault").agg(
+        F.count(F.lit(1)).alias("n_records"), F.min("timestamp").alias("first_append"),
+        F.max("timestamp").alias("last_append"))
+
+
+def one_event_log(documents: DataFrame, records: DataFrame) -> DataFrame:
+    """Each event of the event documents and of the topics' records once, with its number of copies.
+
+    The fields are those of the copy with the earliest time, then the smallest type and page; missing ones come last.
+    """
+    events = documents.select("event_id", F.col("timestamp").alias("event_time"), "event_type",
+                              F.col("details.page").alias("page")).unionByName(
+        parse_events(records).where("parsed").select(*_event_columns()))
+    fields = ["event_time", "event_type", "page"]
+    ranked = F.struct(*[c for f in fields for c in (F.col(f).isNull().alias(f"no_{f}"), F.col(f))])
+    return (events.groupBy("event_id").agg(F.min(ranked).alias("first"), F.count(F.lit(1)).alias("n_copies"))
+            .select("event_id", *[f"first.{f}" for f in fields], "n_copies"))
+
+
 # ---------------------------------------------------------------- queries
 
 def _source(tables_dir: str) -> TopicSource:
@@ -187,6 +213,25 @@ def topic_preview(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOP
         "partition", "offset", decode_utf8("value").alias("message"))
 
 
+def _all_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the site's and the app's event topics."""
+    return read_topic(spark, EVENTS_TOPIC, _source(tables_dir)).unionByName(
+        read_topic(spark, APP_TOPIC, TopicSource(table=table_path(tables_dir, "app_messages"))))
+
+
+def event_message_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why event messages of the site and the app can't be used, and since when."""
+    return message_faults(_all_events(spark, tables_dir))
+
+
+def unified_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one event log of the event documents and both event topics; its rows."""
+    log = one_event_log(read_table(spark, tables_dir, "site_events"), _all_events(spark, tables_dir))
+    with new_run(spark, work_path(spark, "event_log")) as run:
+        run.write("events", log)
+    return run.read("events")
+
+
 def topic_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, offset range and append-time range per topic partition."""
     recs = read_table(spark, tables_dir, "topic_messages")
@@ -270,3 +315,40 @@ FROM p"""
 
 PARSE_EVENT_MESSAGES_SQL = f"""
 SELECT partition, "offset", event_id, event_time, event_type, page FROM ({PARSED_EVENTS_SQL})"""
+
+_ALL_EVENTS_SQL = r"""
+t AS (
+  SELECT topic, "timestamp" AS append_time, value, CASE WHEN value IS NOT NULL THEN TRY(decode(value)) END AS s
+  FROM (SELECT topic, "timestamp", value FROM topic_messages WHERE topic = 'site-events' UNION ALL
+        SELECT topic, "timestamp", value FROM app_messages WHERE topic = 'app-events')
+),
+j AS (SELECT *, CASE WHEN json_valid(s) THEN s END AS j FROM t),
+f AS (
+  SELECT *, CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.timestamp'),
+                      '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?')
+                 THEN TRY_CAST(json_extract_string(j, '$.timestamp') AS TIMESTAMP) END AS event_time,
+         CASE WHEN json_type(j, '$.event_type') = 'VARCHAR' THEN json_extract_string(j, '$.event_type') END AS event_type,
+         CASE WHEN json_type(j, '$.page') = 'VARCHAR' THEN json_extract_string(j, '$.page') END AS page
+  FROM j
+)"""
+
+EVENT_MESSAGE_FAULTS_SQL = f"""
+WITH {_ALL_EVENTS_SQL}
+SELECT topic, CASE WHEN value IS NULL THEN 'no_value' WHEN s IS NULL THEN 'not_utf8' WHEN j IS NULL THEN 'not_json'
+                   WHEN json_type(j) <> 'OBJECT' THEN 'not_object'
+                   WHEN coalesce(json_type(j, '$.event_id'), 'NULL') = 'NULL' THEN 'no_event_id'
+                   WHEN json_type(j, '$.event_id') <> 'VARCHAR' THEN 'event_id_not_text'
+                   WHEN event_time IS NULL THEN 'bad_time' ELSE 'none' END AS fault,
+       count(*) AS n_records, min(append_time) AS first_append, max(append_time) AS last_append
+FROM f GROUP BY topic, fault"""
+
+UNIFIED_EVENT_LOG_SQL = f"""
+WITH {_ALL_EVENTS_SQL},
+e AS (
+  SELECT event_id, "timestamp" AS event_time, event_type, details.page AS page FROM site_events UNION ALL
+  SELECT json_extract_string(j, '$.event_id'), event_time, event_type, page FROM f
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.event_id') = 'VARCHAR'
+)
+SELECT event_id, event_time, event_type, page, count(*) OVER (PARTITION BY event_id) AS n_copies FROM e
+QUALIFY row_number() OVER (PARTITION BY event_id
+                           ORDER BY event_time NULLS LAST, event_type NULLS LAST, page NULLS LAST) = 1"""

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "temp_readings", "web_sessions", "site_events", "ticket_docs", "recommendation_docs",
-    "review_docs", "payroll_snapshots", "topic_messages", "pet_envelopes",
+    "review_docs", "payroll_snapshots", "topic_messages", "app_messages", "pet_envelopes",
     "temp_daily_staged", "temp_daily_mart",
 ]
 
