@@ -1,68 +1,36 @@
 """Running totals in a global order, without moving every row into one task.
 
 ``running_total`` adds to each row the sum of a weight over all rows that
-come before it or are it, in the order of a numeric key (then tie-breaking
-columns), and the grand total. With a weight of 1 this is a dense row
-position; with value counts it gives cumulative counts for exact quantiles.
-
-A global ``Window.orderBy`` would put every row in one partition. Instead:
-
-* when the input is small (its row count, checked first, is at most
-  ``single_task_limit``) one ordered pass is taken in a single task;
-* otherwise the key axis is cut into ranges at approximate quantiles of the
-  key, each range is ordered on its own (ranges are hash partitioned, so
-  they spread over tasks), and each range is offset by the totals of the
-  ranges before it. Range totals are one row per range and broadcast; the
-  cut points (at most ``ranges`` numbers) become literals of the plan.
-
-Rows with equal keys always fall in the same range, so tie-breaking inside
-a range gives the same order as a global sort.
+come before it or are it, in the order of a key and tie-breaking columns, and
+the grand total. With a weight of 1 this is a dense row position; with value
+counts it gives cumulative counts for exact quantiles.
+
+A global ``Window.orderBy`` would put every row in one partition. Instead the
+rows are range partitioned by the key and the tie-breaking columns, so that a
+key shared by very many rows is split too. Each range is ordered on its own
+and offset by the totals of the ranges before it, one row per range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES = 256
-SINGLE_TASK_LIMIT = 2_000_000
-
-
-def _order(key: str, tiebreak: list[str]) -> list[Column]:
-    return [F.col(key).asc()] + [F.col(c).asc() for c in tiebreak]
-
 
-def running_total(df: DataFrame, key: str, weight: str | None = None, tiebreak: list[str] | None = None,
-                  single_task_limit: int = SINGLE_TASK_LIMIT, ranges: int = RANGES) -> DataFrame:
+def running_total(df: DataFrame, key: str, weight: str | None = None, tiebreak: list[str] | None = None) -> DataFrame:
     """``df`` plus ``upto`` (running sum of ``weight``) and ``n`` (total weight).
 
-    ``key`` must be numeric and non-NULL; ``weight`` defaults to 1 per row.
-    The input is counted once to choose the path, so pass a materialized
-    (checkpointed or stored) DataFrame.
+    ``weight`` defaults to 1 per row. The rows are checkpointed with the number of
+    their range, so that both steps below see the same ranges.
     """
-    tiebreak = tiebreak or []
-    w = F.col(weight) if weight else F.lit(1).cast("long")
-    order = _order(key, tiebreak)
-    if df.count() <= single_task_limit:
-        everything = Window.partitionBy(F.lit(1))
-        return df.select("*", w.alias("_w")).select(
-            *df.columns,
-            F.sum("_w").over(everything).alias("n"),
-            F.sum("_w").over(everything.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-            .alias("upto"))
-    cuts = [i / ranges for i in range(1, ranges)]
-    # The cut points are a summary of at most `ranges` numbers; they become
-    # literals of the range expression.
-    points = df.agg(F.percentile_approx(F.col(key).cast("double"), cuts, 10 * ranges)).first()[0] or []
-    bounds = F.array(*[F.lit(float(x)) for x in sorted(set(points))]) if points else F.array().cast("array<double>")
-    ranged = (df.withColumn("_r", F.size(F.filter(bounds, lambda x: x < F.col(key).cast("double"))))
-              .withColumn("_w", w))
-    totals = (ranged.groupBy("_r").agg(F.sum("_w").alias("_rt"))
-              .withColumn("_before", F.coalesce(F.sum("_rt").over(
-                  Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("n", F.sum("_rt").over(Window.partitionBy(F.lit(1))))
-              .drop("_rt"))
-    # totals has at most `ranges` rows, so it is small enough to broadcast.
-    within = Window.partitionBy("_r").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (ranged.join(F.broadcast(totals), "_r")
-            .select(*df.columns, "n", (F.col("_before") + F.sum("_w").over(within)).alias("upto")))
+    order = [F.col(c).asc() for c in [key, *(tiebreak or [])]]
+    ranged = (df.withColumn("_w", F.col(weight) if weight else F.lit(1).cast("long"))
+              .repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint())
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range").agg(F.sum("_w").alias("_total")).select(
+        "_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"),
+        F.sum("_total").over(Window.partitionBy(F.lit(1))).alias("n"))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # One row per shuffle partition, so small enough to broadcast.
+    return (ranged.withColumn("_within", F.sum("_w").over(within)).join(F.broadcast(totals), "_range")
+            .select(*df.columns, "n", (F.col("_before") + F.col("_within")).alias("upto")))

@@ -6,12 +6,10 @@ one task:
 
 1. Rows are reduced to ``(value, count)`` pairs with a map-side combined
    aggregation, so repeated values (the common case for sensor data, and
-   any hot value) cost one row each. The pairs are checkpointed to the
-   shared folder, so the input is scanned once and the steps below work on
-   the small table of distinct values.
+   any hot value) cost one row each.
 2. Cumulative counts in value order come from ``running_total``, which
-   orders small inputs in one pass and splits large ones into value ranges
-   (see ``marthouse.operators.ordering``).
+   orders the pairs in value ranges (see ``marthouse.operators.ordering``)
+   and keeps them in the shared folder, so the input is scanned once.
 3. Only the pairs whose running count spans a wanted rank are kept, and the
    answer is interpolated from them.
 
@@ -24,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marthouse.operators.ordering import RANGES, SINGLE_TASK_LIMIT, running_total
+from marthouse.operators.ordering import running_total
 
 
 def _positions(n: Column, p: float) -> tuple[Column, Column]:
@@ -34,16 +32,15 @@ def _positions(n: Column, p: float) -> tuple[Column, Column]:
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: list[float],
-                    names: list[str] | None = None, ranges: int = RANGES,
-                    single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+                    names: list[str] | None = None) -> DataFrame:
     """One row holding the exact quantiles of ``col``; NULLs in ``col`` are ignored.
 
     With no values every quantile is NULL.
     """
     names = names or [f"q{i}" for i in range(len(probs))]
     freq = (df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-            .groupBy("v").agg(F.count(F.lit(1)).alias("c"))).checkpoint()
-    cum = running_total(freq, "v", "c", single_task_limit=single_task_limit, ranges=ranges)
+            .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
+    cum = running_total(freq, "v", "c")
     cum = cum.withColumn("from", F.col("upto") - F.col("c"))
     # For each wanted rank k keep the value whose run [from, upto) holds k.
     wanted = []

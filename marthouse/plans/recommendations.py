@@ -32,9 +32,8 @@ def product_ranking(ratings: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> D
     """``product_id, score, rank``: rank 1 is best; ties go to the smaller product id.
 
     Dense ranks are running row counts in (score descending, product id)
-    order, computed without gathering the products in one task. Scores are
-    checkpointed first (the rank step counts them to pick its path) and so
-    is the ranking, which is read twice downstream.
+    order, computed without gathering the products in one task. The ranking is
+    checkpointed, as it is read twice downstream.
     """
     global_mean = ratings.agg(F.avg("rating")).scalar()
     scored = (ratings.groupBy("product_id")
@@ -42,7 +41,7 @@ def product_ranking(ratings: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> D
               .select("product_id",
                       ((F.col("s") + F.lit(prior_weight) * global_mean) / (F.col("n") + F.lit(prior_weight)))
                       .alias("score"))
-              .withColumn("neg_score", -F.col("score"))).checkpoint()
+              .withColumn("neg_score", -F.col("score")))
     ranked = running_total(scored, "neg_score", tiebreak=["product_id"])
     return ranked.select("product_id", "score", F.col("upto").alias("rank")).checkpoint()
 
@@ -69,36 +68,32 @@ def _positions_among_reviewed(reviewed: DataFrame, block: int) -> DataFrame:
 
 
 def _join_ranks(wanted: DataFrame, ranking: DataFrame, head: int) -> DataFrame:
-    """Attach product ids to wanted ranks. Nearly every wanted rank is small
-    (ranks 1..k for most users), so the first ``head`` ranks (a bounded
+    """Attach product ids to wanted ranks, NULL beyond the last rank. Nearly every wanted
+    rank is small (ranks 1..k for most users), so the first ``head`` ranks (a bounded
     table) are broadcast; larger ranks, if any, take a shuffle join."""
     top = F.broadcast(ranking.where(F.col("rank") <= head).select("rank", "product_id"))
     rest = ranking.where(F.col("rank") > head).select("rank", "product_id")
-    return (wanted.where(F.col("rank") <= head).join(top, "rank")
-            .unionByName(wanted.where(F.col("rank") > head).join(rest, "rank")))
+    return (wanted.where(F.col("rank") <= head).join(top, "rank", "left")
+            .unionByName(wanted.where(F.col("rank") > head).join(rest, "rank", "left")))
 
 
-def _ranks_of_reviewed(pairs: DataFrame, ranking: DataFrame, head: int, salt: int) -> DataFrame:
+def _ranks_of_reviewed(pairs: DataFrame, ranking: DataFrame, salt: int) -> DataFrame:
     """Attach each reviewed product's rank.
 
-    Reviews pile up on popular products, so the product key is skewed. A
-    ranking of at most ``head`` products (counted on the checkpoint) is
-    broadcast; a larger one is joined with the product key salted: each
+    Reviews pile up on popular products, so the product key is salted: each
     pair takes one of ``salt`` sub-keys and each ranking row is copied to
     all of them, so a hot product is spread over ``salt`` tasks.
     """
     ranks = ranking.select("product_id", "rank")
-    if ranks.count() <= head:
-        return pairs.join(F.broadcast(ranks), "product_id").select("user_id", "rank")
     salted = pairs.withColumn("_salt", F.pmod(F.xxhash64("user_id"), F.lit(salt)).cast("int"))
     copies = ranks.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
     return salted.join(copies, ["product_id", "_salt"]).select("user_id", "rank")
 
 
 def top_unreviewed(users: DataFrame, ratings: DataFrame, ranking: DataFrame, k: int = TOP_K,
-                   block: int = 4096, head: int = 100_000, salt: int = 32) -> DataFrame:
-    """``user_id, rank, product_id`` for each user's k best-ranked unreviewed products."""
-    reviewed = _ranks_of_reviewed(ratings.select("user_id", "product_id").distinct(), ranking, head, salt)
+                   block: int = 4096, head: int = 10_000, salt: int = 32) -> DataFrame:
+    """``user_id, rank, product_id`` for each user's k best-ranked unreviewed products; the id is NULL where there is none."""
+    reviewed = _ranks_of_reviewed(ratings.select("user_id", "product_id").distinct(), ranking, salt)
     positioned = _positions_among_reviewed(reviewed, block).withColumn(
         "free_before", F.col("rank") - F.col("j"))
     shifts = positioned.groupBy("user_id").agg(
@@ -113,6 +108,8 @@ def top_unreviewed(users: DataFrame, ratings: DataFrame, ranking: DataFrame, k:
 def refresh_recommendations(users: DataFrame, reviews: DataFrame, now=None, k: int = TOP_K) -> DataFrame:
     """Recommendation documents ``user_id, recommended_products, last_updated``.
 
+    A user who has reviewed every ranked product gets an empty list.
+
     ``last_updated`` is ``now`` or, when not given, the newest review time
     the recommendations were computed from.
     """
@@ -122,7 +119,7 @@ def refresh_recommendations(users: DataFrame, reviews: DataFrame, now=None, k: i
     stamp = ntz_literal(now) if now is not None else reviews.agg(F.max("submitted_at")).scalar()
     return (picks.groupBy("user_id")
             .agg(F.array_sort(F.collect_list(F.struct("rank", "product_id"))).alias("picks"))
-            .select("user_id", F.transform("picks", lambda p: p["product_id"]).alias("recommended_products"),
+            .select("user_id", F.array_compact(F.transform("picks", lambda p: p["product_id"])).alias("recommended_products"),
                     stamp.cast("timestamp_ntz").alias("last_updated")))
 
 
@@ -150,6 +147,6 @@ cand AS (
   WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = u.user_id AND r.product_id = k.product_id)
 ),
 top AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rk) AS n FROM cand)
-SELECT user_id, list(product_id ORDER BY rk) AS recommended_products,
+SELECT user_id, coalesce(list(product_id ORDER BY rk) FILTER (n <= 3), []) AS recommended_products,
        (SELECT max(submitted_at) FROM review_docs) AS last_updated
-FROM top WHERE n <= 3 GROUP BY user_id"""
+FROM users LEFT JOIN top USING (user_id) GROUP BY user_id"""

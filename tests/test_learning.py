@@ -55,6 +55,17 @@ def test_free_rank_formula_skips_reviewed_products(spark):
         assert got[user] == [p for p in ranking if p not in seen][:3]
 
 
+def test_a_user_who_reviewed_everything_gets_an_empty_list(spark):
+    # Made-up reviews.
+    rows = [("r1", "u", "p1", "", 5, "approved", None, dt.datetime(2024, 5, 1)),
+            ("r2", "v", "p2", "", 4, "approved", None, dt.datetime(2024, 5, 1)),
+            ("r3", "u", "p2", "", 4, "approved", None, dt.datetime(2024, 5, 1))]
+    reviews = spark.createDataFrame(rows, REVIEW_DOCS)
+    got = {r.user_id: r.recommended_products for r in REC.refresh_recommendations(
+        reviews.select("user_id").distinct(), reviews).collect()}
+    assert got == {"u": [], "v": ["p1"]}
+
+
 def test_block_and_head_splits_give_the_same_picks(spark, odd):
     reviews = spark.read.parquet(f"{odd}/review_docs.parquet")
     ratings = reviews.where("moderation_status != 'rejected'").select("user_id", "product_id", "rating")

@@ -86,9 +86,7 @@ def test_exact_quantiles_agree_with_numpy_on_skewed_values(spark):
     df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(5)
     probs = [0.0, 0.05, 0.5, 0.95, 1.0]
     want = np.quantile(values, probs, method="linear")
-    for limit in (0, 10_000):
-        row = exact_quantiles(df, "x", probs, ranges=16, single_task_limit=limit).first()
-        assert list(row) == pytest.approx(list(want), rel=1e-12)
+    assert list(exact_quantiles(df, "x", probs).first()) == pytest.approx(list(want), rel=1e-12)
 
 
 def test_partition_count_does_not_change_means(spark, sf001):
