@@ -27,11 +27,14 @@ def parse_readings(raw: DataFrame, category: str = "In") -> DataFrame:
 
 
 def temperature_bounds(valid: DataFrame, low: float = 0.05, high: float = 0.95,
-                       exact: bool = True) -> DataFrame:
-    """One row ``p5, p95`` of ``temp``; exact interpolation or a sketch."""
+                       exact: bool = True, count: str | None = None) -> DataFrame:
+    """One row ``p5, p95`` of ``temp``; exact interpolation or a sketch.
+
+    ``count`` names the column with the number of readings that a row stands for (exact bounds only).
+    """
     names = ["p5", "p95"]
     if exact:
-        return exact_quantiles(valid, "temp", [low, high], names)
+        return exact_quantiles(valid, "temp", [low, high], names, count)
     return approx_quantiles(valid, "temp", [low, high], names)
 
 
@@ -50,18 +53,29 @@ def trim_to_bounds(valid: DataFrame, bounds: DataFrame) -> DataFrame:
     return valid.where(F.col("temp").between(b.getField("p5"), b.getField("p95")))
 
 
-def daily_means(kept: DataFrame) -> DataFrame:
-    """Mean temperature and row count per date of the reading time.
+def count_temperatures(valid: DataFrame, by: list[str]) -> DataFrame:
+    """Valid readings by ``by`` and temperature: ``total`` (exact sum of the source texts) and ``cnt``.
+
+    This table is small however many readings there are, and bounds, counts and means all follow from it.
+    """
+    return valid.groupBy(*by, "temp").agg(
+        F.sum(F.col("temp_text").try_cast("decimal(38,12)")).alias("total"), F.count(F.lit(1)).alias("cnt"))
+
+
+def mean_temperatures(counted: DataFrame, by: list[str]) -> DataFrame:
+    """Mean temperature and number of readings by ``by``.
 
     The mean is an exact decimal sum divided once, so it does not depend on
-    how rows are split across partitions.
+    how rows are split across partitions. A temperature too large for the sum stops the job.
     """
-    return (kept.groupBy("noted_date")
-            .agg(F.sum(F.col("temp_text").cast("decimal(38,12)")).alias("_s"),
-                 F.count(F.lit(1)).alias("cnt"))
-            .select("noted_date",
-                    (F.col("_s").cast("double") / F.col("cnt").cast("double")).alias("avg_temp"),
-                    "cnt"))
+    total = F.coalesce("total", F.raise_error(F.lit("temperature out of range")).cast("decimal(38,12)"))
+    return (counted.groupBy(*by).agg(F.sum(total).alias("_s"), F.sum("cnt").alias("cnt"))
+            .select(*by, (F.col("_s").cast("double") / F.col("cnt").cast("double")).alias("avg_temp"), "cnt"))
+
+
+def daily_means(kept: DataFrame) -> DataFrame:
+    """Mean temperature and row count per date of the reading time."""
+    return mean_temperatures(count_temperatures(kept, ["noted_date"]), ["noted_date"])
 
 
 def trim_percentiles(df: DataFrame, col: str = "temp", low: float = 0.05, high: float = 0.95,

@@ -32,14 +32,16 @@ def _positions(n: Column, p: float) -> tuple[Column, Column]:
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: list[float],
-                    names: list[str] | None = None) -> DataFrame:
+                    names: list[str] | None = None, count: str | None = None) -> DataFrame:
     """One row holding the exact quantiles of ``col``; NULLs in ``col`` are ignored.
 
+    With ``count``, each row stands for as many values as that column says.
+
     With no values every quantile is NULL.
     """
     names = names or [f"q{i}" for i in range(len(probs))]
-    freq = (df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-            .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
+    freq = (df.select(F.col(col).cast("double").alias("v"), (F.col(count) if count else F.lit(1)).cast("long").alias("c"))
+            .where(F.col("v").isNotNull()).groupBy("v").agg(F.sum("c").alias("c")))
     cum = running_total(freq, "v", "c")
     cum = cum.withColumn("from", F.col("upto") - F.col("c"))
     # For each wanted rank k keep the value whose run [from, upto) holds k.

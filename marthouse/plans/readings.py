@@ -5,9 +5,12 @@ temp, out_in``; the CSV header calls the last one ``out/in``). A reading is
 valid when it is indoor (``out_in`` exactly ``In``), its time parses as
 ``d-M-yyyy H:m`` and its temperature is a finite decimal. Valid readings
 outside the global 5th-95th percentile band are dropped, and the rest are
-averaged per day. In Spark this is one lazy plan with two scans of the
-readings: one feeds the percentile aggregation, the other the rows, and the
-one-row bounds reach the second as a scalar subquery.
+averaged per day.
+
+Means, counts and bounds come from one scan: the valid readings are counted
+by day and temperature, and that small table is kept in the shared folder.
+Only the kept rows themselves need a second scan, which the one-row bounds
+reach as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -19,7 +22,9 @@ from pyspark.sql import functions as F
 
 from marthouse.operators.cleaning import (
     bounds_value,
+    count_temperatures,
     daily_means,
+    mean_temperatures,
     parse_readings,
     temperature_bounds,
     trim_to_bounds,
@@ -50,7 +55,13 @@ def clean(raw: DataFrame, exact: bool = True) -> DataFrame:
 
 def daily(raw: DataFrame) -> DataFrame:
     """Mean temperature and kept-row count per day of the cleaned readings."""
-    return daily_means(clean(raw))
+    return means_by(raw, ["noted_date"])
+
+
+def means_by(raw: DataFrame, by: list[str]) -> DataFrame:
+    """Mean temperature and kept-row count of the cleaned readings by ``by``; the bounds are those of all readings."""
+    counted = count_temperatures(parse_readings(raw), by).checkpoint()
+    return mean_temperatures(trim_to_bounds(counted, temperature_bounds(counted, count="cnt")), by)
 
 
 def report(raw: DataFrame) -> DataFrame:
@@ -60,12 +71,14 @@ def report(raw: DataFrame) -> DataFrame:
 
 def report_valid(valid: DataFrame) -> DataFrame:
     """The cleaning report over already parsed valid readings."""
-    b = bounds_value(temperature_bounds(valid))
-    return valid.agg(
+    counted = valid.groupBy("temp").agg(F.count(F.lit(1)).alias("cnt")).checkpoint()
+    b = bounds_value(temperature_bounds(counted, count="cnt"))
+    kept = F.col("temp").between(b.getField("p5"), b.getField("p95"))
+    return counted.agg(
         F.first(b.getField("p5")).alias("p5"),
         F.first(b.getField("p95")).alias("p95"),
-        F.count(F.lit(1)).alias("rows_valid"),
-        F.count_if(F.col("temp").between(b.getField("p5"), b.getField("p95"))).alias("rows_kept"))
+        F.coalesce(F.sum("cnt"), F.lit(0)).alias("rows_valid"),
+        F.coalesce(F.sum(F.when(kept, F.col("cnt"))), F.lit(0)).alias("rows_kept"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -164,12 +177,7 @@ def room_daily_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     over all rooms). A room holding a large share of readings is combined
     map-side before the shuffle, so it does not load one task.
     """
-    kept = clean(_raw(spark, tables_dir))
-    return (kept.groupBy("room_id", "noted_date")
-            .agg(F.sum(F.col("temp_text").cast("decimal(38,12)")).alias("_s"),
-                 F.count(F.lit(1)).alias("cnt"))
-            .select("room_id", "noted_date",
-                    (F.col("_s").cast("double") / F.col("cnt").cast("double")).alias("avg_temp"), "cnt"))
+    return means_by(_raw(spark, tables_dir), ["room_id", "noted_date"])
 
 
 def reading_quality_by_room(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,11 +108,14 @@ def consume_from_offsets(spark: SparkSession, topic: str, source: TopicSource,
                              starting_offsets_json(topic, start) if start else "earliest")
     else:
         records = read_topic(spark, topic, source)
-        if stored is not None:
-            # One row per partition of the topic: bounded by the partition count.
-            records = (records.join(F.broadcast(stored), "partition", "left")
-                       .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
-                       .drop("next_offset"))
+        # One row per partition of the topic. As plain comparisons the offsets reach the scan,
+        # which skips the row groups that were read before.
+        start = stored.collect() if stored is not None else []
+        if start:
+            unread = ~F.col("partition").isin([r.partition for r in start])
+            for r in start:
+                unread |= (F.col("partition") == r.partition) & (F.col("offset") >= r.next_offset)
+            records = records.where(unread)
     with new_run(spark, offsets_root) as run:
         run.write("records", records.select("partition", "offset", decode_utf8("value").alias("message")))
         read = run.read("records").groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))

@@ -42,6 +42,12 @@ def test_reading_scan_prunes_columns_and_pushes_the_category_filter(spark, sf001
     assert "PushedFilters: [IsNotNull(out_in), EqualTo(out_in,In)]" in plan
 
 
+@pytest.mark.parametrize("query", [R.transform_readings, R.cleaning_report, R.hottest_days, R.room_daily_temperature])
+def test_readings_are_scanned_once(spark, sf001, query):
+    # The only scan has filled the stored counts by then.
+    assert "parquet" not in _plan(query(spark, sf001)).lower()
+
+
 def test_activity_mart_reads_no_unused_column(spark, sf001):
     plan = _plan(M.user_activity_mart(spark, sf001))
     assert "device" not in plan
