@@ -84,7 +84,7 @@ def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     shared = np.bincount(column, minlength=len(values)) > 1
     column, row = (np.cumsum(shared) - 1)[column[shared[column]]], row[shared[column]]
     order = np.argsort(column, kind="stable")
-    column, row, total = column[order], row[order], np.zeros((len(left), len(right)), np.float32)
+    column, row, total = column[order], row[order], np.zeros((len(left), len(right)))
     for start in range(0, int(shared.sum()), STRIP):
         part = slice(*np.searchsorted(column, (start, start + STRIP)))
         grid = np.zeros((len(left) + len(right), STRIP), np.float32)
@@ -101,7 +101,7 @@ def compare_blocks(sets: list[np.ndarray], copies: np.ndarray, second: np.ndarra
     a, b = (np.flatnonzero(~second), np.flatnonzero(second)) if second.any() else [np.arange(len(sets))] * 2
     size = np.array([len(s) for s in sets])
     common = common_counts([sets[i] for i in a], [sets[i] for i in b])
-    alike = common * (1 + threshold) >= threshold * (size[a][:, None] + size[b]) - 1e-6
+    alike = common / (size[a][:, None] + size[b] - common) >= threshold  # exact for equal fractions: both are rounded alike
     if not second.any():
         np.fill_diagonal(alike, False)
     links, root = np.zeros(len(sets), np.int64), np.arange(len(sets))
