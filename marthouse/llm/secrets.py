@@ -21,6 +21,7 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -41,11 +42,13 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_ASSIGNED, MIN_ACCESS = 8, 16
 
 #: DER structures start with byte 0x30 ("M" and A to P in base64), OpenSSH keys with their name.
+KEY_START = re.compile(r"(?:M[A-P]|b3BlbnNz)[A-Za-z0-9+/]{20,}")
+#: Keys start where no other letters stand before them, or after a written-out line break.
+LINE_KEY = re.compile(rf"(?:(?<![A-Za-z0-9+/])|(?<=\\n)){KEY_START.pattern}")
 #: Either may be wrapped into lines, also by written-out line breaks as in JSON.
-BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNz)[A-Za-z0-9+/]{20,}"
-                        r"(?:(?:[ \t\r]*\n[ \t]*|(?:\\r)?\\n)[A-Za-z0-9+/]+)*")
+BASE64_LINES = re.compile(r"[A-Za-z0-9+/]+(?:(?:[ \t\r]*\n[ \t]*|(?:\\r)?\\n)[A-Za-z0-9+/]+)*")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{40,}")
-BASE64_GAP = re.compile(r"\\r|\\n|\s")
+BASE64_GAP = re.compile(r"(?:\\r|\\n|\s)+")
 JWT = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 OPENSSH = b"openssh-key-v1\0"
 
@@ -53,7 +56,7 @@ SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
-def _element(data: bytes, at: int, end: int) -> tuple[int, int, int]:
+def _element(data: bytes | memoryview, at: int, end: int) -> tuple[int, int, int]:
     """Tag, start and end of the contents of the DER element at ``at``; ValueError if it doesn't fit."""
     if at + 2 > end:
         raise ValueError("no room for an element")
@@ -68,7 +71,7 @@ def _element(data: bytes, at: int, end: int) -> tuple[int, int, int]:
     return data[at], body, body + size
 
 
-def der_key_size(data: bytes) -> int:
+def der_key_size(data: bytes | memoryview) -> int:
     """Bytes of the private key that ``data`` starts with, 0 if there is none."""
     try:
         tag, at, end = _element(data, 0, len(data))
@@ -92,9 +95,9 @@ def der_key_size(data: bytes) -> int:
         return 0
 
 
-def openssh_key_size(data: bytes) -> int:
+def openssh_key_size(data: bytes | memoryview) -> int:
     """Bytes of the OpenSSH private key that ``data`` starts with, 0 if there is none."""
-    if not data.startswith(OPENSSH):
+    if data[:len(OPENSSH)] != OPENSSH:
         return 0
 
     def skip(at: int) -> int:
@@ -118,24 +121,58 @@ def openssh_key_size(data: bytes) -> int:
         return 0
 
 
+class _Letters:
+    """The base64 letters of successive lines, to be decoded from any of them on."""
+
+    def __init__(self, text: str, start: int):
+        self.end = BASE64_LINES.match(text, start).end()
+        self.places, self.counts, parts, count = [], [], [], 0  # where each line starts, and the letters before it
+        for gap in (*BASE64_GAP.finditer(text, start, self.end), None):
+            stop = gap.start() if gap else self.end
+            self.places.append(start)
+            self.counts.append(count)
+            parts.append(text[start:stop])
+            count += stop - start
+            start = gap.end() if gap else stop
+        self.packed, self.decoded = "".join(parts), {}
+
+    def number(self, place: int) -> int:
+        """The number of the letter at a place of the text."""
+        line = bisect_right(self.places, place) - 1
+        return self.counts[line] + place - self.places[line]
+
+    def place(self, number: int) -> int:
+        line = bisect_right(self.counts, number) - 1
+        return self.places[line] + number - self.counts[line]
+
+    def data(self, number: int) -> memoryview:
+        """The bytes from a letter on. All letters are decoded once for each of the four ways to group them."""
+        skipped, shift = divmod(number, 4)
+        if shift not in self.decoded:
+            packed = self.packed[shift:]
+            if len(packed) % 4 == 1:  # no bytes end there: the last letter belongs to what follows
+                packed = packed[:-1]
+            self.decoded[shift] = memoryview(base64.b64decode(packed + "=" * (-len(packed) % 4)))
+        return self.decoded[shift][3 * skipped:]
+
+
 def _key_spans(text: str) -> Iterator[tuple[int, int]]:
-    for found in BASE64_KEY.finditer(text) if "M" in text or "b3BlbnNz" in text else ():
-        raw = found.group()
-        packed = BASE64_GAP.sub("", raw)
-        if len(packed) % 4 == 1:  # no bytes end there: the last letter belongs to what follows
-            packed = packed[:-1]
-        data = base64.b64decode(packed + "=" * (-len(packed) % 4))
+    letters = None
+    found = LINE_KEY.search(text) if "M" in text or "b3BlbnNz" in text else None
+    while found:
+        start, end = found.span()
+        if letters is None or start >= letters.end:
+            letters = _Letters(text, start)
+        first = letters.number(start)
+        data = letters.data(first)
         size = der_key_size(data) or openssh_key_size(data)
-        if not size:
-            continue
-        letters, at = -(-size * 4 // 3), 0
-        while letters:  # to the letter that holds the key's last bits
-            gap = BASE64_GAP.match(raw, at)
-            at, letters = (gap.end(), letters) if gap else (at + 1, letters - 1)
-        end = found.start() + at
-        while text[end:end + 1] == "=":
-            end += 1
-        yield found.start(), end
+        if size:
+            end = letters.place(first - (-size * 4 // 3) - 1) + 1  # after the letter that holds the key's last bits
+            while text[end:end + 1] == "=":
+                end += 1
+            yield start, end
+        # The next key may follow at once; where there was none, it can start at the next line.
+        found = size and KEY_START.match(text, end) or LINE_KEY.search(text, end)
     for found in HEX_KEY.finditer(text):
         digits = found.group()
         if size := der_key_size(binascii.unhexlify(digits[:len(digits) // 2 * 2])):
