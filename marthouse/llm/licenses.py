@@ -6,7 +6,9 @@ the licence sentences it holds: clauses of licence texts (``mit-grant``, ``keep-
 licences it grants by name (``named:MIT``). The sequence of identifiers is then matched against
 ordered rules, the most specific first: three clauses that are also found in a longer licence
 count as the shorter one only where the longer one doesn't fit. Any other sentence between two
-clauses separates them; lines of copyright holders and bare numbers don't.
+clauses separates them; lines of copyright holders and bare numbers don't. Long licences are known
+by clauses from their beginning to their end, with their other sentences in between; the sample notice
+of their appendix belongs to them and is no grant of its own.
 
 A NULL or empty text has no licences. Ids may be NULL or repeated: one output row for each input row.
 """
@@ -39,6 +41,40 @@ CLAUSES = {
     "holders-as-is": r"this software is provided by .{0,200}\bas is\b",
     "no-liability": r"in no event shall ",
     "public-domain": r"this is free and unencumbered software released into the public domain",
+    "apache-terms": r"license shall mean the terms and conditions for use reproduction and distribution",
+    "apache-copyright": r"each contributor hereby grants to you a perpetual .{0,80} copyright license",
+    "apache-patents": r"each contributor hereby grants to you a perpetual .{0,120} patent license",
+    "apache-copies": r"you may reproduce and distribute copies of the work or derivative works thereof",
+    "apache-warranty": r"while redistributing the work or derivative works thereof you may choose to offer",
+    "gpl1-scope": r"this license agreement applies to any program or other work which contains a notice",
+    "gpl2-scope": r"this license applies to any program or other work which contains a notice",
+    "lgpl2-scope": r"this license agreement applies to any software library which contains a notice",
+    "lgpl21-scope": r"this license agreement applies to any software library or other program which contains a notice",
+    "gnu-copies": r"you may copy and distribute verbatim copies of the (?:program|library) s",
+    "gpl3-scope": r"this license refers to version 3 of the gnu general public license",
+    "agpl3-scope": r"this license refers to version 3 of the gnu affero general public license",
+    "gnu3-copies": r"you may convey verbatim copies of the program s source code",
+    "gnu3-changes": r"you may convey a work based on the program",
+    "agpl3-network": r"your modified version must prominently offer all users interacting with it remotely",
+    "gnu-no-liability": r"in no event unless required by applicable law or agreed to in writing will any copyright holder",
+    "lgpl3-scope": r"this version of the gnu lesser general public license incorporates the terms and conditions of version 3",
+    "lgpl3-exception": r"you may convey a covered work under sections 3 and 4 of this license",
+    "lgpl3-proxy": r"a proxy can decide whether future versions of the gnu lesser general public license shall apply",
+    "mpl1-grant": r"the initial developer hereby grants you a world wide royalty free non exclusive license",
+    "mpl1-as-is": r"covered code is provided under this license on an as is basis",
+    "mpl11-portions": r"initial developer may designate portions of the covered code as multiple licensed",
+    "mpl-grant": r"each contributor hereby grants you a world wide royalty free non exclusive license",
+    "mpl2-source": r"all distribution of covered software in source code form",
+    "mpl2-as-is": r"covered software is provided under this license on an as is basis",
+    "mpl2-secondary": r"if you choose to distribute source code form that is incompatible with secondary licenses",
+    "cc0-waiver": r"affirmer hereby overtly fully permanently irrevocably and unconditionally waives",
+    "cc0-fallback": r"affirmer hereby grants to each affected person a royalty free",
+    "cc0-no-party": r"affirmer understands and acknowledges that creative commons is not a party",
+    "cc-grant": r"licensor hereby grants you a worldwide royalty free",
+    "cc-no-liability": r"in no event will (?:the )?licensor be liable to you",
+    "cc-end": r"nothing in this public license constitutes or may be interpreted as a limitation upon"
+              r"|this license constitutes the entire agreement between the parties with respect to the work",
+    "appendix": r"how to apply (?:these terms to your new|the apache license to your work)",
 }
 
 #: Licences by the identifiers of their clauses. The first rule that fits at a place wins.
@@ -53,6 +89,24 @@ RULES = [
     ("Unlicense", "public-domain"),
 ]
 
+#: Long licences in the same way; other sentences may stand between their clauses.
+LONG_RULES = [
+    ("Apache-2.0", "apache-terms apache-copyright apache-patents apache-copies apache-warranty"),
+    ("AGPL-3.0-only", "agpl3-scope gnu3-copies gnu3-changes agpl3-network gnu-no-liability"),
+    ("GPL-3.0-only", "gpl3-scope gnu3-copies gnu3-changes gnu-no-liability"),
+    ("GPL-2.0-only", "gpl2-scope gnu-copies gnu-no-liability"),
+    ("GPL-1.0-only", "gpl1-scope gnu-copies gnu-no-liability"),
+    ("LGPL-3.0-only", "lgpl3-scope lgpl3-exception lgpl3-proxy"),
+    ("LGPL-2.1-only", "lgpl21-scope gnu-copies gnu-no-liability"),
+    ("LGPL-2.0-only", "lgpl2-scope gnu-copies gnu-no-liability"),
+    ("MPL-2.0", "mpl-grant mpl2-source mpl2-as-is mpl2-secondary"),
+    ("MPL-1.1", "mpl1-grant mpl-grant mpl1-as-is mpl11-portions"),
+    ("CC0-1.0", "named:CC0 cc0-waiver cc0-fallback cc0-no-party"),
+    ("CC0-1.0", "cc0-waiver cc0-fallback cc0-no-party"),
+]
+#: The other Creative Commons texts differ in their names (``text:CC-BY-4.0``).
+COMMONS_CLAUSES = "cc-grant cc-no-liability cc-end"
+
 #: Names of licences, as patterns over a normalised sentence. Longer names come before those they start with.
 NAMES = {
     "MIT-0": r"mit 0|mit no attribution",
@@ -87,7 +141,7 @@ GNU = {"AGPL", "LGPL", "GPL"}
 
 #: A text without any of these, in lower case, holds no licence sentence.
 HINTS = ("licen", "permission", "redistribut", "provided", "in no event", "advertising", "endorse", "unencumbered",
-         "released", "distributed", "published", "available")
+         "released", "distributed", "published", "available", "how to apply", "affirmer", "attribution")
 
 SENTENCE_END = re.compile(r"(?<!\bv)[.!?][\"')\]]*(?=\s|$)|\n[^\w\n]*(?=\n)")
 GAP = re.compile(r"[^\w.+]+|\.(?!\d)")
@@ -100,10 +154,26 @@ NAME = re.compile("(?:" + "|".join(f"({pattern})" for pattern in NAMES.values())
 VERSION = re.compile(r"(?: (?:public )?licen[sc]e)?(?: as published by the free software foundation)?(?: either)?"
                      r"(?: version)? ?v?(\d(?:\.\d)?)(?![\w.])"
                      r"(\+| or later| (?:of the licen[sc]e )?or (?:at your option )?any later version)?")
-TITLE = re.compile(r"(?:the )?(?=(?:\S+ ){0,6}?licen[sc]e\b)")
-TITLE_END = re.compile(r"(?: licen[sc]e)?(?: (?:mit|isc))?$")
-RULE = re.compile(r"(?<!\S)(?:" + "|".join(f"((?:named:{name} )?{clauses} )" for name, clauses in RULES)
-                  + r"|named:(\S+) )")
+TITLE = re.compile(r"(?:the )?(?=(?:\S+ ){0,9}?licen[sc]e\b)")
+DATE = (r"(?:\d\d? )?(?:january|february|march|april|may|june|july|august|september|october|november|december)"
+        r"(?: \d\d?)? \d{4}")
+TITLE_END = re.compile(rf"(?: (?:international|unported|generic))?(?: (?:public )?licen[sc]e)?(?: (?:mit|isc))?(?: {DATE})?"
+                       r"(?: https? www.apache.org licenses)?$")
+#: Where a Creative Commons text says which one it is: by its heading, since version 4.0 in its first sentence.
+COMMONS_TEXT = re.compile(r"(?:(?:creative commons )?(?:legal code )?(?=attribution[a-z ]* [123]\.\d(?: unported| generic)?$)"
+                          r"|.*you accept and agree to be bound by the terms and conditions of this creative commons )")
+
+
+def _long(clauses: str) -> str:
+    return " (?:other )?".join(clauses.split())
+
+
+RULE = re.compile(r"(?<!\S)(?:" + "|".join(
+    [f"((?:named:{name} )?{clauses} )" for name, clauses in RULES]
+    + [rf"((?:named:{name} (?:other )?)?{_long(clauses)} (?:(?:other )?appendix (?:other )?named:\S+ )?)"
+       for name, clauses in LONG_RULES])
+    + rf"|(?:named:CC-\S+ )?text:(\S+) (?:other )?{_long(COMMONS_CLAUSES)} |named:(\S+) )")
+NAMED_RULES = [name for name, _ in RULES + LONG_RULES]
 
 FOUND = "array<struct<license:string,start:bigint,end:bigint>>"
 FOUND_TYPE = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -138,6 +208,9 @@ def sentence_ids(sentence: str) -> list[str]:
     title = TITLE.match(sentence)
     if title and (named := _name_at(sentence, title.end())) and TITLE_END.match(sentence, named[1]):
         ids.append((0, f"named:{named[0]}"))
+    commons = COMMONS_TEXT.match(sentence)
+    if commons and (named := _name_at(f"creative commons {sentence[commons.end():]}", 0)):
+        ids.append((0, f"text:{named[0]}"))
     for grant in GRANT.finditer(sentence):
         at = grant.end()
         while (link := LINK.match(sentence, at)) and (named := _name_at(sentence, link.end())):
@@ -166,7 +239,7 @@ def license_spans(text: str) -> list[tuple[str, int, int]]:
     for match in RULE.finditer(line):
         first = seen + line.count(" ", at, match.start())
         seen, at = first + match.group().count(" "), match.end()
-        name = match.group(match.lastindex) if match.lastindex > len(RULES) else RULES[match.lastindex - 1][0]
+        name = match.group(match.lastindex) if match.lastindex > len(NAMED_RULES) else NAMED_RULES[match.lastindex - 1]
         found.append((name, spans[first][0], spans[seen - 1][1]))
     return found
 

@@ -21,6 +21,37 @@ BSD_START = """Redistribution and use in source and binary forms are permitted p
 BSD_NAMES = "3. Neither the name of the holder nor the names of its contributors may be used to endorse or promote products.\n"
 BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS". IN NO EVENT SHALL THE COPYRIGHT HOLDER BE LIABLE."""
 
+MORE = "\n\nOther sentences of the text stand here.\n\n"
+APACHE = MORE.join([
+    "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/",
+    '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by this document.',
+    "Each Contributor hereby grants to You a perpetual, worldwide, irrevocable copyright license to reproduce the Work.",
+    "Each Contributor hereby grants to You a perpetual, worldwide, irrevocable patent license to make the Work.",
+    "You may reproduce and distribute copies of the Work or Derivative Works thereof, provided that You meet conditions.",
+    "While redistributing the Work or Derivative Works thereof, You may choose to offer a fee for warranty."])
+LGPL = MORE.join([
+    "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007",
+    "This version of the GNU Lesser General Public License incorporates the terms\nand conditions of version 3 of another.",
+    "You may convey a covered work under sections 3 and 4 of this License.",
+    "A proxy can decide whether future versions of the GNU Lesser General Public License shall apply."])
+GPL = MORE.join([
+    '"This License" refers to version 3 of the GNU General Public License.',
+    "You may convey verbatim copies of the Program's source code as you receive it, provided that you keep the notices.",
+    "You may convey a work based on the Program, provided that you also meet all of these conditions.",
+    "IN NO EVENT UNLESS REQUIRED BY APPLICABLE LAW OR AGREED TO IN WRITING WILL ANY COPYRIGHT HOLDER BE LIABLE."])
+AGPL = GPL.replace("GNU General", "GNU Affero General").replace("IN NO", "Under this License your modified version must "
+                                                             "prominently offer all users interacting with it remotely the source.\n\nIN NO")
+LATER = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
+COMMONS = MORE.join([
+    "the Licensor hereby grants You a worldwide, royalty-free license.", "In no event will the Licensor be liable to You.",
+    "Nothing in this Public License constitutes or may be interpreted as a limitation upon privileges."])
+COMMONS_4 = """Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International Public License
+
+By exercising the Licensed Rights, You accept and agree to be bound by the terms and conditions of this Creative Commons
+Attribution-NonCommercial-ShareAlike 4.0 International Public License ("Public License").
+"""
+
 
 def names(text):
     return [name for name, _, _ in license_spans(text)]
@@ -46,12 +77,23 @@ def names(text):
      ["GPL-2.0-or-later", "CC-BY-SA-4.0"]),
     ("This is not licensed under the MIT License. We like the Apache License, Version 2.0, very much.", []),
     ("A driving licence is needed, mit Brille. No permission was provided.", []),
+    (APACHE, ["Apache-2.0"]), (APACHE.partition(MORE)[2], ["Apache-2.0"]), (APACHE.partition(MORE)[0], ["Apache-2.0"]),
+    (LGPL, ["LGPL-3.0-only"]), (LGPL.partition(MORE)[2], ["LGPL-3.0-only"]),
+    (GPL, ["GPL-3.0-only"]), (AGPL, ["AGPL-3.0-only"]), (LATER + MORE + GPL, ["GPL-3.0-or-later", "GPL-3.0-only"]),
+    (GPL + "\n\nHow to Apply These Terms to Your New Programs\n\n" + LATER, ["GPL-3.0-only"]),
+    (COMMONS_4 + MORE + COMMONS, ["CC-BY-NC-SA-4.0"]),
+    ("Creative Commons Legal Code\n\nAttribution-NoDerivs 3.0 Unported\n" + MORE + COMMONS, ["CC-BY-ND-3.0"]),
+    (COMMONS, []), (GPL.partition(MORE)[2], []),
     ("", []), ("\n \n", []), ("licence " * 50_000, []),
 ])
 def test_licences_are_named(text, expected):
     assert names(text) == expected
 
 
+def test_long_texts_are_one_statement():
+    assert license_spans(APACHE) == [("Apache-2.0", 0, len(APACHE))]
+
+
 def test_spans_cover_the_sentences():
     text = "Été. \U0001F600 is here.\n  Released under the MIT License. The end."
     (_, start, end), = license_spans(text)
