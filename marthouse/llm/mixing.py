@@ -5,10 +5,11 @@ out in blocks of equal size: the source with the highest quotient
 ``target / (2 * blocks so far + 1)`` gets the next block, which gives whole
 block quotas whose sum is exact; the quota of a source is then dealt to its
 shards in the same way. Sources with a target below one block are dealt single
-words instead, so that the smallest source has its part in the mix. Inside a shard the documents are laid end to end in a
-seeded order and cut into blocks, and the quota is taken as whole passes over
-the shard plus a run of blocks from a seeded start, so that no more than a few
-documents of a shard are taken in part and none is taken more than twice.
+words instead, so that the smallest source has its part in the mix. Inside a
+shard the documents are laid end to end in a seeded order and cut into blocks,
+and the quota is taken as whole passes over the shard plus a run of blocks from
+a seeded start, so that no more than a few documents of a shard are taken in
+part and none is taken more than twice.
 
 Large sources have many shards, so a source with most of the words is spread
 over the cluster. The driver holds one row for each source and shard: at most
