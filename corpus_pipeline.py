@@ -15,17 +15,28 @@ from marthouse.llm.batches import documents
 from marthouse.session import new_run_id, work_path
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key``: ids may repeat, so it has a hash of the content as well."""
+    content = F.xxhash64(*[c for name in ("text", "source", "lang") for c in (F.col(name).isNull(), F.col(name))])
+    return docs.withColumn("row_key", F.struct("doc_id", content.alias("content")))
+
+
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    rejected = site_quality.classify(docs, labels, F.col("source"), F.col("lang")).where("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    labels, rows = spark.read.parquet(f"{tables_dir}/labels.parquet"), keyed(docs)
+    judged = site_quality.classify(rows, labels, F.col("source"), F.col("lang"), key_col="row_key")
+    return rows.join(judged.where("not kept").select("row_key"), "row_key", "left_anti").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near duplicates, the one with the smallest id."""
-    others = lsh_forest.near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    others = (lsh_forest.near_duplicates(rows, "row_key").groupBy("row_key", "class_id").agg(F.count("*").alias("n"))
+              .where("n > 1 or row_key <> class_id").checkpoint())
+    kept, repeated = rows.join(others, "row_key", "left_anti"), others.where("row_key = class_id")
+    if not repeated.isEmpty():  # the first of a class, more than once
+        kept = kept.unionByName(rows.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return kept.select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -173,10 +173,14 @@ def site_rates(scored: DataFrame) -> DataFrame:
 
 
 def classify(docs: DataFrame, labels: DataFrame, host: Column, path: Column, id_col: str = "doc_id",
-             text_col: str = "text") -> DataFrame:
-    """Per document: ``id_col``, ``kept``, ``score`` (log-odds of rejection), ``path_rate`` and its own evidence."""
+             text_col: str = "text", key_col: str | None = None) -> DataFrame:
+    """Per document: ``id_col``, ``kept``, ``score`` (log-odds of rejection), ``path_rate`` and its own evidence.
+
+    Where ids repeat, ``key_col`` names a column that tells the rows apart; the result has it instead of ``id_col``.
+    """
+    key_col = key_col or id_col
     model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, id_col, text_col))  # a few hundred weights
-    source = docs.select(docs[id_col].alias("id"), host.alias("host"), path.alias("path"), docs[text_col].cast("string").alias("text"))
+    source = docs.select(docs[key_col].alias("id"), host.alias("host"), path.alias("path"), docs[text_col].cast("string").alias("text"))
 
     def score(batches):
         for batch in slices(batches):
@@ -191,7 +195,7 @@ def classify(docs: DataFrame, labels: DataFrame, host: Column, path: Column, id_
     rates = site_rates(scored).select(F.col("host").alias("_host"), F.col("path").alias("_path"), "path_rate", "shift")
     total = worst + F.col("shift")
     return (scored.join(rates, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")))
-            .select(F.col("id").alias(id_col), (total < 0).alias("kept"), total.alias("score"), "path_rate",
+            .select(F.col("id").alias(key_col), (total < 0).alias("kept"), total.alias("score"), "path_rate",
                     F.col("poor").alias("poor_evidence"), F.col("toxic").alias("toxic_evidence")))
 
 
