@@ -3,8 +3,9 @@
 Candidates come from a MinHash LSH forest. Each of its tries sorts the
 documents by a sequence of MinHash values; documents with a common prefix are
 candidates. Prefixes start at full depth and are shortened until the forest is
-expected to find the target share of pairs at the threshold. Documents linked by
-candidates form a family; inside a family all pairs are compared exactly, by
+expected to find the target share of pairs at the threshold. That depth follows from
+the parameters alone, and prefixes cut there find all that longer ones find, so only
+a hash of each cut prefix is kept. Documents linked by candidates form a family; inside a family all pairs are compared exactly, by
 their whole shingle sets.
 
 Copies (equal shingle sets) are one node of the graph, so a text that
