@@ -22,10 +22,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marthouse.llm.batches import documents, slices
+from marthouse.llm.batches import documents, slices, texts
 
 #: Common words of English, German, French and Spanish.
 COMMON = frozenset("""
@@ -67,7 +67,7 @@ def likeness(a: np.ndarray, b: np.ndarray, at_least: float = 0.0) -> float:
         return float(len(a) == len(b))
     if at_least and abs(size_partition(len(a), at_least) - size_partition(len(b), at_least)) > 1:
         return 0.0
-    if min(len(a), len(b)) < at_least * max(len(a), len(b)):
+    if min(len(a), len(b)) / max(len(a), len(b)) < at_least:
         return 0.0
     common = len(np.intersect1d(a, b, assume_unique=True))
     return common / (len(a) + len(b) - common)
@@ -148,6 +148,55 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                  "near_edited double, near_next double, size_partition int").withColumnRenamed("id", id_col)
 
 
+def alike_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", at_least: float = ALIKE) -> DataFrame:
+    """Per document: ``id_col`` and ``n_alike``, the number of others with a fingerprint at least ``at_least`` alike.
+
+    ``at_least`` lies between 0 and 1. Equal fingerprints are compared as one. Two others are compared if they are in
+    one partition by size or in neighbouring ones and share one of their rarest signatures: of those, each set has so
+    many that two sets without a common one can't be alike enough.
+    """
+    source = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
+
+    def sign(batches):
+        for batch in slices(batches):
+            found = [signatures(t) for t in texts(batch)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([f.view(np.int32) for f in found], pa.list_(pa.int32())),
+                 pa.array([size_partition(len(f), at_least) for f in found], pa.int32())], names=["id", "signatures", "part"])
+
+    def compare(batches):
+        for batch in batches:
+            left, right = ([np.array(x, np.int32) for x in batch.column(c).to_pylist()] for c in ("left", "right"))
+            alike = pa.array([likeness(a, b, at_least) >= at_least for a, b in zip(left, right, strict=True)], pa.bool_())
+            yield batch.select(["a", "b"]).filter(alike)
+
+    kind = source.schema["id"].dataType.simpleString()
+    stored = (source.mapInArrow(sign, f"id {kind}, signatures array<int>, part int")
+              .withColumn("set_id", F.xxhash64("signatures")).checkpoint())
+    copies = stored.groupBy("set_id").agg(F.count("*").alias("copies"))
+    sets = stored.select("set_id", "signatures", "part").dropDuplicates(["set_id"])
+    each = sets.select("set_id", "part", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
+    rarest = Window.partitionBy("set_id").orderBy("n", "signature")
+    needed = F.ceil(F.col("size") * at_least - 1e-6)  # common signatures; the slack is for rounding
+    heads = (each.join(each.groupBy("signature").agg(F.count("*").alias("n")), "signature")
+             .withColumn("place", F.row_number().over(rarest)).where((F.col("place") <= F.col("size") - needed + 1) & (F.col("n") > 1))
+             .select("signature", "part", "set_id", "size").checkpoint())
+    own = heads.withColumnsRenamed({"set_id": "a", "size": "a_size"})
+    near = heads.select("signature", F.col("part").alias("home"), F.explode(F.array("part", F.col("part") + 1)).alias("part"),
+                        F.col("set_id").alias("b"), F.col("size").alias("b_size"))
+    pairs = (own.join(near, ["signature", "part"]).where("home < part or a < b")
+             .where(F.least("a_size", "b_size") / F.greatest("a_size", "b_size") >= at_least).select("a", "b").distinct())
+    links = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("signatures").alias("left")), "a")
+             .join(sets.select(F.col("set_id").alias("b"), F.col("signatures").alias("right")), "b")
+             .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+             .select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("link"))
+             .select(F.col("link.a").alias("one"), F.col("link.b").alias("set_id")))
+    others = links.join(copies, "set_id").groupBy(F.col("one").alias("set_id")).agg(F.sum("copies").alias("others"))
+    counts = copies.join(others, "set_id", "left").select(
+        "set_id", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_alike"))
+    return stored.select(F.col("id").alias(id_col), "set_id").join(counts, "set_id").select(id_col, "n_alike")
+
+
 def fingerprint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and its edited text, and how alike they and the next document's are."""
     return fingerprint_edits(documents(spark, tables_dir)).select(
