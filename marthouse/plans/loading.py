@@ -1,10 +1,11 @@
 """Loading the daily temperature mart: full reloads and incremental upserts.
 
 The mart (``iot_temp_daily``: ``noted_date, avg_temp, cnt, updated_at``) and
-its two top-5 tables live under a root folder as published runs (see
-``marthouse.sinks.publish``). A load never rewrites the run it reads: it
-writes the new mart into a new run, computes both top-5 tables from what it
-just wrote, and publishes the three tables together.
+its two top-5 tables live under a root folder as versions (see
+``marthouse.sinks.versions``). The mart is partitioned by month: an upsert reads and
+writes only the months of its rows, computes both top-5 tables from the merged
+mart, and publishes the three tables together. Loads may compete: each one is
+applied to what the one before it left.
 
 The load time ``now`` is one value per load. When it is not given, it is
 the logical time of the load: midnight after the newest staged date. That
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from marthouse.operators.merge import check_unique, last_n_days, stamp, upsert
 from marthouse.operators.ranking import coldest_days, hottest_days
 from marthouse.plans import readings
-from marthouse.sinks.publish import latest_run, new_run, read_published
+from marthouse.sinks.publish import new_run
+from marthouse.sinks.versions import Load, load_tables, read_version
 from marthouse.session import new_run_id, work_path
 from marthouse.sources.files import read_csv_strict, read_table
 from marthouse.sources.schemas import CLEAN_READINGS, DAILY, DAILY_MART
@@ -35,6 +37,7 @@ MART = "iot_temp_daily"
 HOTTEST = "top5_hottest_days"
 COLDEST = "top5_coldest_days"
 STAGING = "iot_temp_daily_src"
+CLEAN = "iot_temp_clean"
 KEYS = ["noted_date"]
 
 
@@ -47,13 +50,44 @@ def _now(batch: DataFrame, now: datetime | None) -> datetime | Column:
     return now if now is not None else logical_load_time(batch)
 
 
+def month_of_day() -> Column:
+    """Partition of a daily row."""
+    return F.substring(F.col("noted_date").cast("string"), 1, 7)
+
+
+def _refresh_top_days(load: Load) -> None:
+    """Recompute both top-5 tables from the whole mart as the load leaves it."""
+    mart = load.read(MART)
+    load.write(HOTTEST, hottest_days(mart, nulls_first=True))
+    load.write(COLDEST, coldest_days(mart))
+
+
 def _publish_mart(spark: SparkSession, target_root: str, mart: DataFrame) -> DataFrame:
-    """Write the mart and its top-5 tables as one new published run."""
-    with new_run(spark, target_root) as run:
-        run.write(MART, mart.select(*DAILY_MART.fieldNames()))
-        written = run.read(MART)
-        run.write_many({HOTTEST: hottest_days(written, nulls_first=True), COLDEST: coldest_days(written)})
-    return run.read(MART)
+    """Replace the whole mart and its top-5 tables; returns the published mart."""
+    def change(load: Load) -> None:
+        load.write(MART, mart.select(*DAILY_MART.fieldNames()), month_of_day())
+        _refresh_top_days(load)
+
+    return read_version(spark, target_root, MART, load_tables(spark, target_root, change))
+
+
+def upsert_mart(spark: SparkSession, rows: DataFrame, target_root: str, now: datetime | Column,
+                initial_mart: DataFrame | None = None) -> DataFrame:
+    """Upsert daily rows into the mart, rewriting only their months; returns the published mart.
+
+    The current mart is the newest version under ``target_root`` or, before the first load, ``initial_mart``.
+    """
+    months = [r.month for r in rows.select(month_of_day().alias("month")).distinct().collect()]  # one row per month
+
+    def change(load: Load) -> None:
+        if MART not in load:
+            first = spark.createDataFrame([], DAILY_MART) if initial_mart is None else initial_mart
+            load.write(MART, first.select(*DAILY_MART.fieldNames()), month_of_day())
+        if months:
+            load.write(MART, upsert(load.read(MART, months), rows, KEYS, now), month_of_day(), instead_of=months)
+        _refresh_top_days(load)
+
+    return read_version(spark, target_root, MART, load_tables(spark, target_root, change))
 
 
 def full_load(spark: SparkSession, batch: DataFrame, target_root: str,
@@ -76,23 +110,13 @@ def incremental_load(spark: SparkSession, batch: DataFrame, target_root: str,
 
     The batch is first staged (a published run under ``staging_root`` that
     replaces earlier staging contents) and the window is taken from the
-    staged copy. The current mart is the newest published run under
-    ``target_root`` or, before the first load, ``initial_mart``. Returns the
-    published merged mart.
+    staged copy. Returns the published merged mart.
     """
     if staging_root is not None:
         with new_run(spark, staging_root) as run:
             run.write(STAGING, batch.select(*DAILY.fieldNames()))
         batch = run.read(STAGING)
-    if latest_run(spark, target_root) is not None:
-        current = read_published(spark, target_root, MART)
-    elif initial_mart is not None:
-        current = initial_mart.select(*DAILY_MART.fieldNames())
-    else:
-        current = spark.createDataFrame([], DAILY_MART)
-    window = last_n_days(batch, "noted_date", days_back)
-    merged = upsert(current, window, KEYS, _now(batch, now))
-    return _publish_mart(spark, target_root, merged)
+    return upsert_mart(spark, last_n_days(batch, "noted_date", days_back), target_root, _now(batch, now), initial_mart)
 
 
 def read_staged_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -118,15 +142,18 @@ def reload_outputs(spark: SparkSession, csv_dir: str, target_root: str,
     failing on a bad value, and replace the previous four tables together.
     """
     base = csv_dir.rstrip("/")
-    clean = read_csv_strict(spark, f"{base}/iot_temp_clean", CLEAN_READINGS)
+    clean = read_csv_strict(spark, f"{base}/{CLEAN}", CLEAN_READINGS)
     daily = read_csv_strict(spark, f"{base}/{MART}", DAILY)
     mart = stamp(check_unique(daily, KEYS, "daily table"), _now(daily, now))
-    with new_run(spark, target_root) as run:
-        run.write("iot_temp_clean", clean)
-        run.write(MART, mart.select(*DAILY_MART.fieldNames()))
-        run.write(HOTTEST, read_csv_strict(spark, f"{base}/{HOTTEST}", DAILY))
-        run.write(COLDEST, read_csv_strict(spark, f"{base}/{COLDEST}", DAILY))
-    return {name: run.read(name) for name in run.tables}
+
+    def change(load: Load) -> None:
+        load.write(CLEAN, clean)
+        load.write(MART, mart.select(*DAILY_MART.fieldNames()), month_of_day())
+        for name in (HOTTEST, COLDEST):
+            load.write(name, read_csv_strict(spark, f"{base}/{name}", DAILY))
+
+    number = load_tables(spark, target_root, change)
+    return {name: read_version(spark, target_root, name, number) for name in (CLEAN, MART, HOTTEST, COLDEST)}
 
 
 # ---------------------------------------------------------------- queries
@@ -168,8 +195,7 @@ def load_readings_incremental(spark: SparkSession, tables_dir: str, days_back: i
 def upsert_all_staged_days(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
     """Every staged row upserted into the mart, published as a new version."""
     batch = _staged(spark, tables_dir)
-    merged = upsert(_mart(spark, tables_dir), batch, KEYS, _now(batch, now))
-    return _publish_mart(spark, work_path(spark, "daily_upsert_all", _fresh()), merged)
+    return upsert_mart(spark, batch, work_path(spark, "daily_upsert_all", _fresh()), _now(batch, now), _mart(spark, tables_dir))
 
 
 def mart_hottest_days(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from marthouse.__main__ import run
 from marthouse.sinks.files import write_csv
-from marthouse.sinks.publish import read_published
+from marthouse.sinks.versions import read_version
 
 
 def test_transform_then_reload(spark, odd, scratch, capsys):
@@ -13,7 +13,7 @@ def test_transform_then_reload(spark, odd, scratch, capsys):
     run(spark, ["transform-readings", f"{scratch}/raw", f"{scratch}/out"])
     assert "rows_kept=" in capsys.readouterr().out
     run(spark, ["reload-outputs", f"{scratch}/out", f"{scratch}/mart"])
-    assert read_published(spark, f"{scratch}/mart", "iot_temp_daily").count() > 0
+    assert read_version(spark, f"{scratch}/mart", "iot_temp_daily").count() > 0
 
 
 def test_consume_shows_messages(spark, odd, capsys):

@@ -12,7 +12,8 @@ from marthouse.plans import loading as L
 from marthouse.plans import readings as R
 from marthouse.plans import topics as T
 from marthouse.sinks.files import write_csv
-from marthouse.sinks.publish import published_runs, read_published
+from marthouse.sinks.publish import read_published
+from marthouse.sinks.versions import version_numbers
 from marthouse.sources.files import read_json_records
 from marthouse.sources.jdbc import read_jdbc, write_jdbc
 from marthouse.sources.schemas import PET_ENVELOPE
@@ -57,12 +58,12 @@ def test_reload_outputs_replaces_all_four_together(spark, odd, scratch):
     assert set(tables) == {"iot_temp_clean", L.MART, L.HOTTEST, L.COLDEST}
     assert tables[L.MART].count() == R.transform_readings(spark, odd).count()
     assert tables[L.MART].where(F.col("updated_at").isNull()).count() == 0
-    runs = published_runs(spark, f"{scratch}/mart")
+    runs = version_numbers(spark, f"{scratch}/mart")
     with open(f"{scratch}/out/{L.COLDEST}/bad.csv", "w") as fh:
         fh.write("noted_date,avg_temp,cnt\nnot-a-date,1.0,2\n")
     with pytest.raises(Exception):
         L.reload_outputs(spark, f"{scratch}/out", f"{scratch}/mart")
-    assert published_runs(spark, f"{scratch}/mart") == runs
+    assert version_numbers(spark, f"{scratch}/mart") == runs
 
 
 def test_incremental_job_from_csv(spark, sf001, scratch):

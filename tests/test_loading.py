@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from marthouse.operators.merge import last_n_days, upsert
 from marthouse.plans import loading as L
 from marthouse.sinks.files import write_csv
-from marthouse.sinks.publish import published_runs, read_published
+from marthouse.sinks.versions import read_version, version_numbers
 from marthouse.sources.schemas import DAILY, DAILY_MART
 from tests.conftest import assert_same_rows, normalize
 
@@ -77,13 +77,13 @@ def test_incremental_rerun_is_idempotent_and_failure_keeps_previous(spark, sf001
     again = normalize(tuple(r) for r in L.incremental_load(
         spark, batch, root, initial, 7, NOW, staging_root=f"{scratch}/staging").collect())
     assert first == again
-    runs = published_runs(spark, root)
+    runs = version_numbers(spark, root)
     bad = batch.unionByName(batch.orderBy("noted_date", ascending=False).limit(1))
     with pytest.raises(Exception):
         L.incremental_load(spark, bad, root, initial, 7, NOW)
-    assert published_runs(spark, root) == runs
-    assert normalize(tuple(r) for r in read_published(spark, root, L.MART).collect()) == first
-    hot = read_published(spark, root, L.HOTTEST).collect()
+    assert version_numbers(spark, root) == runs
+    assert normalize(tuple(r) for r in read_version(spark, root, L.MART).collect()) == first
+    hot = read_version(spark, root, L.HOTTEST).collect()
     assert len(hot) == 5 and hot[0].avg_temp is None
 
 
@@ -94,7 +94,7 @@ def test_full_load_from_typed_csv(spark, sf001, scratch):
     out = L.full_load(spark, staged, f"{scratch}/full", NOW)
     assert out.count() == batch.count()
     assert {r.updated_at for r in out.collect()} == {NOW}
-    assert read_published(spark, f"{scratch}/full", L.COLDEST).count() == 5
+    assert read_version(spark, f"{scratch}/full", L.COLDEST).count() == 5
 
 
 def test_typed_csv_read_fails_on_text(spark, scratch):
