@@ -1,7 +1,8 @@
 """Durations between timestamps, kept fractional.
 
-``timestamp_diff('MINUTE', ...)`` truncates, so durations are taken in
-microseconds (an exact integer) and divided last.
+Durations are taken in microseconds (an exact integer) and divided last. They are the difference of wall-clock
+times: ``timestamp_diff`` would read times without zone in the session's zone, and lose or gain an
+hour where its clocks change.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -17,9 +19,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _micros_of_day(ts: Column) -> Column:
+    seconds = F.date_part(F.lit("SECOND"), ts) * 1_000_000  # a decimal with all six digits
+    return (F.hour(ts) * 60 + F.minute(ts)).cast("long") * MICROS_PER_MINUTE + seconds.cast("long")
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in microseconds; negative when end precedes start."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    start, end = _col(start), _col(end)
+    return F.datediff(end, start).cast("long") * MICROS_PER_DAY + _micros_of_day(end) - _micros_of_day(start)
 
 
 def duration_minutes(start: Column | str, end: Column | str) -> Column:
@@ -38,3 +46,10 @@ def hour_start(ts: Column | str) -> Column:
     """
     ts = _col(ts)
     return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.date_part(F.lit("SECOND"), ts))
+
+
+def iso_text(ts: Column | str) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss.SSSSSS``, the wall-clock time itself in every session zone."""
+    ts = _col(ts)
+    return F.concat(F.replace(F.substring(ts.cast("string"), 1, 19), F.lit(" "), F.lit("T")), F.lit("."),
+                    F.lpad((_micros_of_day(ts) % 1_000_000).cast("string"), 6, "0"))

@@ -130,6 +130,16 @@ AUDIT_TABLE = "load_audit"
 MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def relational_frames(collections: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The relational tables of the given collections."""
+    frames = {}
+    for table, (source, normalize) in RELATIONAL_TABLES.items():
+        if source in collections:
+            out = normalize(collections[source])
+            frames[table] = out.withColumn("id", child_id(*CHILD_IDS[table])) if table in CHILD_IDS else out
+    return frames
+
+
 def replicate(spark: SparkSession, collections: dict[str, DataFrame], target_root: str) -> DataFrame:
     """Normalize the given collections into their tables (all five give ten), all or nothing.
 
@@ -141,13 +151,8 @@ def replicate(spark: SparkSession, collections: dict[str, DataFrame], target_roo
     ``load_audit``. Returns the row count of each written table, read back
     from the run.
     """
-    frames = {}
-    tables = {t: parts for t, parts in RELATIONAL_TABLES.items() if parts[0] in collections}
-    for table, (source, normalize) in tables.items():
-        out = normalize(collections[source])
-        if table in CHILD_IDS:
-            out = out.withColumn("id", child_id(*CHILD_IDS[table]))
-        frames[table] = out
+    frames = relational_frames(collections)
+    tables = list(frames)
     with new_run(spark, target_root) as run:
         run.write_many(frames)
         parents = [run.read(t).select(F.lit(RELATIONAL_TABLES[t][0]).alias("collection"))

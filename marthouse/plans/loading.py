@@ -24,7 +24,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marthouse.operators.merge import check_unique, last_n_days, stamp, upsert
+from marthouse.operators.merge import check_unique, last_n_days, ntz_literal, stamp, upsert
 from marthouse.operators.ranking import coldest_days, hottest_days
 from marthouse.plans import readings
 from marthouse.sinks.publish import new_run
@@ -38,6 +38,7 @@ HOTTEST = "top5_hottest_days"
 COLDEST = "top5_coldest_days"
 STAGING = "iot_temp_daily_src"
 CLEAN = "iot_temp_clean"
+HISTORY = "iot_temp_daily_history"
 KEYS = ["noted_date"]
 
 
@@ -119,6 +120,39 @@ def incremental_load(spark: SparkSession, batch: DataFrame, target_root: str,
     return upsert_mart(spark, last_n_days(batch, "noted_date", days_back), target_root, _now(batch, now), initial_mart)
 
 
+def load_history(spark: SparkSession, batch: DataFrame, target_root: str, initial_mart: DataFrame | None = None,
+                 days_back: int = 7, now: datetime | None = None) -> DataFrame:
+    """Apply the last ``days_back`` days of the batch to the history of the mart; returns all its versions of rows.
+
+    Each version of a daily row was in the mart from ``valid_from`` (NULL: since ever) until ``valid_to`` (NULL: it still is). An
+    applied row ends the version of its date and adds its own, even if no value changed. Only the
+    months of the applied rows are rewritten. Before the first load the history is ``initial_mart``.
+    """
+    rows, time = last_n_days(batch.select(*DAILY.fieldNames()), "noted_date", days_back), _now(batch, now)
+    months = [r.month for r in rows.select(month_of_day().alias("month")).distinct().collect()]  # one row per month
+    no_time = F.lit(None).cast("timestamp_ntz")
+
+    def change(load: Load) -> None:
+        if HISTORY not in load:
+            first = spark.createDataFrame([], DAILY_MART) if initial_mart is None else initial_mart
+            load.write(HISTORY, first.select(*DAILY.fieldNames(), F.col("updated_at").alias("valid_from"),
+                                             no_time.alias("valid_to")), month_of_day())
+        if months:
+            new = stamp(check_unique(rows, KEYS, "staged batch"), time, "valid_from").withColumn("valid_to", no_time)
+            old = load.read(HISTORY, months).join(new.select(*KEYS, F.col("valid_from").alias("ended")), KEYS, "left")
+            ended = old.withColumn("valid_to", F.coalesce("valid_to", "ended")).drop("ended")
+            load.write(HISTORY, ended.unionByName(new), month_of_day(), instead_of=months)
+
+    return read_version(spark, target_root, HISTORY, load_tables(spark, target_root, change))
+
+
+def mart_as_of(history: DataFrame, time: datetime) -> DataFrame:
+    """The mart as it stood at a time, loads of that very moment included."""
+    at = ntz_literal(time)
+    return (history.where((F.col("valid_from").isNull() | (F.col("valid_from") <= at)) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+            .select(*DAILY.fieldNames(), F.col("valid_from").alias("updated_at")))
+
+
 def read_staged_csv(spark: SparkSession, path: str) -> DataFrame:
     """The staged daily batch from CSV with its declared types; bad values fail."""
     return read_csv_strict(spark, path, DAILY)
@@ -198,6 +232,14 @@ def upsert_all_staged_days(spark: SparkSession, tables_dir: str, now: datetime |
     return upsert_mart(spark, batch, work_path(spark, "daily_upsert_all", _fresh()), _now(batch, now), _mart(spark, tables_dir))
 
 
+def daily_mart_history(spark: SparkSession, tables_dir: str, days_back: int = 7,
+                       now: datetime = datetime(2025, 1, 1)) -> DataFrame:
+    """Every version of the mart's rows before and after the last staged days are loaded."""
+    history = load_history(spark, _staged(spark, tables_dir), work_path(spark, "daily_history", _fresh()),
+                           _mart(spark, tables_dir), days_back, now)
+    return history.withColumn("is_current", F.col("valid_to").isNull())
+
+
 def mart_hottest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top five days of the merged mart, a NULL mean ranking highest."""
     return hottest_days(merged_mart(spark, tables_dir), nulls_first=True)
@@ -245,6 +287,17 @@ RECENT_STAGED_DAYS_SQL = _WINDOW_SQL + " SELECT noted_date, avg_temp, cnt FROM w
 
 LOAD_READINGS_INCREMENTAL_SQL = _WINDOW_SQL + " SELECT * FROM merged"
 
+DAILY_MART_HISTORY_SQL = """
+WITH win AS (SELECT * FROM temp_daily_staged
+             WHERE noted_date >= (SELECT max(noted_date) FROM temp_daily_staged) - INTERVAL 7 DAY),
+versions AS (
+  SELECT noted_date, avg_temp, cnt, updated_at AS valid_from,
+         CASE WHEN noted_date IN (SELECT noted_date FROM win) THEN TIMESTAMP '2025-01-01' END AS valid_to
+  FROM temp_daily_mart
+  UNION ALL
+  SELECT noted_date, avg_temp, cnt, TIMESTAMP '2025-01-01', NULL FROM win)
+SELECT *, valid_to IS NULL AS is_current FROM versions"""
+
 MART_HOTTEST_DAYS_SQL = _WINDOW_SQL + """
 SELECT noted_date, avg_temp, cnt FROM merged ORDER BY avg_temp DESC NULLS FIRST, noted_date LIMIT 5"""
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marthouse.functions.parsing import parse_iso_timestamp_ntz
 from marthouse.functions.text import decode_utf8
-from marthouse.functions.time import MICROS_PER_MINUTE, micros_between
+from marthouse.functions.time import MICROS_PER_MINUTE, iso_text, micros_between
 from marthouse.operators.ranking import first_rows
 from marthouse.session import new_run_id, work_path
 from marthouse.sinks.publish import latest_run, new_run
@@ -27,6 +27,9 @@ from marthouse.sources.topics import TopicSource, kafka_options, read_topic, sta
 DEFAULT_TOPIC = "test-topic"
 EVENTS_TOPIC = "site-events"
 APP_TOPIC = "app-events"
+#: Fields of an event message, whatever their JSON types.
+EVENT_MESSAGE = "event_id variant, timestamp variant, event_type variant, page variant"
+PARSED = "_parsed_value"
 
 
 def decoded(records: DataFrame) -> DataFrame:
@@ -39,15 +42,25 @@ def parse_events(records: DataFrame) -> DataFrame:
 
     The value is parsed once into a VARIANT, so the JSON types of the fields
     can be checked (a number or object is not text) and every field is
-    extracted without a second parse. The parser ignores what follows a
-    complete value, so the value is read as the first element of an array
-    whose second one is its own hash: any other text after it breaks that. ``event_time`` is the
+    extracted without a second parse. The variant is a column generated for each row, which keeps the
+    optimizer from copying the parser into every expression and filter that uses
+    it. The parser ignores what follows a complete value, so the value is read as the first element of an array
+    whose second one is its own hash: any other text after it breaks that. It also rejects objects that
+    repeat a name; of those, the last value of each field counts. ``event_time`` is the
     payload's ``yyyy-MM-ddTHH:mm:ss[.f]`` text as a time without zone, NULL
     when it does not match. A record with a bad time still counts as parsed.
     """
     text = F.col("value").cast("string")
     end = F.xxhash64(text)
-    v = F.try_parse_json(F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(","), end, F.lit("]"))))
+
+    def enclosed(json: Column) -> Column:
+        return F.concat(F.lit("["), json, F.lit(","), end, F.lit("]"))
+
+    valid = F.when(F.is_valid_utf8(text), text)
+    repeats = F.when(F.json_array_length(enclosed(valid)) == 2, F.when(
+        valid.rlike(r"^\s*\{"), F.to_json(F.from_json(valid, EVENT_MESSAGE))).otherwise("[]"))
+    parsed = F.coalesce(F.try_parse_json(enclosed(valid)), F.try_parse_json(enclosed(repeats)))
+    v = F.col(PARSED)
 
     def kind(path: str) -> Column:
         return F.coalesce(F.schema_of_variant(F.try_variant_get(v, path, "variant")), F.lit("VOID"))
@@ -62,7 +75,7 @@ def parse_events(records: DataFrame) -> DataFrame:
              .when(kind("$[0].event_id") == "VOID", "no_event_id")
              .when(kind("$[0].event_id") != "STRING", "event_id_not_text")
              .when(event_time.isNull(), "bad_time").otherwise("none"))
-    return records.select(
+    return records.select("*", F.explode_outer(F.array(parsed)).alias(PARSED)).select(
         *records.columns, fault.isin("none", "bad_time").alias("parsed"), field("event_id").alias("event_id"),
         event_time.alias("event_time"), field("event_type").alias("event_type"), field("page").alias("page"),
         fault.alias("fault"))
@@ -75,15 +88,15 @@ def _event_columns() -> list[Column]:
 def parse_event_messages_job(spark: SparkSession, source: TopicSource, quarantine_root: str) -> DataFrame:
     """Parse the site-events topic; quarantine what does not parse.
 
-    The parsed records and the quarantine (topic, partition, offset, raw
-    value) are written together as one published run; returns the parsed
-    records from it.
+    Both go into one table of a published run, ``messages``, in a partition each: records with ``parsed``
+    true have their fields, the others their raw ``value``. So the topic is read and parsed once.
+    Returns the parsed records from the run.
     """
     parsed = parse_events(read_topic(spark, EVENTS_TOPIC, source))
     with new_run(spark, quarantine_root) as run:
-        run.write("events", parsed.where("parsed").select("partition", "offset", *_event_columns()))
-        run.write("quarantine", parsed.where(~F.col("parsed")).select("topic", "partition", "offset", "value"))
-    return run.read("events")
+        run.write("messages", parsed.select("topic", "partition", "offset", *_event_columns(), "fault",
+                                            F.when(~F.col("parsed"), F.col("value")).alias("value"), "parsed"), ["parsed"])
+    return run.read("messages").where("parsed").select("partition", "offset", *_event_columns())
 
 
 def consume_from_offsets(spark: SparkSession, topic: str, source: TopicSource,
@@ -138,7 +151,7 @@ def publish_events(spark: SparkSession, events: DataFrame, topic: str, folder: s
     started_ms = int(time.time() * 1000)
     payload = F.to_json(F.struct(
         F.col("event_id"),
-        F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
+        iso_text("timestamp").alias("timestamp"),
         F.col("event_type"), F.col("details.page").alias("page")), {"ignoreNullFields": "false"})
     write_topic(spark, events.select(F.col("event_id").cast("binary").alias("key"),
                                      payload.cast("binary").alias("value")),

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,7 +99,7 @@ class Load:
         self.spark, self.root = spark, root.rstrip("/")
         self.number = max(version_numbers(spark, self.root), default=0) + 1
         self.tables = _tables(spark, self.root, self.number - 1)
-        self.folder, self.written = f"data/{new_run_id()}", 0
+        self.folder, self.numbers, self.changed = f"data/{new_run_id()}", count(1), False
 
     def __contains__(self, table: str) -> bool:
         return table in self.tables
@@ -115,8 +116,8 @@ class Load:
 
         ``part`` gives the partition of each row as plain text; without it the table has one partition.
         """
-        self.written += 1
-        folder = f"{self.folder}/{self.written}-{table}"
+        self.changed = True
+        folder = f"{self.folder}/{next(self.numbers)}-{table}"  # tables may be written side by side
         if part is None:
             frame.write.parquet(f"{self.root}/{folder}")
             parts = {WHOLE: folder}
@@ -153,12 +154,14 @@ def load_tables(spark: SparkSession, root: str, change: Callable[[Load], None],
     """Run ``change`` on the newest version and publish what it leaves; returns the new version's number.
 
     If another load publishes first, ``change`` runs again on that load's tables.
-    If it fails, its folders are removed and the newest version stays.
+    If it fails, its folders are removed and the newest version stays. A ``change`` that writes nothing makes no version.
     """
     for _ in range(attempts):
         load, published = Load(spark, root), False
         try:
             change(load)
+            if not load.changed:
+                return load.number - 1
             published = load.publish()
         finally:
             if not published:

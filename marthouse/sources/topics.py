@@ -69,18 +69,33 @@ def read_topic(spark: SparkSession, topic: str, source: TopicSource,
     """All records of ``topic`` from the starting offsets to the latest at read time."""
     if source.table is not None:
         return spark.read.parquet(source.table).where(F.col("topic") == F.lit(topic)).select(*RECORD_COLUMNS)
-    return (spark.read.format("kafka").options(**kafka_options(spark))
-            .option("subscribe", topic).option("startingOffsets", starting_offsets)
-            .option("endingOffsets", "latest").load().select(*RECORD_COLUMNS))
+    return _wall_clock(spark.read.format("kafka").options(**kafka_options(spark))
+                       .option("subscribe", topic).option("startingOffsets", starting_offsets)
+                       .option("endingOffsets", "latest").load().select(*RECORD_COLUMNS))
 
 
-def read_all_topics(spark: SparkSession, source: TopicSource, pattern: str = ".*") -> DataFrame:
-    """Every record of every topic matching ``pattern``."""
-    if source.table is not None:
-        return spark.read.parquet(source.table).where(F.col("topic").rlike(pattern)).select(*RECORD_COLUMNS)
-    return (spark.read.format("kafka").options(**kafka_options(spark))
-            .option("subscribePattern", pattern).option("startingOffsets", "earliest")
-            .option("endingOffsets", "latest").load().select(*RECORD_COLUMNS))
+@dataclass(frozen=True)
+class SourceFile:
+    path: str
+    length: int
+    modified: int
+
+
+def source_files(spark: SparkSession, path: str) -> list[SourceFile]:
+    """The data files of a landed topic."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found, files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True), []
+    while found.hasNext():
+        status = found.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            files.append(SourceFile(status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return files
+
+
+def _wall_clock(records: DataFrame) -> DataFrame:
+    """Kafka's append time, an instant, as a UTC time without zone, like that of landed topics."""
+    return records.withColumn("timestamp", F.timestamp_add(
+        "MICROSECOND", F.unix_micros("timestamp"), F.lit("1970-01-01").cast("timestamp_ntz")))
 
 
 def stream_topics(spark: SparkSession, source: TopicSource, topic: str | None = None,
@@ -108,4 +123,4 @@ def stream_topics(spark: SparkSession, source: TopicSource, topic: str | None =
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     reader = reader.option("subscribe", topic) if topic else reader.option("subscribePattern", ".*")
-    return reader.load().select(*RECORD_COLUMNS)
+    return _wall_clock(reader.load().select(*RECORD_COLUMNS))
