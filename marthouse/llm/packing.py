@@ -28,8 +28,8 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
 GROUP_PIECES = 2048
 SEED = 29
-#: Words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+#: Characters of new words after which a worker forgets the words that did not come up since it last did so.
+REMEMBERED_CHARS = 2_500_000
 
 
 class Encoder:
@@ -57,6 +57,8 @@ class Encoder:
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a run of letters
         self.closes[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+        self.size = 0
 
     def _ids(self, parts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
@@ -85,10 +87,13 @@ class Encoder:
         if self.folds_case:
             batch = [t.encode().lower().decode() for t in batch]
         split = [t.replace("\n", " ").split(" ") for t in batch]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        if self.size > REMEMBERED_CHARS:
+            self.known, self.before, self.size = {}, self.known, 0
         if new := {w for w in set().union(*split) if w not in self.known}:
-            self._learn(new)
+            again = {w: self.before[w] for w in new if w in self.before}
+            self.known.update(again)
+            self.size += sum(map(len, new))
+            self._learn(new - again.keys())
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
 

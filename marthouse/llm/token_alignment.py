@@ -36,9 +36,9 @@ from marthouse.llm.shingles import mixed
 
 #: How the byte-level vocabulary parts a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Links of remembered windows after which a worker starts anew.
-REMEMBERED_LINKS = 2_000_000
+REMEMBERED_LINKS = 1_000_000
 ID = np.dtype("<u4")
 
 
