@@ -12,8 +12,12 @@ Jobs:
     json-to-flat ENVELOPES_DIR OUT_DIR        flatten pet envelopes to CSV
     employee-report PREFIX [--which first|latest|all]
     replicate EXPORT_ROOT REPLICA_ROOT        document exports -> ten published tables
+    replicate-changes EXPORT_ROOT REPLICA_ROOT  apply only new, changed and deleted documents
     build-marts REPLICA_ROOT MARTS_ROOT       rebuild both marts from the replica
     consume TOPIC [--table PATH] [--show N]   show a topic's messages, untruncated
+            [--out DIR | --resume OFFSETS_ROOT]   write them all to a new folder, or only those not read before
+    parse-events QUARANTINE_ROOT [--table PATH]   parsed site events and a quarantine, as one published run
+    stream-hourly-final FOLDER TOPIC [--table PATH]  hourly counts, written once they are final
     publish-messages TOPIC N [--folder PATH]  produce "message 0" ... "message N-1"
     export-collections TABLES_DIR EXPORT_ROOT write the five collections as JSON and audit them
     stream-ingest SINK_TABLE CHECKPOINT [--table PATH]   all topics -> table, exactly once
@@ -29,7 +33,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from marthouse.plans import documents, loading, marts, payroll, pets, readings, topics
+from marthouse.plans import documents, loading, marts, payroll, pets, readings, replication, topics
 from marthouse.session import build_session
 from marthouse.sources.topics import TopicSource
 from marthouse.streaming import topics as streaming
@@ -61,6 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("replicate")
     s.add_argument("export_root")
     s.add_argument("replica_root")
+    s = sub.add_parser("replicate-changes")
+    s.add_argument("export_root")
+    s.add_argument("replica_root")
     s = sub.add_parser("build-marts")
     s.add_argument("replica_root")
     s.add_argument("marts_root")
@@ -68,6 +75,16 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("topic")
     s.add_argument("--table", default=None, help="Parquet copy of the topic instead of Kafka")
     s.add_argument("--show", type=int, default=20, help="messages to display")
+    where = s.add_mutually_exclusive_group()
+    where.add_argument("--out", default=None, help="new folder for all messages, as Parquet")
+    where.add_argument("--resume", default=None, help="folder of stored offsets; reads and stores what came since")
+    s = sub.add_parser("parse-events")
+    s.add_argument("quarantine_root")
+    s.add_argument("--table", default=None, help="Parquet copy of the topic instead of Kafka")
+    s = sub.add_parser("stream-hourly-final")
+    s.add_argument("folder", help="checkpoint and result folder of the job")
+    s.add_argument("topic")
+    s.add_argument("--table", default=None, help="Parquet copy of the topic instead of Kafka")
     s = sub.add_parser("publish-messages")
     s.add_argument("topic")
     s.add_argument("n", type=int)
@@ -110,10 +127,25 @@ def run(spark: SparkSession, argv: list[str]) -> None:
         payroll.employee_report_job(spark, args.prefix, args.which).show(truncate=False)
     elif args.job == "replicate":
         documents.replicate_from_exports(spark, args.export_root, args.replica_root).show(truncate=False)
+    elif args.job == "replicate-changes":
+        collections = documents.read_exports(spark, args.export_root)
+        replication.apply_export(spark, collections, args.replica_root).show(truncate=False)
     elif args.job == "build-marts":
         marts.build_marts_job(spark, args.replica_root, args.marts_root).show(truncate=False)
     elif args.job == "consume":
-        topics.consume_job(spark, args.topic, TopicSource(table=args.table)).show(args.show, truncate=False)
+        source = TopicSource(table=args.table)
+        if args.resume:
+            print("new messages", topics.consume_from_offsets(spark, args.topic, source, args.resume).count())
+        elif args.out:
+            topics.consume_job(spark, args.topic, source).write.parquet(args.out)
+            print("messages", spark.read.parquet(args.out).count())
+        else:
+            topics.consume_job(spark, args.topic, source).show(args.show, truncate=False)
+    elif args.job == "parse-events":
+        print("events", topics.parse_event_messages_job(spark, TopicSource(table=args.table), args.quarantine_root).count())
+    elif args.job == "stream-hourly-final":
+        streaming.final_hourly_counts(spark, TopicSource(table=args.table), args.topic, args.folder).orderBy(
+            "window_start", "event_type").show(truncate=False)
     elif args.job == "publish-messages":
         topics.publish_messages(spark, topics.messages(spark, args.n), args.topic, args.folder)
         print("published", args.n)

@@ -1,7 +1,10 @@
-"""Profiles of a raw table: shape, category frequencies, time ranges."""
+"""Profiles of a raw table: shape, frequent values, time ranges."""
 
 from __future__ import annotations
 
+from functools import reduce
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,30 @@ def value_counts(df: DataFrame, col: str, count_name: str = "n") -> DataFrame:
             .orderBy(F.desc(count_name), F.asc_nulls_first(col)))
 
 
+#: Parts in which the tasks' sketches are merged before the last merge.
+SKETCH_PARTS = 256
+
+
+def frequent_values(df: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
+    """``column_name``, ``value`` (as text) and ``approx_count`` of the values that at least ``share`` of all rows hold.
+
+    One scan counts all columns in frequent-items sketches, so a column with as many values as rows costs no more
+    than others and nothing is grouped by value. Counts, and the line between frequent and rare values, are off by at most
+    ``error`` of the rows. NULL and the empty text are values.
+    """
+    # A sketch errs by 3.5 rows in as many as it has places. Half the error is left for the line between the values.
+    tracked, most = ceil(7 / error), int(1 / (share - error)) + 1
+    sketches = df.groupBy((F.spark_partition_id() % SKETCH_PARTS).alias("part")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.expr(f"approx_top_k_accumulate(CAST(`{c}` AS STRING), {tracked})").alias(f"c{i}")
+                                        for i, c in enumerate(df.columns)])
+    merged = sketches.groupBy(F.lit(0).alias("all")).agg(F.sum("n").alias("n"), *[F.expr(f"approx_top_k_combine(c{i}, {tracked})").alias(f"c{i}")
+                                                   for i in range(len(df.columns))]).checkpoint()  # one row, if any
+    found = reduce(DataFrame.unionByName, [
+        merged.select("n", F.lit(c).alias("column_name"), F.expr(f"inline(approx_top_k_estimate(c{i}, {most}))").alias("value", "approx_count"))
+        for i, c in enumerate(df.columns)])
+    return found.where(F.col("approx_count") >= (share - error / 2) * F.col("n")).select("column_name", "value", "approx_count")
+
+
 def shape_and_time_profile(df: DataFrame, time_col: str = "noted_date") -> DataFrame:
     """One row: row count, column count and names, and the reading-time range.
 

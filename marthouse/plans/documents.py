@@ -168,14 +168,17 @@ def replicate(spark: SparkSession, collections: dict[str, DataFrame], target_roo
     return stacked.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def read_exports(spark: SparkSession, export_dir: str) -> dict[str, DataFrame]:
+    """The collections from their JSON Lines exports, with their declared schemas; malformed documents stop the job."""
+    return {name: read_json_documents(spark, f"{export_dir.rstrip('/')}/{name}", schema) for name, schema in COLLECTIONS.items()}
+
+
 def replicate_from_exports(spark: SparkSession, export_dir: str, target_root: str) -> DataFrame:
     """Replication job over JSON Lines exports of the collections
     (``<export_dir>/<collection>``), read with their declared nested schemas;
     malformed documents stop the job. For exports made by
     ``export_collections_job`` pass ``latest_run(spark, export_root)``."""
-    collections = {name: read_json_documents(spark, f"{export_dir.rstrip('/')}/{name}", schema)
-                   for name, schema in COLLECTIONS.items()}
-    return replicate(spark, collections, target_root)
+    return replicate(spark, read_exports(spark, export_dir), target_root)
 
 
 def export_collections_job(spark: SparkSession, collections: dict[str, DataFrame],

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marthouse.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, micros_between
+from marthouse.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, duration_minutes, micros_between
+from marthouse.operators.asof import latest_before
 from marthouse.operators.nested import array_size
 from marthouse.plans.documents import replicate
 from marthouse.sinks.publish import latest_run, new_run
@@ -229,6 +230,16 @@ def ticket_first_response(spark: SparkSession, tables_dir: str) -> DataFrame:
                           .alias("first_response_minutes"))
 
 
+def ticket_last_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each user did last on the site before opening a ticket."""
+    tickets = read_table(spark, tables_dir, "ticket_docs").select("ticket_id", "issue_type", "user_id", "created_at")
+    pages = F.col("pages_visited")
+    sessions = _sessions(spark, tables_dir).select("session_id", "user_id", "device", "start_time", F.get(pages, F.size(pages) - 1).alias("last_page"))
+    found = latest_before(tickets, "created_at", sessions, "start_time", "user_id", "session_id", "session")
+    return found.select("ticket_id", "issue_type", "session.session_id", "session.device",
+                        duration_minutes("session.start_time", "created_at").alias("minutes_before"), "session.last_page")
+
+
 def approx_session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exact device text: sessions and sketch-based median and p95 minutes."""
     s = _sessions(spark, tables_dir).select(
@@ -305,6 +316,14 @@ SELECT CAST(start_time AS DATE) AS day, count(*) AS n_sessions,
        count(*) FILTER (session_id IN (SELECT session_id FROM o)) AS n_checked_out
 FROM web_sessions GROUP BY day"""
 
+TICKET_LAST_SESSION_SQL = """
+SELECT ticket_id, issue_type, session_id, device,
+       CAST(epoch_us(created_at) - epoch_us(start_time) AS DOUBLE) / 60000000 AS minutes_before, last_page
+FROM (SELECT t.ticket_id, t.issue_type, t.created_at, s.session_id, s.device, s.start_time, s.pages_visited[-1] AS last_page,
+             row_number() OVER (PARTITION BY t.ticket_id ORDER BY s.start_time DESC NULLS LAST, s.session_id DESC) AS n
+      FROM ticket_docs t LEFT JOIN web_sessions s ON s.user_id = t.user_id AND s.start_time <= t.created_at)
+WHERE n = 1"""
+
 USER_OVERVIEW_MART_SQL = """
 WITH s AS (SELECT user_id, count(*) AS n, max(start_time) AS t FROM web_sessions GROUP BY user_id),
 k AS (SELECT user_id, count(*) AS n, max(created_at) AS t FROM ticket_docs GROUP BY user_id),

@@ -29,7 +29,7 @@ from marthouse.operators.cleaning import (
     temperature_bounds,
     trim_to_bounds,
 )
-from marthouse.operators.profiling import shape_and_time_profile, value_counts
+from marthouse.operators.profiling import frequent_values, shape_and_time_profile, value_counts
 from marthouse.operators.ranking import coldest_days as _coldest, first_rows, hottest_days as _hottest
 from marthouse.functions.parsing import parse_day_first_timestamp, parse_decimal_text
 from marthouse.sinks.files import write_csv
@@ -211,6 +211,33 @@ def profile_raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shape_and_time_profile(_raw(spark, tables_dir))
 
 
+def silent_periods(raw: DataFrame) -> DataFrame:
+    """Per room, the runs of days on which others reported readings and it did not.
+
+    A room is a list of the days it reported on, numbered among all days with readings; gaps between their numbers are outages.
+    """
+    days = raw.select("room_id", F.to_date(parse_day_first_timestamp("noted_date")).alias("day")).distinct().checkpoint()
+    calendar = days.agg(F.sort_array(F.collect_set("day")).alias("days"))  # one entry per day
+    known = (days.crossJoin(F.broadcast(calendar)).groupBy("room_id").agg(
+        F.first("days").alias("days"), F.collect_set(F.array_position("days", F.col("day")).cast("int")).alias("own")))
+    bounds = F.sort_array(F.concat(F.array(F.lit(0)), "own", F.array(F.size("days") + 1)))
+    gaps = F.transform(F.sequence(F.lit(1), F.size("bounds") - 1), lambda i: F.struct(
+        (F.get("bounds", i - 1) + 1).alias("first"), (F.get("bounds", i) - 1).alias("last")))
+    return (known.withColumn("bounds", bounds).select("room_id", "days", F.explode(gaps).alias("gap")).where("gap.first <= gap.last")
+            .select("room_id", F.get("days", F.col("gap.first") - 1).alias("first_day"), F.get("days", F.col("gap.last") - 1).alias("last_day"),
+                    (F.col("gap.last") - F.col("gap.first") + 1).cast("long").alias("n_days")))
+
+
+def sensor_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each room's sensor was silent while others reported."""
+    return silent_periods(_raw(spark, tables_dir))
+
+
+def frequent_reading_values(spark: SparkSession, tables_dir: str, share: float = 0.005) -> DataFrame:
+    """Values that fill at least ``share`` of a column of the raw export, to find placeholders and dominant rooms."""
+    return frequent_values(_raw(spark, tables_dir), share)
+
+
 def reading_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per exact ``out_in`` value, NULL included, largest first."""
     return value_counts(_raw(spark, tables_dir), "out_in")
@@ -273,6 +300,17 @@ SELECT b.p5, b.p95,
        (SELECT count(*) FROM kept) AS rows_kept
 FROM bounds b"""
 
+SENSOR_OUTAGES_SQL = r"""
+WITH parsed AS (
+  SELECT room_id, CASE WHEN regexp_full_match(noted_date, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4} [0-9]{1,2}:[0-9]{1,2}')
+                       THEN CAST(try_strptime(noted_date, '%d-%m-%Y %H:%M') AS DATE) END AS day FROM temp_readings),
+days AS (SELECT day, row_number() OVER (ORDER BY day) AS n FROM (SELECT DISTINCT day FROM parsed WHERE day IS NOT NULL)),
+silent AS (
+  SELECT r.room_id, d.day, d.n - row_number() OVER (PARTITION BY r.room_id ORDER BY d.n) AS run
+  FROM (SELECT DISTINCT room_id FROM parsed) r, days d
+  WHERE NOT EXISTS (SELECT 1 FROM parsed p WHERE p.room_id = r.room_id AND p.day = d.day))
+SELECT room_id, min(day) AS first_day, max(day) AS last_day, count(*) AS n_days FROM silent GROUP BY room_id, run"""
+
 HOTTEST_DAYS_SQL = "WITH" + VALID_READINGS_SQL + """
 SELECT noted_date, avg_temp, cnt FROM daily ORDER BY avg_temp DESC, noted_date LIMIT 5"""
 

@@ -89,14 +89,14 @@ def parse_event_messages_job(spark: SparkSession, source: TopicSource, quarantin
     """Parse the site-events topic; quarantine what does not parse.
 
     Both go into one table of a published run, ``messages``, in a partition each: records with ``parsed``
-    true have their fields, the others their raw ``value``. So the topic is read and parsed once.
+    1 have their fields, those with 0 their raw ``value``. So the topic is read and parsed once.
     Returns the parsed records from the run.
     """
     parsed = parse_events(read_topic(spark, EVENTS_TOPIC, source))
     with new_run(spark, quarantine_root) as run:
         run.write("messages", parsed.select("topic", "partition", "offset", *_event_columns(), "fault",
-                                            F.when(~F.col("parsed"), F.col("value")).alias("value"), "parsed"), ["parsed"])
-    return run.read("messages").where("parsed").select("partition", "offset", *_event_columns())
+                                            F.when(~F.col("parsed"), F.col("value")).alias("value"), F.col("parsed").cast("int")), ["parsed"])
+    return run.read("messages").where("parsed = 1").select("partition", "offset", *_event_columns())
 
 
 def consume_from_offsets(spark: SparkSession, topic: str, source: TopicSource,

@@ -204,7 +204,8 @@ def final_hourly_counts(spark: SparkSession, source: TopicSource, topic: str, fo
          .trigger(availableNow=True).start())
     fs, final = _fs(spark, f"{folder}/final")
     columns = "window_start timestamp_ntz, event_type string, n_events long"
-    return spark.read.schema(columns).parquet(str(final)) if fs.exists(final) else spark.createDataFrame([], columns)
+    written = spark.read.schema(columns).parquet(str(final)) if fs.exists(final) else spark.createDataFrame([], columns)
+    return written.select("window_start", "event_type", "n_events")
 
 
 def read_hourly_result(spark: SparkSession, folder: str) -> DataFrame:

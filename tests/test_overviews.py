@@ -1,4 +1,4 @@
-"""Payroll changes, funnels, the user overview, message faults and the event log against their reference SQL."""
+"""Payroll changes, funnels, overviews, outages, histories and the event log against their reference SQL."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from marthouse.plans import marts, moderation, payroll, topics
+from marthouse.plans import loading, marts, moderation, payroll, readings, topics
 from tests.conftest import assert_same_rows
 
 REVIEWS = "review_id string, review_text string, rating int, moderation_status string, flags array<string>"
@@ -19,6 +19,9 @@ REVIEWS = "review_id string, review_text string, rating int, moderation_status s
     (marts.user_overview_mart, marts.USER_OVERVIEW_MART_SQL),
     (topics.event_message_faults, topics.EVENT_MESSAGE_FAULTS_SQL),
     (topics.unified_event_log, topics.UNIFIED_EVENT_LOG_SQL),
+    (marts.ticket_last_session, marts.TICKET_LAST_SESSION_SQL),
+    (readings.sensor_outages, readings.SENSOR_OUTAGES_SQL),
+    (loading.daily_mart_history, loading.DAILY_MART_HISTORY_SQL),
 ])
 def test_matches_reference_sql(spark, data_root, folder, query, sql):
     tables = os.path.join(data_root, folder)

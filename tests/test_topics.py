@@ -71,7 +71,7 @@ def test_quarantine_holds_what_does_not_parse(spark, odd, scratch):
     source = TopicSource(table=table_path(odd, "topic_messages"))
     events = T.parse_event_messages_job(spark, source, f"{scratch}/q")
     from marthouse.sinks.publish import read_published
-    quarantine = read_published(spark, f"{scratch}/q", "messages").where("not parsed")
+    quarantine = read_published(spark, f"{scratch}/q", "messages").where("parsed = 0")
     total = spark.read.parquet(table_path(odd, "topic_messages")).where("topic = 'site-events'").count()
     assert events.count() + quarantine.count() == total
     assert quarantine.count() > 0
