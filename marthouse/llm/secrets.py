@@ -50,6 +50,8 @@ BASE64_LINES = re.compile(r"[A-Za-z0-9+/]+(?:(?:[ \t\r]*\n[ \t]*|(?:\\r)?\\n)[A-
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{40,}")
 BASE64_GAP = re.compile(r"(?:\\r|\\n|\s)+")
 JWT = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: The first place in a run of token letters where one may start; if none does there, none does later in the run.
+JWT_START = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]*?eyJ")
 OPENSSH = b"openssh-key-v1\0"
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
@@ -188,6 +190,15 @@ def _is_token(token: str) -> bool:
     return all(isinstance(p, dict) for p in parts) and isinstance(parts[0].get("alg"), str)
 
 
+def _token_spans(text: str) -> Iterator[tuple[int, int]]:
+    found = JWT_START.search(text) if "eyJ" in text else None
+    while found:
+        token = JWT.match(text, found.end() - 3)
+        if token and _is_token(token.group()):
+            yield token.span()
+        found = JWT_START.search(text, (token or found).end())
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end (code points, end exclusive) of every secret, by start and kind."""
     spans = []
@@ -197,7 +208,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m.group()) >= MIN_ACCESS]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     spans += [("key", *span) for span in _key_spans(text)]
-    spans += [("jwt", *m.span()) for m in JWT.finditer(text) if _is_token(m.group())]
+    spans += [("jwt", *span) for span in _token_spans(text)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -84,18 +84,17 @@ class Model:
         self.words, self.toxic = np.zeros(0, np.int64), None
         if 0 < toxic.sum() < len(toxic):
             n, m = toxic.sum(), len(toxic) - toxic.sum()
-            bad = np.bincount(np.concatenate([w for w, t in zip(words, toxic, strict=True) if t]), minlength=1 << BITS)
-            self.words = np.flatnonzero(bad >= MIN_TOXIC)  # candidates; the others are not looked at again
-            bad, grid = bad[self.words], np.zeros((len(words), len(self.words)), bool)
-            for row, own in zip(grid, words, strict=True):
-                row[:] = self._present(np.zeros(len(own), np.int64), own, 1)[0]
-            good = grid.sum(0) - bad
+            counts = np.zeros((2, 1 << BITS), np.int32)
+            for own, t in zip(words, toxic, strict=True):
+                counts[int(t)][own] += 1
+            known = np.flatnonzero(counts[1] >= MIN_TOXIC)
+            good, bad = counts[:, known].astype(float)
             rate = (bad + good) / (n + m)
             apart = (bad / n - good / m) / np.sqrt(rate * (1 - rate) * (1 / n + 1 / m) + 1e-12)
             best = np.argsort(-apart)[:MAX_WORDS]
-            best = np.sort(best[apart[best] > MIN_DEVIATIONS])
-            self.words = self.words[best]
-            self.toxic = logistic(grid[:, best].astype(float), toxic, ridge=0.02)
+            self.words = known[np.sort(best[apart[best] > MIN_DEVIATIONS])]
+            grid = np.concatenate([self._present(np.zeros(len(own), np.int64), own, 1) for own in words])
+            self.toxic = logistic(grid, toxic, ridge=0.02)
 
     def _scaled(self, measures):
         return np.clip((measures - self.center) / self.scale, -10, 10)
