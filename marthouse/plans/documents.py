@@ -21,6 +21,7 @@ from marthouse.operators.nested import (
     explode_ordered,
     explode_structs,
     explode_values,
+    flatten_struct,
     require,
     require_all,
 )
@@ -61,8 +62,8 @@ def session_actions(sessions: DataFrame) -> DataFrame:
 
 def event_logs(events: DataFrame) -> DataFrame:
     checked = require_all(events, REQUIRED["site_events"], "site_events")
-    return checked.select("event_id", F.col("timestamp").alias("event_time"), "event_type",
-                          F.col("details.page").alias("page"), F.col("details.element").alias("element"))
+    return flatten_struct(checked, "details", ["page", "element"]).select(
+        "event_id", F.col("timestamp").alias("event_time"), "event_type", "page", "element")
 
 
 def support_tickets(tickets: DataFrame) -> DataFrame:

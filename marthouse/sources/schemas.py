@@ -63,10 +63,6 @@ TOPIC_RECORD = T.StructType([
     T.StructField("offset", T.LongType(), True), T.StructField("timestamp", TS, True),
     T.StructField("timestampType", T.IntegerType(), True)])
 
-# JSON payload of a site event on the topic; the time stays text and is
-# parsed strictly afterwards.
-EVENT_MESSAGE = _fields(("event_id", S), ("timestamp", S), ("event_type", S), ("page", S))
-
 COLLECTIONS = {
     "web_sessions": WEB_SESSIONS,
     "site_events": SITE_EVENTS,
