@@ -18,7 +18,6 @@ from collections.abc import Callable, Iterable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marthouse.session import new_run_id
