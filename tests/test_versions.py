@@ -69,8 +69,15 @@ def test_losing_load_starts_again_from_the_winner(spark, scratch):
     assert V.load_tables(spark, scratch, slow) == 2
     assert seen == [False, True] and V.read_version(spark, scratch, "t").count() == 5
     assert len(os.listdir(f"{scratch}/data")) == 2  # the files of the lost attempt are gone
+
+    def always_late(load):
+        load.write("t", spark.range(7))
+        V.load_tables(spark, scratch, lambda other: other.write("t", spark.range(1)))
+
     with pytest.raises(V.LoadConflict):
-        V.load_tables(spark, scratch, lambda load: V.load_tables(spark, scratch, lambda other: other.write("t", spark.range(1))), attempts=2)
+        V.load_tables(spark, scratch, always_late, attempts=2)
+    assert V.read_version(spark, scratch, "t").count() == 1
+    assert V.load_tables(spark, scratch, lambda load: None) == V.version_numbers(spark, scratch)[-1] == 4  # nothing written, no version
 
 
 def test_failed_load_leaves_the_newest_version(spark, scratch):
