@@ -40,7 +40,21 @@ CLAUSES = {
     "no-endorsement": r"(?:neither the names? of|the names? of).{0,200} (?:endorse or promote|promote or endorse)",
     "holders-as-is": r"this software is provided by .{0,200}\bas is\b",
     "no-liability": r"in no event shall ",
+    "boost-grant": r"permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "boost-notice": r"the copyright notices in the software and this entire statement",
     "public-domain": r"this is free and unencumbered software released into the public domain",
+    "zlib-as-is": r"this software is provided as is without any express or implied warranty",
+    "zlib-no-liability": r"in no event will the authors? be held liable",
+    "zlib-grant": r"permission is granted to anyone to use this software for any purpose including commercial applications",
+    "zlib-origin": r"the origin of this software must not be misrepresented",
+    "zlib-marked": r"altered source versions must be plainly marked as such",
+    "zlib-notice": r"this notice may not be removed or altered from any source distribution",
+    "epl-scope": r"the accompanying program is provided under the terms of this eclipse public license",
+    "epl-copyright": r"each contributor hereby grants recipient a non exclusive worldwide royalty free copyright license",
+    "epl-patents": r"each contributor hereby grants recipient a non exclusive worldwide royalty free patent license",
+    "epl1-object": r"a contributor may choose to distribute the program in object code form under its own license agreement",
+    "epl2-source": r"the program must also be made available as source code",
+    "epl-as-is": r"the program is provided on an as is basis",
     "apache-terms": r"license shall mean the terms and conditions for use reproduction and distribution",
     "apache-copyright": r"each contributor hereby grants to you a perpetual .{0,80} copyright license",
     "apache-patents": r"each contributor hereby grants to you a perpetual .{0,120} patent license",
@@ -86,6 +100,7 @@ RULES = [
     ("MIT-0", "mit-grant as-is no-liability"),
     ("ISC", "isc-grant as-is no-liability"),
     ("0BSD", "free-grant as-is no-liability"),
+    ("BSL-1.0", "boost-grant boost-notice as-is no-liability"),
     ("Unlicense", "public-domain"),
 ]
 
@@ -101,6 +116,10 @@ LONG_RULES = [
     ("LGPL-2.0-only", "lgpl2-scope gnu-copies gnu-no-liability"),
     ("MPL-2.0", "mpl-grant mpl2-source mpl2-as-is mpl2-secondary"),
     ("MPL-1.1", "mpl1-grant mpl-grant mpl1-as-is mpl11-portions"),
+    ("EPL-2.0", "epl-scope epl-copyright epl-patents epl2-source epl-as-is"),
+    ("EPL-1.0", "epl-scope epl-copyright epl-patents epl1-object epl-as-is"),
+    ("Zlib", "zlib-as-is zlib-no-liability zlib-grant zlib-origin zlib-marked zlib-notice"),
+    ("Zlib", "zlib-grant zlib-origin zlib-marked zlib-notice"),
     ("CC0-1.0", "named:CC0 cc0-waiver cc0-fallback cc0-no-party"),
     ("CC0-1.0", "cc0-waiver cc0-fallback cc0-no-party"),
 ]
@@ -141,7 +160,8 @@ GNU = {"AGPL", "LGPL", "GPL"}
 
 #: A text without any of these, in lower case, holds no licence sentence.
 HINTS = ("licen", "permission", "redistribut", "provided", "in no event", "advertising", "endorse", "unencumbered",
-         "released", "distributed", "published", "available", "how to apply", "affirmer", "attribution")
+         "released", "distributed", "published", "available", "how to apply", "affirmer", "attribution",
+         "misrepresented", "altered source", "may not be removed", "the copyright notices")
 
 SENTENCE_END = re.compile(r"(?<!\bv)[.!?][\"')\]]*(?=\s|$)|\n[^\w\n]*(?=\n)")
 GAP = re.compile(r"[^\w.+]+|\.(?!\d)")
@@ -156,7 +176,7 @@ VERSION = re.compile(r"(?: (?:public )?licen[sc]e)?(?: as published by the free
                      r"(\+| or later| (?:of the licen[sc]e )?or (?:at your option )?any later version)?")
 TITLE = re.compile(r"(?:the )?(?=(?:\S+ ){0,9}?licen[sc]e\b)")
 DATE = (r"(?:\d\d? )?(?:january|february|march|april|may|june|july|august|september|october|november|december)"
-        r"(?: \d\d?)? \d{4}")
+        r"(?: \d\d?(?:st|nd|rd|th)?)? \d{4}")
 TITLE_END = re.compile(rf"(?: (?:international|unported|generic))?(?: (?:public )?licen[sc]e)?(?: (?:mit|isc))?(?: {DATE})?"
                        r"(?: https? www.apache.org licenses)?$")
 #: Where a Creative Commons text says which one it is: by its heading, since version 4.0 in its first sentence.

@@ -51,6 +51,28 @@ COMMONS_4 = """Creative Commons Attribution-NonCommercial-ShareAlike 4.0 Interna
 By exercising the Licensed Rights, You accept and agree to be bound by the terms and conditions of this Creative Commons
 Attribution-NonCommercial-ShareAlike 4.0 International Public License ("Public License").
 """
+ZLIB = """This software is provided 'as-is', without any express or implied
+warranty. In no event will the authors be held liable for any damages.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it freely:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote it.
+   An acknowledgment would be appreciated but is not required.
+2. Altered source versions must be plainly marked as such.
+3. This notice may not be removed or altered from any source distribution."""
+BOOST = f"""Permission is hereby granted, free of charge, to any person or organization
+obtaining a copy of the software covered by this license, subject to the following:
+
+The copyright notices in the Software and this entire statement must be included in all copies.
+
+{AS_IS}"""
+ECLIPSE = MORE.join([
+    'THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE ("AGREEMENT").',
+    "a) Each Contributor hereby grants Recipient a non-exclusive, worldwide, royalty-free copyright license to reproduce it.",
+    "b) Each Contributor hereby grants Recipient a non-exclusive, worldwide, royalty-free patent license under Patents.",
+    "a) the Program must also be made available as Source Code, in accordance with this section.",
+    'THE PROGRAM IS PROVIDED ON AN "AS IS" BASIS.'])
 
 
 def names(text):
@@ -83,6 +105,13 @@ def names(text):
     (GPL + "\n\nHow to Apply These Terms to Your New Programs\n\n" + LATER, ["GPL-3.0-only"]),
     (COMMONS_4 + MORE + COMMONS, ["CC-BY-NC-SA-4.0"]),
     ("Creative Commons Legal Code\n\nAttribution-NoDerivs 3.0 Unported\n" + MORE + COMMONS, ["CC-BY-ND-3.0"]),
+    (ZLIB, ["Zlib"]), ("zlib License\n\n" + ZLIB, ["Zlib"]), (ZLIB.partition("\n\n")[2], ["Zlib"]),
+    (ZLIB.replace("Altered", "Other"), []),
+    (BOOST, ["BSL-1.0"]), ("Boost Software License - Version 1.0 - August 17th, 2003\n\n" + BOOST, ["BSL-1.0"]),
+    (ECLIPSE, ["EPL-2.0"]), ("Eclipse Public License - v 2.0\n\n" + ECLIPSE, ["EPL-2.0"]),
+    (ECLIPSE.replace("the Program must also be made available as Source Code",
+                     "A Contributor may choose to distribute the Program in object code form under its own license agreement"), ["EPL-1.0"]),
+    (ECLIPSE.replace("ECLIPSE", "COMMON"), []),
     (COMMONS, []), (GPL.partition(MORE)[2], []),
     ("", []), ("\n \n", []), ("licence " * 50_000, []),
 ])
