@@ -3,9 +3,9 @@
 Fixed cutoffs suit one language and one kind of site. Here each rule compares
 a ratio of a document (symbols per word, repeated words, ...) with limits read
 from quantile sketches of that ratio, one sketch for each language and source.
-Sketches are merged upwards, to the language and to the whole corpus, and a
-group with few documents uses the next wider one. The limits are then joined
-to the documents by language and source.
+Sketches are merged upwards, to the language and to the whole corpus, and the
+limits of a group are drawn towards those of the next wider one, the more so the
+fewer documents it has. The limits are then joined to the documents by language and source.
 
 Everything is built-in DataFrame functions; no Python runs on the executors.
 NULL languages and sources are groups of their own, a NULL text has no words,
@@ -33,8 +33,8 @@ RATIOS = {
 #: A limit lies this many times the distance between the median and the outer quantile from the median.
 REACH = 4.0
 OUTER = 0.8
-#: Documents that a group needs for limits of its own.
-MIN_GROUP = 200
+#: The next wider group counts as much as this many documents of the group itself.
+WIDER_DOCUMENTS = 200
 
 
 def _repeated_words(hashes: str) -> Column:
@@ -100,6 +100,17 @@ def with_ratios(counts: DataFrame) -> DataFrame:
         per("n_dup_lines", "n_lines").alias("dup_line_ratio"), per("n_repeat_words", "n_words").alias("repeat_ratio"))
 
 
+def _own_limits() -> list[Column]:
+    """``high_<ratio>`` and ``low_<ratio>`` by the sketches of one group alone."""
+    columns = []
+    for ratio, (sides, least) in RATIOS.items():
+        below, middle, above = [F.kll_sketch_get_quantile_double(F.col(ratio), F.lit(rank)) for rank in (1 - OUTER, 0.5, OUTER)]
+        high = middle + F.greatest(REACH * (above - middle), F.lit(least))
+        low = middle - F.greatest(REACH * (middle - below), F.lit(least)) if sides == "both" else F.lit(float("-inf"))
+        columns += [high.alias(f"high_{ratio}"), low.alias(f"low_{ratio}")]
+    return columns
+
+
 def group_limits(ratios: DataFrame, by: tuple[str, str] = ("lang", "source")) -> DataFrame:
     """One row per group with ``low_<ratio>`` and ``high_<ratio>``, from merged quantile sketches."""
     outer, inner = by
@@ -108,28 +119,20 @@ def group_limits(ratios: DataFrame, by: tuple[str, str] = ("lang", "source")) ->
     def merged(*keys):
         return sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(r).alias(r) for r in RATIOS])
 
-    def named(frame, prefix):
-        return frame.select(*[F.col(k).alias(f"{prefix}_{k}") for k in by if k in frame.columns],
-                            F.struct("n", *RATIOS).alias(prefix))
+    def limits(frame, level):
+        return frame.select(*[F.col(k).alias(f"{level}_{k}") for k in by if k in frame.columns],
+                            F.struct("n", *_own_limits()).alias(level))
 
-    wide = (sketches.select(*by, F.struct("n", *RATIOS).alias("own"))
-            .join(named(merged(outer), "mid"), F.col(outer).eqNullSafe(F.col(f"mid_{outer}")))
-            .crossJoin(F.broadcast(named(merged(), "all"))))  # a single row
-    chosen = (F.when(F.col("own.n") >= MIN_GROUP, F.col("own")).when(F.col("mid.n") >= MIN_GROUP, F.col("mid"))
-              .otherwise(F.col("all")))
-    limits = wide.select(*by, chosen.alias("s"))
+    wide = (limits(sketches, "own").join(limits(merged(outer), "mid"), F.col(f"own_{outer}").eqNullSafe(F.col(f"mid_{outer}")))
+            .crossJoin(F.broadcast(limits(merged(), "all"))))  # a single row
 
-    def at(ratio, rank):
-        return F.kll_sketch_get_quantile_double(F.col("s")[ratio], F.lit(rank))
+    def drawn(level, limit, wider):
+        share = F.col(level)["n"] / (F.col(level)["n"] + WIDER_DOCUMENTS)
+        return share * F.col(level)[limit] + (1 - share) * wider
 
-    columns = []
-    for ratio, (sides, least) in RATIOS.items():
-        middle = at(ratio, 0.5)
-        above = F.greatest(REACH * (at(ratio, OUTER) - middle), F.lit(least))
-        below = F.greatest(REACH * (middle - at(ratio, 1 - OUTER)), F.lit(least))
-        columns += [(middle + above).alias(f"high_{ratio}"),
-                    (middle - below if sides == "both" else F.lit(float("-inf"))).alias(f"low_{ratio}")]
-    return limits.select(*by, *columns)
+    names = [f"{side}_{ratio}" for ratio in RATIOS for side in ("high", "low")]
+    return wide.select(*[F.col(f"own_{k}").alias(k) for k in by],
+                       *[drawn("own", name, drawn("mid", name, F.col("all")[name])).alias(name) for name in names])
 
 
 def judge(docs: DataFrame, *keep: str, by: tuple[str, str] = ("lang", "source")) -> DataFrame:

@@ -4,8 +4,8 @@ Each source gets a target number of words from its weight. The mix is dealt
 out in blocks of equal size: the source with the highest quotient
 ``target / (2 * blocks so far + 1)`` gets the next block, which gives whole
 block quotas whose sum is exact; the quota of a source is then dealt to its
-shards in the same way. Sources with a target below one block are dealt single
-words instead, so that the smallest source has its part in the mix. Inside a
+shards in the same way. Blocks are no larger than the smallest target, so that
+the smallest source has its part in the mix. Inside a
 shard the documents are laid end to end in a seeded order and cut into blocks,
 and the quota is taken as whole passes over the shard plus a run of blocks from
 a seeded start, so that no more than a few documents of a shard are taken in
@@ -34,6 +34,7 @@ from marthouse.llm.batches import WORD_SPACE, documents, slices, words
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST = 2
+#: Words of a block, unless a source has a smaller target.
 BLOCK_WORDS = 64
 SHARD_WORDS = 2_000_000
 MAX_SHARDS = 4096
@@ -90,11 +91,9 @@ def _shard_quotas(spark: SparkSession, sized: DataFrame, seed: int, weights, sha
     rows = sized.groupBy("source").agg(F.sum("size").alias("n")).orderBy(F.col("source").asc_nulls_last()).collect()
     cycle = [weights[i % len(weights)] for i in range(len(rows))]
     targets = target_sizes([r.n for r in rows], cycle, share, most)
-    units = [1 if target < block_words else block_words for target in targets]
-    counts = [0] * len(targets)
-    for unit in {*units}:
-        claims = [t if u == unit else 0.0 for t, u in zip(targets, units, strict=True)]
-        counts = [c + n for c, n in zip(counts, apportion(claims, round(sum(claims) / unit)), strict=True)]
+    # At most block_words words a block, and as few as the smallest source is to give.
+    block = max(1, min([block_words, *(int(t) for t in targets if t > 0)]))
+    counts = apportion(targets, round(sum(targets) / block))
     shards = [(r.source, min(MAX_SHARDS, max(1, -(-r.n // SHARD_WORDS)))) for r in rows]
     shape = spark.createDataFrame(shards, "_source string, _shards int")
     dealt = (sized.join(F.broadcast(shape), F.col("source").eqNullSafe(F.col("_source")))
@@ -104,11 +103,11 @@ def _shard_quotas(spark: SparkSession, sized: DataFrame, seed: int, weights, sha
     for r in dealt.groupBy("source", "shard").agg(F.sum("size").alias("n")).orderBy("shard").collect():
         parts[r.source].append((r.shard, r.n))
     quotas = []
-    for row, target, unit, quota in zip(rows, targets, units, counts, strict=True):
+    for row, target, quota in zip(rows, targets, counts, strict=True):
         own = parts[row.source]
         for (shard, n), q in zip(own, apportion([n for _, n in own], quota), strict=True):
-            quotas.append((row.source, shard, row.n, target, n, min(q * unit, int(most * n))))
-    schema = "_source string, _shard int, source_size long, target double, shard_size long, quota long"
+            quotas.append((row.source, shard, row.n, target, n, min(q * block, int(most * n)), block))
+    schema = "_source string, _shard int, source_size long, target double, shard_size long, quota long, block int"
     return dealt.join(F.broadcast(spark.createDataFrame(quotas, schema)),
                       F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")))
 
@@ -129,8 +128,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     line = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_key"), "doc_key", "size")
     end = F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0))
     passes = F.coalesce(F.floor(F.try_divide("quota", "shard_size")), F.lit(0))
-    n_blocks = F.ceil(F.col("shard_size") / block_words)
-    first = F.coalesce(F.expr("try_mod(h, b)"), F.lit(0)) * block_words
+    n_blocks = F.ceil(F.col("shard_size") / F.col("block"))
+    first = F.coalesce(F.expr("try_mod(h, b)"), F.lit(0)) * F.col("block")
 
     def overlap(start, stop):
         return F.greatest(F.lit(0), F.least("end", stop) - F.greatest(F.col("end") - F.col("size"), start))
