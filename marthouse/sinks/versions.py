@@ -110,10 +110,12 @@ class Load:
         """The table, or some of its partitions."""
         return _read(self.spark, self.root, self.tables[table], parts)
 
-    def write(self, table: str, frame: DataFrame, part: Column | None = None, instead_of: Iterable[str] | None = None) -> None:
+    def write(self, table: str, frame: DataFrame, part: Column | None = None, instead_of: Iterable[str] | None = None,
+              order: Iterable[str] = ()) -> None:
         """Put ``frame`` in the place of some partitions, or of the whole table.
 
         ``part`` gives the partition of each row as plain text; without it the table has one partition.
+        The files of partitions are sorted by ``order``, so that scans can skip parts of them.
         """
         self.changed = True
         folder = f"{self.folder}/{next(self.numbers)}-{table}"  # tables may be written side by side
@@ -122,7 +124,7 @@ class Load:
             parts = {WHOLE: folder}
         else:
             # Small partitions get one file each; large ones are split.
-            (frame.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.root}/{folder}"))
+            (frame.withColumn(PART, part).hint("rebalance", PART).sortWithinPartitions(PART, *order).write.partitionBy(PART).parquet(f"{self.root}/{folder}"))
             fs, path = _fs(self.spark, f"{self.root}/{folder}")
             names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
             parts = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
