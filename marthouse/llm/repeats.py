@@ -7,7 +7,9 @@ of that length are compared where they can be equal only:
 1. Each window has an anchor, its k-gram with the least hash, and windows with a common
    anchor form a context of up to two windows. Equal windows have equal anchors.
 2. Contexts whose anchor occurs once are dropped. Of equal contexts, told by their hashes,
-   all but the first are repeats as a whole, so copies are settled without their texts.
+   all but the first are repeats as a whole, so copies are settled without their texts. Copies among
+   neighbouring documents are told before contexts are gathered by anchor, so a passage that very many documents
+   share sends few of its contexts to the task of its anchor.
 3. Where an anchor has different contexts, these are cut from the texts and joined to one, whose suffixes are sorted. A breadth-first backward extension on its Burrows-Wheeler transform finds
    common prefixes by increasing length and stops at ``MIN_BYTES``: suffixes not parted by then
    begin with equal windows, and all but the earliest of those are repeats.
@@ -62,6 +64,17 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return grams
 
 
+def known_copies(contexts: list[np.ndarray]) -> np.ndarray:
+    """Marks the contexts that equal an earlier one among those given, by anchor, content, id, version and start."""
+    order = np.lexsort(contexts[::-1])
+    anchor, content, *place = (c[order] for c in contexts)
+    new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])))
+    first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    copied = np.zeros(len(order), bool)
+    copied[order] = np.any([c != c[first] for c in place], axis=0)
+    return copied
+
+
 def together(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of neighbouring texts with up to ``BLOCK_BYTES`` in all; a longer text is alone."""
     begin = held = 0
@@ -259,10 +272,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             bodies = batch.column("text")
             for begin, end in together(pc.binary_length(bodies).to_numpy()):
                 for hashes, contents, owner, starts, sizes in anchors(bodies[begin:end].to_pylist(), length):
+                    places = [keys[begin + owner], versions[begin + owner], starts]
+                    copied = known_copies([hashes, contents, *places])
+                    spread = mixed(places[0].astype(np.uint64) ^ mixed(starts.astype(np.uint64))).view(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c) for c in (hashes, contents, keys[begin + owner], versions[begin + owner], starts,
-                                               sizes.astype(np.int32))],
-                        names=["anchor", "content", "key", "version", "start", "size"])
+                        [pa.array(c) for c in (np.where(copied, spread, hashes), contents, *places, sizes.astype(np.int32), copied)],
+                        names=["anchor", "content", "key", "version", "start", "size", "copied"])
 
     def cut(batches):
         def contexts():
@@ -294,14 +309,14 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         yield from _batches(results(), pa.schema([("id", pa.int64()), *[(c, pa.int64()) for c in ("n_bytes", "n_removed", "n_spans")],
                                                   ("kept", pa.binary())]), 256)
 
-    found = rows.mapInArrow(find, "anchor long, content long, key long, version long, start long, size int").repartition("anchor")
+    found = rows.mapInArrow(find, "anchor long, content long, key long, version long, start long, size int, copied boolean").repartition("anchor")
     place = F.struct("key", "version", "start")
     by_anchor = Window.partitionBy("anchor").orderBy("content", "key", "version", "start")
     compared = found.select(
         "*", F.lag("content").over(by_anchor).alias("before"),
         F.first(place).over(Window.partitionBy("anchor", "content").orderBy("key", "version", "start")).alias("origin"))
-    copies = compared.where(place != F.col("origin")).select("key", "version", "start", (F.col("start") + F.col("size")).alias("end"))
-    firsts = compared.where(F.col("before").isNull() | (F.col("before") != F.col("content")))
+    copies = compared.where(F.col("copied") | (place != F.col("origin"))).select("key", "version", "start", (F.col("start") + F.col("size")).alias("end"))
+    firsts = compared.where(~F.col("copied") & (F.col("before").isNull() | (F.col("before") != F.col("content"))))
     several = F.count("*").over(Window.partitionBy("anchor")) > 1
     edges = (firsts.select("anchor", "key", "version", "start", "size", several.alias("several")).where("several")
              .groupBy("key", "version").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("found")))
