@@ -9,7 +9,8 @@ there are. How strongly follows from how much hosts and paths really differ. A
 document is rejected if its own evidence and its path's rate together speak for it.
 
 The models are fitted on at most ``MAX_LABELLED`` labelled documents, chosen by a hash of
-their id; rates come from all documents, by grouped aggregation. Labels that are
+their id. Their words are stored in the checkpoint folder and counted by grouped aggregation; what comes
+together for the fit is a short row for each document, however long its text is. Rates come from all documents, by grouped aggregation. Labels that are
 NULL count as good; without labelled documents of both kinds a model has no
 evidence. NULL texts have no words, NULL hosts and paths are groups of their own.
 """
@@ -63,7 +64,7 @@ def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
 _MARKS = {i: " " for i in range(128) if not chr(i).isalnum()}
 #: Words with many endings are also known by their first bytes.
 PREFIXES = (None, 4, 5)
-#: Words are known by hashes of so many bits, so that the driver counts them in a fixed space.
+#: Words are known by hashes of so many bits.
 BITS = 22
 
 
@@ -75,45 +76,49 @@ def vocabulary(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([o for o, _ in each]), np.concatenate([h for _, h in each])
 
 
+def presence(words: np.ndarray, owner: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
+    """Which of ``words`` (sorted) each text has: a row per text, a column per word."""
+    grid = np.zeros((rows, len(words)), bool)
+    if len(words):
+        at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+        hit = words[at] == hashes
+        grid[owner[hit], at[hit]] = True
+    return grid
+
+
 class Model:
-    """Log-odds of poor quality and of toxic content."""
+    """Log-odds of poor quality and of toxic content, from measures of form and from which of ``words`` a text has."""
 
-    def __init__(self, measures: np.ndarray, words: list[np.ndarray], poor: np.ndarray, toxic: np.ndarray):
+    def __init__(self, measures: np.ndarray, poor: np.ndarray, words: np.ndarray, present: np.ndarray, toxic: np.ndarray):
         self.center, self.scale = (measures.mean(0), measures.std(0) + 1e-6) if len(poor) else (0.0, 1.0)
         self.poor = logistic(self._scaled(measures), poor) if 0 < poor.sum() < len(poor) else None
-        self.words, self.toxic = np.zeros(0, np.int64), None
-        if 0 < toxic.sum() < len(toxic):
-            n, m = toxic.sum(), len(toxic) - toxic.sum()
-            counts = np.zeros((2, 1 << BITS), np.int32)
-            for own, t in zip(words, toxic, strict=True):
-                counts[int(t)][own] += 1
-            known = np.flatnonzero(counts[1] >= MIN_TOXIC)
-            good, bad = counts[:, known].astype(float)
-            rate = (bad + good) / (n + m)
-            apart = (bad / n - good / m) / np.sqrt(rate * (1 - rate) * (1 / n + 1 / m) + 1e-12)
-            best = np.argsort(-apart)[:MAX_WORDS]
-            self.words = known[np.sort(best[apart[best] > MIN_DEVIATIONS])]
-            grid = np.concatenate([self._present(np.zeros(len(own), np.int64), own, 1) for own in words])
-            self.toxic = logistic(grid, toxic, ridge=0.02)
+        self.words = words
+        self.toxic = logistic(present, toxic, ridge=0.02) if 0 < toxic.sum() < len(toxic) else None
 
     def _scaled(self, measures):
         return np.clip((measures - self.center) / self.scale, -10, 10)
 
-    def _present(self, owner, hashes, rows):
-        grid = np.zeros((rows, len(self.words)))
-        if len(self.words):
-            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-            hit = self.words[at] == hashes
-            grid[owner[hit], at[hit]] = 1
-        return grid
-
     def log_odds(self, batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
         none = np.full(len(batch), -30.0)
         poor = self._scaled(form(batch, *word_hashes(batch))) @ self.poor[:-1] + self.poor[-1] if self.poor is not None else none
-        toxic = self._present(*vocabulary(batch), len(batch)) @ self.toxic[:-1] + self.toxic[-1] if self.toxic is not None else none
+        toxic = presence(self.words, *vocabulary(batch), len(batch)) @ self.toxic[:-1] + self.toxic[-1] if self.toxic is not None else none
         return np.clip(poor, -30, 30), np.clip(toxic, -30, 30)
 
 
+def telling_words(seen: DataFrame) -> np.ndarray:
+    """The words that set toxic documents apart most, sorted; ``seen`` has ``words`` (distinct) and ``toxic``."""
+    n, m = seen.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    if not (n and m):
+        return np.zeros(0, np.int64)
+    counts = seen.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count_if("toxic").cast("double").alias("bad"), F.count_if(~F.col("toxic")).cast("double").alias("good"))
+    rate = (F.col("bad") + F.col("good")) / float(n + m)
+    apart = (F.col("bad") / float(n) - F.col("good") / float(m)) / F.sqrt(rate * (1 - rate) * (1 / n + 1 / m) + 1e-12)
+    best = (counts.where(F.col("bad") >= MIN_TOXIC).withColumn("apart", apart).where(F.col("apart") > MIN_DEVIATIONS)
+            .orderBy(F.desc("apart"), "word").limit(MAX_WORDS))
+    return np.array(sorted(r.word for r in best.select("word").collect()), np.int64)
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
     """Fit both models on the labelled documents (``quality`` and ``toxic`` are 0 or 1)."""
     chosen = (labels.where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(MAX_LABELLED)
@@ -127,14 +132,28 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
             own = texts(batch)
             rows = form(own, *word_hashes(own))
             owner, hashes = vocabulary(own)
-            words = [np.unique(hashes[owner == i]).tobytes() for i in range(len(own))]
-            yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary()), pa.array(words, pa.binary()),
+            own_words = np.unique((owner.astype(np.int64) << BITS) | hashes)
+            ends = np.searchsorted(own_words >> BITS, np.arange(len(own) + 1))
+            words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(own_words & ((1 << BITS) - 1), pa.int32()))
+            yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary()), words,
                                               batch.column("poor"), batch.column("toxic")], names=["form", "words", "poor", "toxic"])
 
-    table = sample.mapInArrow(measure, "form binary, words binary, poor boolean, toxic boolean").toArrow()
-    measures = np.frombuffer(b"".join(table["form"].to_pylist()), float).reshape(table.num_rows, len(_KINDS) + 4)
-    return Model(measures, [np.frombuffer(w, np.uint32) for w in table["words"].to_pylist()],
-                 np.array(table["poor"].to_pylist(), float), np.array(table["toxic"].to_pylist(), float))
+    seen = sample.mapInArrow(measure, "form binary, words array<int>, poor boolean, toxic boolean").checkpoint()
+    words = telling_words(seen)
+
+    def mark(batches):
+        for batch in slices(batches):
+            lists = batch.column("words")
+            owner = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
+            bits = np.packbits(presence(words, owner, lists.flatten().to_numpy(), batch.num_rows), axis=1)
+            yield batch.set_column(1, "present", pa.array([b.tobytes() for b in bits], pa.binary()))
+
+    table = seen.mapInArrow(mark, "form binary, present binary, poor boolean, toxic boolean").toArrow()
+    n = table.num_rows
+    measures = np.frombuffer(b"".join(table["form"].to_pylist()), float).reshape(n, len(_KINDS) + 4)
+    bits = np.frombuffer(b"".join(table["present"].to_pylist()), np.uint8).reshape(n, -(-len(words) // 8))
+    return Model(measures, np.array(table["poor"].to_pylist(), float), words,
+                 np.unpackbits(bits, axis=1, count=len(words)), np.array(table["toxic"].to_pylist(), float))
 
 
 def _strength(groups: DataFrame, mean: Column) -> Column:
