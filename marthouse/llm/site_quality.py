@@ -9,9 +9,9 @@ there are. How strongly follows from how much hosts and paths really differ. A
 document is rejected if its own evidence and its path's rate together speak for it.
 
 The models are fitted on at most ``MAX_LABELLED`` labelled documents, chosen by a hash of
-their id. Their words are stored in the checkpoint folder and counted by grouped aggregation; what comes
-together for the fit is a short row for each document, however long its text is. Rates come from all documents, by grouped aggregation. Labels that are
-NULL count as good; without labelled documents of both kinds a model has no
+their id. Their words are stored in the checkpoint folder and counted by grouped aggregation, as are the
+rates of all documents; the driver gets a short row for each text of the fit, however long that text is.
+Labels that are NULL count as good; without labelled documents of both kinds a model has no
 evidence. NULL texts have no words, NULL hosts and paths are groups of their own.
 """
 
